@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wardhouse.functions.conditions import first_label
 from wardhouse.functions.temporal import combine_date_time, day_of
 from wardhouse.functions.text import match_key
-from wardhouse.operators.lookups import lookup, without_match
+from wardhouse.operators.lookups import flag_match, lookup, without_match
 from wardhouse.operators.numbering import assign_keys
 from wardhouse.operators.snapshots import latest_extract
 from wardhouse.sources.extracts import Tables
