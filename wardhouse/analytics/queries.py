@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardhouse.analytics import journeys, revenue, sketches, staffing
 from wardhouse.operators.frames import union_labelled
+from wardhouse.operators.skew import frequent_values
 from wardhouse.operators.snapshots import latest_extract
 from wardhouse.session import scratch_folder
 from wardhouse.sources.extracts import Sources
@@ -40,6 +41,11 @@ def doctor_productivity(spark: SparkSession, folder: str) -> DataFrame:
     return staffing.productivity(Replay(spark, Sources(spark, folder)))
 
 
+def calendar_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Every day of the date dimension with its visits, charges, shifts and hours worked."""
+    return staffing.daily_activity(Replay(spark, Sources(spark, folder)))
+
+
 def visits_outside_shifts(spark: SparkSession, folder: str) -> DataFrame:
     """Visits billed to a doctor who wasn't on duty at that clinic at that time."""
     return staffing.uncovered_visits(_visits(spark, folder), _duties(spark, folder))
@@ -51,7 +57,7 @@ def shift_double_bookings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clinic_hourly_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    """Doctors on duty against visits per clinic and clock hour, to show idle and unstaffed hours."""
+    """Doctors on duty against visits per clinic and hour, to show idle and unstaffed hours."""
     return staffing.hourly_coverage(_visits(spark, folder), _duties(spark, folder))
 
 
@@ -80,7 +86,7 @@ def approx_charge_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def approx_frequent_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Ids that hold about 1% of the visits or more, such as catch-all patient accounts."""
     ids = ("patient_id", "doctor_id", "site_id", "procedure_id")
-    return sketches.frequent_values(_visits(spark, folder), ids)
+    return frequent_values(_visits(spark, folder), ids)
 
 
 def approx_source_profile(spark: SparkSession, folder: str) -> DataFrame:

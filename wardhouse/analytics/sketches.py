@@ -2,15 +2,11 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.functions.conditions import first_label
 from wardhouse.functions.temporal import month_id
-from wardhouse.operators.lookups import lookup
 from wardhouse.warehouse.facts import clinic_of
 
 # HyperLogLog with 2^14 registers: about 8 kB a sketch, and a standard error of 0.8%.
@@ -36,7 +32,7 @@ def patient_sketches(visits: DataFrame) -> DataFrame:
 
 
 def distinct_patients(sketches: DataFrame) -> DataFrame:
-    """Estimated patients per clinic and month, clinic, month and overall, from the sketches alone."""
+    """Estimated patients per clinic and month, clinic, month and overall, from sketches alone."""
     by_clinic, by_month = F.isnotnull("clinic_id"), F.isnotnull("month_id")
     grains = {"clinic_month": by_clinic & by_month, "clinic": by_clinic, "month": by_month}
     combined = sketches.cube("clinic_id", "month_id").agg(
@@ -63,7 +59,7 @@ def charge_quantiles(visits: DataFrame) -> DataFrame:
     huge = billed.where(f"charge >= {_EXACT_AS_DOUBLE} OR charge <= -{_EXACT_AS_DOUBLE}")
     estimates = {name: F.col("estimates")[at] for at, name in enumerate(QUANTILES)}
     recovered = (
-        lookup(huge, summary, "procedure_id", "inner")
+        huge.join(summary, "procedure_id")
         .groupBy("procedure_id")
         .agg(
             *(
@@ -79,24 +75,6 @@ def charge_quantiles(visits: DataFrame) -> DataFrame:
     return summary.join(recovered, "procedure_id", "left").withColumns(exact).drop("estimates")
 
 
-def frequent_values(rows: DataFrame, columns: Sequence[str], share: float = 0.01) -> DataFrame:
-    """In each column, every value held by ``share`` of the rows and none held by half of that.
-
-    One pass with a frequent-items sketch per column, whose counts are off by far less than the
-    margin of a quarter of ``share`` on either side of the cut.
-    """
-    cut = 0.75 * share
-    listed, tracked = math.ceil(2 / share), math.ceil(50 / share)
-    sketches = ", ".join(f"'{name}', approx_top_k({name}, {listed}, {tracked})" for name in columns)
-    return (
-        rows.selectExpr("count(*) AS total", f"map({sketches}) AS sketches")
-        .selectExpr("total", "explode(sketches) AS (column_name, items)")
-        .selectExpr("total", "column_name", "inline(items)")
-        .where(f"item IS NOT NULL AND count >= {cut}D * total")
-        .selectExpr("column_name", "item AS id_value", "count AS count_estimate")
-    )
-
-
 def extract_profile(extracts: DataFrame) -> DataFrame:
     """Rows, nulls and estimated distinct values of every column in each extract, in one pass."""
     # Values are hashed first, because the sketch takes few types and ignores empty text.

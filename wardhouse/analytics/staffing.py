@@ -7,9 +7,12 @@ even for a doctor who is booked a great many times.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardhouse.functions import ColumnOrName
 from wardhouse.functions.numeric import money_total
 from wardhouse.functions.temporal import (
     SECONDS_PER_DAY,
@@ -23,7 +26,7 @@ from wardhouse.operators.frames import union_by_name
 from wardhouse.operators.lookups import lookup
 from wardhouse.operators.periods import count_overlaps
 from wardhouse.warehouse.facts import clinic_of
-from wardhouse.warehouse.model import FACT_DOCTOR_SHIFTS, FACT_VISITS
+from wardhouse.warehouse.model import DIM_DATES, FACT_DOCTOR_SHIFTS, FACT_VISITS
 from wardhouse.warehouse.store import Star
 
 _DAYS_PER_SWEEP = 32
@@ -52,21 +55,14 @@ def duties(doctor_shifts: DataFrame, shifts: DataFrame) -> DataFrame:
 def productivity(star: Star) -> DataFrame:
     """Each doctor's monthly visits and charges next to their shifts and hours."""
     who_and_when = ("doctor_id", month_id("full_date").alias("month_id"), "doctor_full_name")
-    work = [
-        star.wide(fact).select(*who_and_when, fact.measure)
-        for fact in (FACT_VISITS, FACT_DOCTOR_SHIFTS)
-    ]
-    return (
-        union_by_name(work)
-        .groupBy("doctor_id", "month_id", "doctor_full_name")
-        .agg(
-            F.count("charge").alias("visit_count"),
-            money_total("charge", 4).alias("charge_total"),
-            F.count("hours_worked").alias("shift_count"),
-            F.expr("coalesce(sum(hours_worked), 0) AS hours_worked"),
-        )
-        .withColumn("charge_per_hour", F.expr("try_divide(double(charge_total), hours_worked)"))
-    )
+    per_hour = F.expr("try_divide(double(charge_total), hours_worked)")
+    return _across_facts(star, who_and_when).withColumn("charge_per_hour", per_hour)
+
+
+def daily_activity(star: Star) -> DataFrame:
+    """Each day of the calendar with its names and its totals from both facts, zeros if none."""
+    totals = _across_facts(star, [DIM_DATES.key])
+    return star[DIM_DATES.name].join(totals, DIM_DATES.key, "left").fillna(0)
 
 
 def uncovered_visits(visits: DataFrame, duty_rows: DataFrame) -> DataFrame:
@@ -76,7 +72,8 @@ def uncovered_visits(visits: DataFrame, duty_rows: DataFrame) -> DataFrame:
     )
 
     def spans(scope: list[str]) -> DataFrame:
-        return by_day.groupBy(*scope).agg(F.expr("collect_set(struct(starts_at, ends_at)) AS spans"))
+        distinct_spans = F.collect_set(F.struct("starts_at", "ends_at"))
+        return by_day.groupBy(*scope).agg(distinct_spans.alias("spans"))
 
     billed = visits.dropna(subset=["visit_ts", "site_id", "doctor_id"]).select(
         "visit_id",
@@ -88,7 +85,7 @@ def uncovered_visits(visits: DataFrame, duty_rows: DataFrame) -> DataFrame:
     on_duty = "exists(spans, span -> span.starts_at <= visit_ts AND visit_ts < span.ends_at)"
     here, anywhere = ["doctor_id", "day", "clinic_id"], ["doctor_id", "day"]
     uncovered = lookup(billed, spans(here), here).where(f"{on_duty} IS NOT TRUE").drop("spans")
-    return lookup(uncovered, spans(anywhere), anywhere).selectExpr(
+    return lookup(uncovered, spans(anywhere), anywhere, like=billed).selectExpr(
         "visit_id",
         "doctor_id",
         "clinic_id",
@@ -113,7 +110,7 @@ def double_bookings(duty_rows: DataFrame) -> DataFrame:
     }
     counted = count_overlaps(spans, "starts_at", "ends_at", "count", scopes)
     clashes = counted.where((F.col("sweep") == own) & (F.col("overlap_count") > 0))
-    return lookup(booked, clashes, span, "inner").selectExpr(
+    return lookup(booked, clashes, span, "inner", like=duty_rows).selectExpr(
         "doctor_shift_id",
         "doctor_id",
         "starts_at",
@@ -132,9 +129,7 @@ def hourly_coverage(visits: DataFrame, duty_rows: DataFrame) -> DataFrame:
         "doctor_id",
         first_hour.alias("first_hour"),
         F.explode(F.sequence(F.lit(0), last_step)).alias("step"),
-    ).select(
-        "clinic_id", add_seconds("first_hour", F.col("step") * 3600).alias("hour_start"), "doctor_id"
-    )
+    ).withColumn("hour_start", add_seconds("first_hour", F.col("step") * 3600))
     visited = visits.dropna(subset=["visit_ts", "site_id"]).select(
         clinic_of("site_id").alias("clinic_id"),
         hour_start("visit_ts").alias("hour_start"),
@@ -148,3 +143,15 @@ def hourly_coverage(visits: DataFrame, duty_rows: DataFrame) -> DataFrame:
             F.count("is_visit").alias("visit_count"),
         )
     )
+
+
+def _across_facts(star: Star, grain: Sequence[ColumnOrName]) -> DataFrame:
+    """Totals of both facts at a common grain. They are stacked, so neither multiplies the other."""
+    facts = (FACT_VISITS, FACT_DOCTOR_SHIFTS)
+    work = union_by_name(star.wide(fact).select(*grain, fact.measure) for fact in facts)
+    return work.groupBy(work.columns[: len(grain)]).agg(
+        F.count("charge").alias("visit_count"),
+        money_total("charge", 4).alias("charge_total"),
+        F.count("hours_worked").alias("shift_count"),
+        F.expr("coalesce(sum(hours_worked), 0) AS hours_worked"),
+    )

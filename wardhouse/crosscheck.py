@@ -13,6 +13,11 @@ _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 _USES = "-- uses:"
 
 
+def has_duckdb_sql(name: str) -> bool:
+    """Whether there is a statement of that name. Estimates and models have none."""
+    return name in _FILES
+
+
 def duckdb_sql(name: str) -> str:
     """The statement of that name, with all that it builds on in a ``WITH`` clause."""
     *helpers, (_, statement) = _with_helpers(name).items()

@@ -20,7 +20,10 @@ SECONDS_PER_DAY = 86_400
 
 def packed_date(number: ColumnOrName) -> Column:
     """The day that an eight-digit ``yyyyMMdd`` number stands for."""
-    return parse_day(as_column(number).cast("string"))
+    number, midnight = as_column(number), [F.lit(0)] * 3
+    year, month, day = int_div(number, 10_000), int_div(number, 100) % 100, number % 100
+    start = F.try_make_timestamp_ntz(year, month, day, *midnight)
+    return F.when(number.between(10_000_000, 99_999_999), day_of(start))
 
 
 def parse_day(text: ColumnOrName) -> Column:

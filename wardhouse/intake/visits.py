@@ -114,11 +114,11 @@ def ignored_corrections(visits: DataFrame, staged: DataFrame, registry: Registry
 
 
 def _look_up(staged: DataFrame, registry: Registry) -> DataFrame:
-    rows = staged.withColumns(
+    lines = staged.withColumns(
         {"visit_ts": combine_date_time("visit_date", "visit_time"), "city_key": match_key("site")}
     )
+    rows = flag_match(lines, registry.patients, "patient_id", "has_patient")
+    rows = flag_match(rows, registry.doctors, "doctor_id", "has_doctor", like=lines)
+    rows = flag_match(rows, registry.procedures, "procedure_id", "has_procedure", like=lines)
     cities = registry.sites.select("site_id", match_key("city").alias("city_key"))
-    rows = lookup(rows, cities, "city_key")
-    rows = flag_match(rows, registry.procedures, "procedure_id", "has_procedure")
-    rows = flag_match(rows, registry.doctors, "doctor_id", "has_doctor")
-    return flag_match(rows, registry.patients, "patient_id", "has_patient")
+    return lookup(rows, cities, "city_key", like=lines)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardhouse.models import past_visits
 from wardhouse.operators.lookups import lookup
-from wardhouse.session import cut_lineage
+from wardhouse.session import materialise
 
 _FACTORS = ("procedure_id", "site_id", "time_slot")
 _POLISH_ORDER = (*_FACTORS, "procedure_id", "site_id")
@@ -25,12 +25,14 @@ def expected_charges(extract: DataFrame, held_out_days: int = 90) -> DataFrame:
         .where("site_id IS NOT NULL AND procedure_id IS NOT NULL AND charge > 0")
         .withColumn("time_slot", F.expr("hour(visit_ts) + if(weekday(visit_ts) >= 5, 24, 0)"))
     )
-    cells = cut_lineage(_median_polish(billed.where(F.col("days_ago") > held_out_days)))
-    scored = billed.where(F.col("days_ago") <= held_out_days)
+    training = billed.where(F.col("days_ago") > held_out_days)
+    effects = materialise(_median_polish(training), "charge-effects")
+    scored = recent = billed.where(F.col("days_ago") <= held_out_days)
     for factor in _FACTORS:
-        effects = cells.groupBy(factor).agg(F.min(f"{factor}_effect").alias(f"{factor}_effect"))
-        scored = lookup(scored, effects, factor)
-    usual_price = cells.selectExpr("percentile_approx(procedure_id_effect, 0.5, 1000)").scalar()
+        levels = effects.where(F.col("factor") == factor).drop("factor")
+        scored = lookup(scored, levels.toDF(factor, f"{factor}_effect"), factor, like=recent)
+    prices = effects.where("factor = 'procedure_id'")
+    usual_price = prices.selectExpr("percentile_approx(effect, 0.5, 1000)").scalar()
     price = F.coalesce("procedure_id_effect", usual_price, F.lit(0))
     markup = F.expr("coalesce(site_id_effect, 0) + coalesce(time_slot_effect, 0)")
     return scored.select("visit_id", "charge", F.exp(price + markup).alias("expected_charge"))
@@ -40,7 +42,8 @@ def _median_polish(training: DataFrame) -> DataFrame:
     """Tukey's median polish of log charges, which mistyped amounts hardly disturb.
 
     The visits are read once, into a median per procedure, site and time slot. The polish works on
-    those cells, whose number depends on the catalogue and the sites but not on the visits.
+    those cells, whose number depends on the catalogue and the sites but not on the visits. It gives
+    the ``effect`` of each ``level`` of each ``factor``.
     """
     cells = training.groupBy(*_FACTORS).agg(
         F.expr("percentile_approx(ln(charge), 0.5, 100) AS residual"),
@@ -51,4 +54,6 @@ def _median_polish(training: DataFrame) -> DataFrame:
         cells = cells.withColumn(
             "middle", F.median("residual").over(Window.partitionBy(factor))
         ).withColumns({effect: F.col(effect) + middle, "residual": F.col("residual") - middle})
-    return cells.drop("middle", "residual")
+    levels = ", ".join(f"'{factor}', bigint({factor}), {factor}_effect" for factor in _FACTORS)
+    stacked = cells.selectExpr(f"stack({len(_FACTORS)}, {levels}) AS (factor, level, effect)")
+    return stacked.distinct()

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wardhouse.functions.text import thousands
 from wardhouse.monitoring.log_reports import readable_log
 from wardhouse.monitoring.run_history import first_by_job, step_history
+from wardhouse.operators.constraints import REJECT_REASON
 from wardhouse.operators.frames import union_labelled
 from wardhouse.sources.extracts import Tables
+from wardhouse.sources.tables import Table
 
 
 class Dashboard(NamedTuple):
@@ -45,6 +47,13 @@ def table_row_counts(tables: Tables) -> DataFrame:
     )
 
 
+def quarantine_counts(tables: Mapping[str, Table]) -> DataFrame:
+    """How many rows each stored table holds in its quarantine, by reason."""
+    refused = {name: table.rejects() for name, table in tables.items()}
+    counted = union_labelled(refused, "table_name").groupBy("table_name", REJECT_REASON).count()
+    return counted.withColumnRenamed("count", "row_count")
+
+
 def refresh_dashboard(
     tables: Tables, log: DataFrame, jobs: DataFrame, steps: DataFrame
 ) -> Dashboard:

@@ -41,7 +41,8 @@ def latest_day_entries(log: DataFrame, action: str, by_text: bool = False) -> Da
     """
     day = long_date("logged_at") if by_text else day_of("logged_at")
     is_latest = day == log.select(F.max(day)).scalar()
-    return readable_log(log.where(is_latest & (match_key("etl_action") == match_key(F.lit(action)))))
+    is_action = match_key("etl_action") == match_key(F.lit(action))
+    return readable_log(log.where(is_latest & is_action))
 
 
 def entries_by_minute(log: DataFrame) -> DataFrame:

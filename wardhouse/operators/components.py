@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.operators.lookups import lookup
-from wardhouse.session import cut_lineage
+from wardhouse.session import materialise
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -22,7 +22,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     ends = links.toDF("one", "other").where("one != other")
     edges = ends.selectExpr("greatest(one, other) AS node", "least(one, other) AS root").distinct()
     while True:
-        edges = cut_lineage(edges)
+        edges = materialise(edges, "edges")
         if _are_stars(edges):
             return edges
         edges = _small_star(_large_star(edges))

@@ -45,7 +45,7 @@ class Overwriting:
     def merge(self, stored: DataFrame, extract: DataFrame, as_of: date) -> DataFrame:
         """The dimension after one more extract. New members get the next keys, in id order."""
         values = (*self.frozen, *self.tracked)
-        arriving = extract.select(self.id_column, self._event(F.lit(True)).alias("_event"))
+        arriving = extract.select(self.id_column, self._event().alias("_event"))
         member = self._after(F.struct(*values), F.col("_event"), stored.schema)
         known = (
             stored.join(arriving, self.id_column, "left")
@@ -59,18 +59,18 @@ class Overwriting:
         """The members after all extracts, without keys but with the date of their insert."""
         schema = extracts.schema
         member_type = StructType([schema[name] for name in (*self.frozen, *self.tracked)])
-        dated = F.struct(EXTRACT_DATE, self._event(F.col("present")).alias("event"))
+        events = F.collect_set(F.struct(EXTRACT_DATE, self._event()))
         histories = (
-            with_absences(extracts, self.id_column)
-            .groupBy(self.id_column)
+            extracts.groupBy(self.id_column)
             .agg(
                 F.min(F.when(~is_rejected(), F.col(EXTRACT_DATE))).alias("inserted_on"),
-                F.sort_array(F.collect_list(dated)).alias("_history"),
+                F.map_from_entries(events).alias("_events"),
             )
             .where("inserted_on IS NOT NULL")
+            .withColumn("_dates", all_extract_dates(extracts))
         )
         member = F.aggregate(
-            "_history.event",
+            F.expr("transform(_dates, day -> _events[day])"),
             F.lit(None).cast(member_type.simpleString()),
             lambda so_far, event: self._after(so_far, event, schema),
         )
@@ -81,13 +81,13 @@ class Overwriting:
         """Give replayed members the keys that merging extract by extract would have given them."""
         return number_rows(replayed, self.key, ["inserted_on", self.id_column]).drop("inserted_on")
 
-    def _event(self, present: Column) -> Column:
-        """What an extract says of a member: null if it is missing, null ``sent`` if rejected."""
+    def _event(self) -> Column:
+        """What an extract says of a member; ``sent`` is null if the row was rejected."""
         sent = F.when(~is_rejected(), F.struct(*self.frozen, *self.tracked))
-        return F.when(present, F.struct(sent.alias("sent")))
+        return F.struct(sent.alias("sent"))
 
     def _after(self, member: Column, event: Column, schema: StructType) -> Column:
-        """A member's values after an event; null stands for a member not inserted yet."""
+        """A member (null until inserted) after an event (null if the extract lacks it)."""
         sent, missing = event["sent"], member
         if self.marked:
             missing = member.withField(self.marked, mark_deleted(member[self.marked]))

@@ -1,9 +1,14 @@
-"""Joins from a large table, in which one key may dominate, to a table of members.
+"""Joins from a table in which one key may dominate to a table of members, such as a dimension.
 
-No join here is hinted. Spark broadcasts the members while their size is under its threshold.
-Beyond that both sides are shuffled, and adaptive execution splits the partition of a hot key over
-many tasks. It does so only if each side comes straight from a shuffle, which members that were
-just grouped by the same key don't. So the members' keys are always handed over as new values.
+How the two meet depends on their size, measured against Spark's broadcast threshold:
+
+- Few members: Spark broadcasts them, and the rows aren't shuffled.
+- Few rows, as in a night's files: their keys filter the members, which then aren't shuffled.
+- Many of both: the keys that dominate are found and salted, so that all tasks share them. Finding
+  them takes a pass over the key columns, which runs as soon as the join is declared.
+
+The last two read the rows' keys once more. In a chain of joins, pass the rows from before the
+chain as ``like``: any cheaper frame that holds all the same keys.
 """
 
 from __future__ import annotations
@@ -14,44 +19,45 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.functions.conditions import all_of
-from wardhouse.operators.frames import computed_once
+from wardhouse.operators.skew import SALT, fits_broadcast, salt_hot_keys
 
 Keys = str | Sequence[str]
 
 
-def _names(on: Keys) -> list[str]:
-    return [on] if isinstance(on, str) else list(on)
-
-
-def _splittable(members: DataFrame, on: Keys) -> DataFrame:
-    return computed_once(members, **{name: F.col(name) for name in _names(on)})
-
-
 def lookup(
-    rows: DataFrame, members: DataFrame, on: Keys, how: str = "left", found: str | None = None
+    rows: DataFrame,
+    members: DataFrame,
+    on: Keys,
+    how: str = "left",
+    found: str | None = None,
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Add the members' other columns to the rows with the same keys; nulls never match.
 
-    The column named by ``found`` is true where a member matched and null elsewhere.
+    ``how`` is ``left``, ``inner``, ``semi`` or ``anti``. The column named by ``found`` is true
+    where a member matched and null elsewhere.
     """
     if found:
         members = members.withColumn(found, F.lit(True))
-    return rows.join(_splittable(members, on), _names(on), how)
+    rows, members, keys = _balanced(rows, members, on, like)
+    return rows.join(members, keys, how).drop(SALT)
 
 
-def flag_match(rows: DataFrame, others: DataFrame, on: Keys, found: str) -> DataFrame:
+def flag_match(
+    rows: DataFrame, others: DataFrame, on: Keys, found: str, like: DataFrame | None = None
+) -> DataFrame:
     """Add ``found``: true if any of the others has the row's keys, else null."""
-    return lookup(rows, others.select(*_names(on)).distinct(), on, found=found)
+    return lookup(rows, _distinct_keys(others, on), on, found=found, like=like)
 
 
 def with_match(rows: DataFrame, others: DataFrame, on: Keys) -> DataFrame:
     """The rows whose keys occur among the others."""
-    return lookup(rows, others.select(*_names(on)).distinct(), on, "left_semi")
+    return lookup(rows, _distinct_keys(others, on), on, "semi")
 
 
 def without_match(rows: DataFrame, others: DataFrame, on: Keys) -> DataFrame:
     """The rows whose keys hold a null or don't occur among the others."""
-    return lookup(rows, others.select(*_names(on)).distinct(), on, "left_anti")
+    return lookup(rows, _distinct_keys(others, on), on, "anti")
 
 
 def lookup_as_of(
@@ -63,10 +69,32 @@ def lookup_as_of(
     open. A member's periods must not overlap. They are tried one by one, so this suits members
     with a short history, such as one period per load.
     """
-    aliases = {name: f"_period_{name}" for name in _names(on)}
-    periods = _splittable(periods.withColumnsRenamed(aliases), list(aliases.values()))
+    rows, periods, keys = _balanced(rows, periods, on, None)
+    aliases = {name: f"_period_{name}" for name in keys}
     start, end = F.col("valid_from"), F.col("valid_until")
     contains = (start.isNull() | (start <= moment)) & (end.isNull() | (moment < end))
     same_member = all_of(F.col(name) == F.col(alias) for name, alias in aliases.items())
-    joined = rows.join(periods, same_member & moment.isNotNull() & contains, how)
-    return joined.drop("valid_from", "valid_until", *aliases.values())
+    joined = rows.join(
+        periods.withColumnsRenamed(aliases), same_member & moment.isNotNull() & contains, how
+    )
+    return joined.drop("valid_from", "valid_until", SALT, *aliases.values())
+
+
+def _names(on: Keys) -> list[str]:
+    return [on] if isinstance(on, str) else list(on)
+
+
+def _distinct_keys(rows: DataFrame, on: Keys) -> DataFrame:
+    return rows.select(*_names(on)).distinct()
+
+
+def _balanced(
+    rows: DataFrame, members: DataFrame, on: Keys, like: DataFrame | None
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    keys, like = _names(on), rows if like is None else like
+    if fits_broadcast(members):
+        return rows, members, keys
+    wanted = _distinct_keys(like, keys)
+    if fits_broadcast(wanted):
+        return rows, members.join(wanted, keys, "semi"), keys
+    return salt_hot_keys(rows, members, keys, like)

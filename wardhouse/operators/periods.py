@@ -35,9 +35,7 @@ def count_overlaps(
     each new column to the columns in which overlapping spans must agree. One sweep through time
     gives the count: the spans begun before this one ends, less those ended when it begins.
     """
-    edges = (
-        f"array(struct({start} AS _moment, true AS _opens), struct({end} AS _moment, false AS _opens))"
-    )
+    edges = f"array(({start} AS _moment, true AS _opens), ({end} AS _moment, false AS _opens))"
     opens, size = F.col("_opens"), F.col(weight)
     shares = {}
     for name, scope in scopes.items():
@@ -76,4 +74,6 @@ def events_within(
         .where("event_count > 0")
     )
     ranked = counted.where("_side = 0").selectExpr("_seen", "_id AS first_event")
-    return lookup(hit, ranked, "_seen", "inner").select("_span.*", "event_count", "first_event")
+    after_starts = counted.where("_side = -1").selectExpr("_seen + 1 AS _seen")
+    found = lookup(hit, ranked, "_seen", "inner", like=after_starts)
+    return found.select("_span.*", "event_count", "first_event")

@@ -33,7 +33,7 @@ def neighbouring_texts(texts: DataFrame) -> DataFrame:
         .distinct()
     )
     for side in ("a", "b"):
-        candidates = lookup(candidates, named.toDF(side, f"{side}_id"), f"{side}_id", "inner")
+        candidates = candidates.join(named.toDF(side, f"{side}_id"), f"{side}_id")
     confirmed = candidates.where("a.block = b.block AND levenshtein(a.text, b.text, 1) = 1")
     return confirmed.select("a", "b")
 

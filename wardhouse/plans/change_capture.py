@@ -13,8 +13,8 @@ from wardhouse.operators.merges import apply_changes, mirror_changes
 from wardhouse.plans.load import (
     Candidate,
     ExtractHistory,
-    loaded_until,
     merge_candidates,
+    pending_steps,
     run_steps,
 )
 from wardhouse.sources.extracts import Tables
@@ -37,7 +37,7 @@ def capture_changes(sources: Tables, warehouse: Warehouse, fact: Fact) -> Table:
     journal = change_journal(warehouse, fact)
     warehouse.create()
     for day in history.load_dates:
-        pending = [model for model in fact.with_parents if loaded_until(warehouse, model) < day]
+        pending = pending_steps(warehouse, day, fact.with_parents)
         mirror = merge_candidates(history.due_on(day), warehouse, day)
         candidate = partial(_through_journal, warehouse, journal, day, mirror)
         run_steps(warehouse, day, candidate, tables=pending)

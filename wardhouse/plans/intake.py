@@ -15,9 +15,11 @@ def run_intake(drop_folder: str, sources: Tables, store: OperationalStore) -> No
     """Stage every file under the drop folder, then merge its patients and its visits.
 
     Patients go first, so that a visit can name a patient who arrived with it. ``sources`` gives
-    the sites, doctors and procedures. Lines that can't be used stay in the quarantine of the table
-    that refused them. A second run over the same files changes neither operational table.
+    the sites, doctors and procedures, and on the first run the patients and visits to start from.
+    Lines that can't be used stay in the quarantine of the table that refused them. A second run
+    over the same files changes neither operational table.
     """
+    store.start_from(sources)
     files = read_drop_folder(store.spark, drop_folder)
 
     def take_in_patients() -> None:

@@ -20,7 +20,7 @@ from wardhouse.plans import load
 from wardhouse.plans.extract import land_visits
 from wardhouse.plans.intake import run_intake
 from wardhouse.plans.nightly import run_night
-from wardhouse.plans.publish import Publication, export_csv, publish_reports
+from wardhouse.plans.publish import COLLECTIONS, Publication, export_csv, publish_reports
 from wardhouse.session import concurrently, scratch_folder
 from wardhouse.sources.database import Database
 from wardhouse.sources.drops import restore_drop_folder
@@ -64,7 +64,7 @@ def warehouse_rebuild_job(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
     load.rebuild_warehouse(Sources(spark, folder), warehouse, reset=True)
     places = ("clinic_city", "clinic_state", "patient_city", "patient_state")
-    return reports.patient_visits(warehouse).drop(*places)
+    return reports.PATIENT_VISITS.rows(warehouse).drop(*places)
 
 
 def warehouse_load_resume(spark: SparkSession, folder: str) -> DataFrame:
@@ -140,33 +140,34 @@ def database_extract(
 ) -> DataFrame:
     """Copy the latest visits and the sites into a relational database, and land them from there.
 
-    The database's ``visits`` and ``sites`` tables are replaced. By default it is the one that the
-    session's settings name.
+    The copies are the tables ``visits_copy`` and ``sites_copy``, which replace earlier ones. By
+    default the database is the one that the session's settings name, or else an embedded one.
     """
     sources = Sources(spark, folder)
-    database = database or Database.from_settings(spark)
-    database.replace_table("sites", sources["sites"])
-    database.replace_table("visits", latest_extract(sources["visits"]).drop("extract_date"))
-    return land_visits(database, scratch_folder(spark, "landed-visits")).read()
+    database = database or Database.default(spark)
+    database.replace_table("sites_copy", sources["sites"])
+    database.replace_table("visits_copy", latest_extract(sources["visits"]).drop("extract_date"))
+    landing = scratch_folder(spark, "landing")
+    return land_visits(database, landing, visits="visits_copy", sites="sites_copy").read()
 
 
 def report_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     """Export the procedure report as CSV with a repeatable row index, and read it back."""
-    report = reports.visit_procedures(Replay(spark, Sources(spark, folder)))
-    return export_csv(report, scratch_folder(spark, "export"), ["visit_date", "visit_id"]).read()
+    star = Replay(spark, Sources(spark, folder))
+    return export_csv(star, reports.VISIT_PROCEDURES, scratch_folder(spark, "export")).read()
 
 
 def report_csv_infer_types(spark: SparkSession, folder: str) -> DataFrame:
     """Export both published reports, and show what a reader without their schemas makes of them."""
     star, work = Replay(spark, Sources(spark, folder)), scratch_folder(spark, "export")
 
-    def export_and_infer(view: str) -> DataFrame:
-        report = reports.REPORT_VIEWS[view](star)
-        return inferred_types(Table(spark, f"{work}/{view}", report.schema, CSV).replace(report))
+    def export_and_infer(report: reports.Report) -> tuple[str, DataFrame]:
+        rows = report.rows(star)
+        export = Table(spark, f"{work}/{report.view}", rows.schema, CSV).replace(rows)
+        return report.view, inferred_types(export)
 
-    views = ("report_doctor_shifts", "report_patient_visits")
-    profiles = concurrently(spark, [partial(export_and_infer, view) for view in views])
-    return union_labelled(dict(zip(views, profiles, strict=True)), "report")
+    jobs = [partial(export_and_infer, report) for report in COLLECTIONS.values()]
+    return union_labelled(dict(concurrently(spark, jobs)), "report")
 
 
 def _documents(published: dict[str, Publication]) -> DataFrame:

@@ -36,6 +36,11 @@ def check_value_domains(spark: SparkSession, folder: str) -> DataFrame:
     return source_checks.values_out_of_domain(Sources(spark, folder)["job_steps"])
 
 
+def dimension_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """How many rows of each extract the dimensions would quarantine, and for what reason."""
+    return warehouse_checks.expected_rejects(Sources(spark, folder))
+
+
 def check_patient_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Patients whom the old system's rule leaves with overlapping versions or no current one."""
     sources = Sources(spark, folder)

@@ -77,7 +77,7 @@ def unfit_values(sources: Tables) -> DataFrame:
 
 
 def duplicate_keys(sources: Tables) -> DataFrame:
-    """Each primary or merge key that several current rows hold, with their least and greatest id."""
+    """Each primary or merge key that several current rows hold, with their range of ids."""
     repeats = {}
     for name, key in UNIQUE_KEYS.items():
         rows = sources[name] if name == "sites" else latest_extract(sources[name])

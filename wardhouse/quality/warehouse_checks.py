@@ -7,11 +7,32 @@ from pyspark.sql import functions as F
 
 from wardhouse.functions.numeric import money_total
 from wardhouse.functions.temporal import month_id
-from wardhouse.operators.frames import union_by_name
+from wardhouse.operators.constraints import REJECT_REASON, is_rejected
+from wardhouse.operators.frames import union_by_name, union_labelled
+from wardhouse.sources.extracts import Tables
 from wardhouse.warehouse.facts import match_visits, visit_outcome
+from wardhouse.warehouse.model import DIMENSIONS
 from wardhouse.warehouse.store import Star
 
 
+def expected_rejects(sources: Tables) -> DataFrame:
+    """Per dimension, extract and reason: the rows that a load rejects, and the least of their ids.
+
+    Each extract that appears here would fail its step in a strict load.
+    """
+    refused = {
+        dimension.name: dimension.conform(sources[dimension.source])
+        .where(is_rejected())
+        .select("extract_date", REJECT_REASON, F.col(dimension.policy.id_column).alias("row_id"))
+        for dimension in DIMENSIONS
+    }
+    return (
+        union_labelled(refused, "table_name")
+        .groupBy("table_name", "extract_date", REJECT_REASON)
+        .agg(F.count("*").alias("row_count"), F.min("row_id").alias("first_id"))
+    )
+
+
 def version_faults(versions: DataFrame, patients: DataFrame, visits: DataFrame) -> DataFrame:
     """Patients whose versions overlap, or who have several current ones, or none but still exist.
 

@@ -23,7 +23,14 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A load runs the same few hundred stages for every date; this keeps their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    # A stream of small site files would otherwise list them with one task each.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -65,6 +72,16 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialise(rows: DataFrame, label: str) -> DataFrame:
+    """Write ``rows`` to a scratch folder and read them back.
+
+    Unlike a checkpoint, this tells Spark their real size, by which it plans the joins that follow.
+    """
+    folder = f"{scratch_folder(rows.sparkSession, label)}/rows"
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def concurrently(spark: SparkSession, tasks: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent actions at the same time and return their results in order.
 

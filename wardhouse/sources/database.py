@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardhouse.session import scratch_folder
 
 SETTINGS_PREFIX = "spark.wardhouse.jdbc."
+URL_SETTING = f"{SETTINGS_PREFIX}url"
 
 _READ_OPTIONS = {"fetchsize": "10000", "preferTimestampNTZ": "true"}
 _WRITE_OPTIONS = {"batchsize": "10000"}
@@ -33,18 +34,36 @@ class Database:
     def from_settings(cls, spark: SparkSession) -> Database:
         """The database that the session's ``spark.wardhouse.jdbc.*`` settings describe.
 
-        They are ``url``, ``connections`` and any JDBC options. Without a ``url``, a session on one
-        machine gets a new embedded Derby database, which only its own process can see.
+        They are ``url``, ``connections`` and any JDBC options.
         """
         settings = {
             name.removeprefix(SETTINGS_PREFIX): value
             for name, value in spark.conf.getAll.items()
             if name.startswith(SETTINGS_PREFIX)
         }
-        url = settings.pop("url", None) or _embedded_url(spark)
-        connections = int(settings.pop("connections", cls.connections))
+        if "url" not in settings:
+            raise RuntimeError(f"Set {URL_SETTING} to a database that all executors can reach.")
+        url, connections = settings.pop("url"), int(settings.pop("connections", cls.connections))
         return cls(spark, url, settings, connections)
 
+    @classmethod
+    def embedded(cls, spark: SparkSession) -> Database:
+        """A new Derby database inside this process, for trying things out on one machine.
+
+        It is no server, so executors in other processes can't reach it.
+        """
+        folder = scratch_folder(spark, "database").removeprefix("file:")
+        spark._jvm.System.setProperty("derby.stream.error.file", f"{folder}/derby.log")
+        return cls(spark, f"jdbc:derby:{folder}/patients;create=true")
+
+    @classmethod
+    def default(cls, spark: SparkSession) -> Database:
+        """The database in the settings. A single-process session without one gets its own."""
+        in_one_process = spark.sparkContext.master.partition("[")[0] == "local"
+        if in_one_process and not spark.conf.get(URL_SETTING, None):
+            return cls.embedded(spark)
+        return cls.from_settings(spark)
+
     def quote(self, column: str) -> str:
         """A column name as this database's SQL spells it."""
         dialects = getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects")
@@ -102,11 +121,3 @@ class Database:
             f"FROM ({rows} FROM {table} WHERE {column} IS NOT NULL) vals {grouping}"
         )
         return [tuple(map(int, row)) for row in self.read_query(query).collect() if row[2]]
-
-
-def _embedded_url(spark: SparkSession) -> str:
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError(f"Set {SETTINGS_PREFIX}url to a database that all executors can reach.")
-    folder = scratch_folder(spark, "database").removeprefix("file:")
-    spark._jvm.System.setProperty("derby.stream.error.file", f"{folder}/derby.log")
-    return f"jdbc:derby:{folder}/patients;create=true"

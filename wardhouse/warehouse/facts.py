@@ -53,7 +53,7 @@ def match_visits(visits: DataFrame, tables: Tables, calendar: Calendar = CALENDA
     A visit takes its patient's current version, whatever its date. ``billed`` is the source's
     charge, and ``charge`` is null where that doesn't fit the fact.
     """
-    rows = visits.select(
+    rows = own = visits.select(
         "visit_id",
         day_of("visit_ts").alias("full_date"),
         calendar.key_of("visit_ts").alias("date_key"),
@@ -65,8 +65,8 @@ def match_visits(visits: DataFrame, tables: Tables, calendar: Calendar = CALENDA
         F.col("charge").try_cast(FACT_VISITS.columns["charge"]).alias("charge"),
     )
     for dimension in FACT_VISITS.dimensions:
-        candidates = members(tables, dimension, current_only=True)
-        rows = lookup(rows, candidates, dimension.policy.id_column, found=f"has_{dimension.role}")
+        candidates, found = members(tables, dimension, current_only=True), f"has_{dimension.role}"
+        rows = lookup(rows, candidates, dimension.policy.id_column, found=found, like=own)
     return rows
 
 
@@ -102,7 +102,8 @@ def loaded_shifts(
         .drop("shift_date")
     )
     for dimension in FACT_DOCTOR_SHIFTS.dimensions:
-        rows = lookup(rows, members(tables, dimension), dimension.policy.id_column, "inner")
+        known = members(tables, dimension)
+        rows = lookup(rows, known, dimension.policy.id_column, "inner", like=doctor_shifts)
     return rows.withColumn("hours_worked", hours_worked("shift_start", "shift_end"))
 
 
@@ -113,10 +114,11 @@ def fact_rows(fact: Fact, extract: DataFrame, tables: Tables, calendar: Calendar
     return loaded_shifts(extract, tables, calendar)
 
 
-def widen(rows: DataFrame, fact: Fact, tables: Tables, calendar: Calendar) -> DataFrame:
+def widen(keyed: DataFrame, fact: Fact, tables: Tables, calendar: Calendar) -> DataFrame:
     """Rows that hold a fact's surrogate keys, with the members that those keys point to."""
+    rows = keyed
     for dimension in fact.dimensions:
-        rows = lookup(rows, members(tables, dimension), dimension.key, "inner")
+        rows = lookup(rows, members(tables, dimension), dimension.key, "inner", like=keyed)
     return rows.withColumn("full_date", calendar.day_at("date_key"))
 
 

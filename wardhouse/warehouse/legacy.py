@@ -8,22 +8,15 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardhouse.functions.conditions import first_label
 from wardhouse.functions.numeric import money_total
 from wardhouse.functions.temporal import iso_date_text, month_id
 from wardhouse.operators.frames import union_labelled
-from wardhouse.operators.lookups import lookup
 from wardhouse.warehouse.conform import UNKNOWN_DOCTOR_ID
-from wardhouse.warehouse.model import (
-    DIM_DOCTORS,
-    DIM_PATIENTS,
-    DIM_SHIFTS,
-    FACT_DOCTOR_SHIFTS,
-    FACT_VISITS,
-)
+from wardhouse.warehouse.model import DIM_PATIENTS, FACT_DOCTOR_SHIFTS, FACT_VISITS
 from wardhouse.warehouse.store import Star
 
 LEGACY_PATIENTS = replace(DIM_PATIENTS, policy=replace(DIM_PATIENTS.policy, match_closed=True))
@@ -31,9 +24,10 @@ LEGACY_PATIENTS = replace(DIM_PATIENTS, policy=replace(DIM_PATIENTS.policy, matc
 
 def version_fanout(star: Star) -> DataFrame:
     """Visits and charges per clinic and month, and what a row per patient version makes of them."""
-    version_counts = star[DIM_PATIENTS.name].groupBy("patient_id").agg(F.count("*").alias("copies"))
+    copies = F.count("*").over(Window.partitionBy("patient_id"))
     return (
-        lookup(star.wide(FACT_VISITS), version_counts, "patient_id", "inner")
+        star.wide(FACT_VISITS, dim_patients=star[DIM_PATIENTS.name].withColumn("copies", copies))
+        .withColumnRenamed("patient_copies", "copies")
         .groupBy("clinic_id", month_id("full_date").alias("month_id"))
         .agg(
             F.count("*").alias("visit_count"),
@@ -87,35 +81,44 @@ def legacy_reports(star: Star, doctors: DataFrame, shifts: DataFrame) -> DataFra
     )
 
 
-_COMMON = ("full_date", "clinic_name", "doctor_id", "doctor_full_name")
-_CREDITED_DOCTOR = ("doctor_id AS credited_doctor_id", "full_name AS credited_doctor_name")
+_COMMON = ("full_date", "clinic_name", "doctor_id", "doctor_full_name", "doctor_credited.*")
+_CREDITED = "(doctor_id AS credited_doctor_id, full_name AS credited_doctor_name) AS credited"
 
 
 def _legacy_shift_report(star: Star, doctors: DataFrame, shifts: DataFrame) -> DataFrame:
     """The shift's key was read as its id, and the doctor's id as a key."""
-    worked = star.wide(FACT_DOCTOR_SHIFTS).selectExpr(
-        "doctor_shift_id AS row_id", *_COMMON, "shift_id", "hours_worked AS measure"
+    key_as_id = shifts.selectExpr("shift_id AS shift_key", "shift_id AS credited_id")
+    id_as_key = doctors.selectExpr("doctor_key AS doctor_id", _CREDITED)
+    worked = star.wide(
+        FACT_DOCTOR_SHIFTS,
+        dim_shifts=shifts.join(key_as_id, "shift_key", "left"),
+        dim_doctors=doctors.join(id_as_key, "doctor_id", "left"),
     )
-    key_as_id = shifts.selectExpr("shift_id", "shift_key AS credited_shift_id").join(
-        shifts.selectExpr("shift_id AS credited_shift_id"), "credited_shift_id", "semi"
+    return worked.selectExpr(
+        "doctor_shift_id AS row_id",
+        *_COMMON,
+        "shift_id",
+        "shift_credited_id AS credited_shift_id",
+        "hours_worked AS measure",
     )
-    id_as_key = doctors.selectExpr("doctor_key AS doctor_id", *_CREDITED_DOCTOR)
-    return lookup(lookup(worked, key_as_id, "shift_id"), id_as_key, "doctor_id")
 
 
 def _legacy_visit_report(star: Star, doctors: DataFrame) -> DataFrame:
     """The unknown doctor's key was read as an id, and every version of the patient matched."""
-    is_unknown = F.col("doctor_id") == UNKNOWN_DOCTOR_ID
-    unknown_key = doctors.where(is_unknown).select(F.max("doctor_key")).scalar()
-    visits = (
-        star.wide(FACT_VISITS)
-        .selectExpr(
-            "visit_id AS row_id", *_COMMON, "procedure_name", "patient_id", "charge AS measure"
-        )
-        .withColumn("stored_id", F.when(is_unknown, unknown_key).otherwise(F.col("doctor_id")))
+    stored_id = f"if(doctor_id = {UNKNOWN_DOCTOR_ID}, doctor_key, doctor_id) AS stored_id"
+    by_id = doctors.selectExpr("doctor_id AS stored_id", _CREDITED)
+    # A patient has at most one version per load, so the list stays short.
+    version = F.expr("(full_name AS patient_full_name, start_date AS patient_start_date)")
+    versions = F.collect_list(version).over(Window.partitionBy("patient_id"))
+    visits = star.wide(
+        FACT_VISITS,
+        dim_doctors=doctors.selectExpr("*", stored_id).join(by_id, "stored_id", "left"),
+        dim_patients=star[DIM_PATIENTS.name].withColumn("versions", versions),
     )
-    by_id = doctors.selectExpr("doctor_id AS stored_id", *_CREDITED_DOCTOR)
-    versions = star[DIM_PATIENTS.name].selectExpr(
-        "patient_id", "full_name AS patient_full_name", "start_date AS patient_start_date"
+    return visits.selectExpr(
+        "visit_id AS row_id",
+        *_COMMON,
+        "procedure_name",
+        "inline(patient_versions)",
+        "charge AS measure",
     )
-    return lookup(lookup(visits, by_id, "stored_id"), versions, "patient_id", "inner")

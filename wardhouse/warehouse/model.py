@@ -52,11 +52,15 @@ class TableModel:
 
 @dataclass(frozen=True, kw_only=True)
 class Dimension(TableModel):
-    """A dimension that follows a source table. ``role`` is what one member is called."""
+    """A dimension that follows a source table. ``role`` is what one member is called.
+
+    A ``catalogue`` has few members, each of which very many fact rows point to.
+    """
 
     role: str
     conform: Callable[[DataFrame], DataFrame]
     policy: Overwriting | Versioned
+    catalogue: bool = False
 
     def merge(self, stored: DataFrame, extract: DataFrame, load_date: date) -> DataFrame:
         """The stored members after one more extract, followed by the rows it had to reject."""
@@ -116,6 +120,7 @@ DIM_CLINICS = Dimension(
     name="dim_clinics",
     role="clinic",
     source="clinics",
+    catalogue=True,
     columns={
         "clinic_key": "bigint",
         "clinic_id": "bigint",
@@ -185,6 +190,7 @@ DIM_PROCEDURES = Dimension(
     name="dim_procedures",
     role="procedure",
     source="procedure_list",
+    catalogue=True,
     columns={
         "procedure_key": "bigint",
         "procedure_id": "bigint",
@@ -206,6 +212,7 @@ DIM_SHIFTS = Dimension(
     name="dim_shifts",
     role="shift",
     source="shifts",
+    catalogue=True,
     columns={
         "shift_key": "bigint",
         "shift_id": "bigint",
@@ -217,7 +224,7 @@ DIM_SHIFTS = Dimension(
     policy=Overwriting("shift_key", "shift_id", tracked=("shift_start", "shift_end")),
 )
 
-# A fact lists its dimensions from the smallest to the largest, the order in which it joins them.
+# A fact joins its dimensions in this order. Catalogues come last, so their text isn't shuffled.
 FACT_DOCTOR_SHIFTS = Fact(
     name="fact_doctor_shifts",
     source="doctor_shifts",
@@ -230,7 +237,7 @@ FACT_DOCTOR_SHIFTS = Fact(
         "hours_worked": "int",
     },
     measure="hours_worked",
-    dimensions=(DIM_SHIFTS, DIM_CLINICS, DIM_DOCTORS),
+    dimensions=(DIM_DOCTORS, DIM_CLINICS, DIM_SHIFTS),
 )
 
 FACT_VISITS = Fact(
@@ -246,7 +253,7 @@ FACT_VISITS = Fact(
         "charge": "decimal(19,4)",
     },
     measure="charge",
-    dimensions=(DIM_CLINICS, DIM_PROCEDURES, DIM_DOCTORS, DIM_PATIENTS),
+    dimensions=(DIM_DOCTORS, DIM_PATIENTS, DIM_CLINICS, DIM_PROCEDURES),
 )
 
 DIMENSIONS = (DIM_CLINICS, DIM_DOCTORS, DIM_PATIENTS, DIM_PROCEDURES, DIM_SHIFTS)

@@ -35,6 +35,12 @@ def conform_doctors(spark: SparkSession, folder: str) -> DataFrame:
     return _conformed(spark, folder, model.DIM_DOCTORS)
 
 
+def conform_patients(spark: SparkSession, folder: str) -> DataFrame:
+    """Every extract's patients as the warehouse would take them, and whether it would refuse to."""
+    columns = ("patient_id", "extract_date", *model.DIM_PATIENTS.policy.tracked, "rejected")
+    return _conformed(spark, folder, model.DIM_PATIENTS).select(*columns)
+
+
 def dim_clinics(spark: SparkSession, folder: str) -> DataFrame:
     """The clinic dimension: changes overwrite, and clinics that vanish are marked as deleted."""
     return _merged(spark, folder, model.DIM_CLINICS)
@@ -123,17 +129,17 @@ def visit_month_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 def report_patient_visits(spark: SparkSession, folder: str) -> DataFrame:
     """Which patient had which procedure, from which doctor, where, when and at what charge."""
-    return reports.offer_view(Replay(spark, Sources(spark, folder)), "report_patient_visits")
+    return reports.PATIENT_VISITS.offer_view(Replay(spark, Sources(spark, folder)))
 
 
 def report_visit_procedures(spark: SparkSession, folder: str) -> DataFrame:
     """The visit report with each procedure's description and without the patient's place."""
-    return reports.offer_view(Replay(spark, Sources(spark, folder)), "report_visit_procedures")
+    return reports.VISIT_PROCEDURES.offer_view(Replay(spark, Sources(spark, folder)))
 
 
 def report_doctor_shifts(spark: SparkSession, folder: str) -> DataFrame:
     """Which doctor worked which shift, at which clinic, on which day and for how many hours."""
-    return reports.offer_view(Replay(spark, Sources(spark, folder)), "report_doctor_shifts")
+    return reports.DOCTOR_SHIFTS.offer_view(Replay(spark, Sources(spark, folder)))
 
 
 def report_version_fanout(spark: SparkSession, folder: str) -> DataFrame:
@@ -142,7 +148,7 @@ def report_version_fanout(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def legacy_key_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """Both reports by the old system's joins, showing rows credited to the wrong doctor or shift."""
+    """Both reports by the old system's joins, which credit rows to the wrong doctor or shift."""
     star = Replay(spark, Sources(spark, folder))
     doctors, shifts = concurrently(
         spark,

@@ -6,6 +6,7 @@ Both map table names to DataFrames and give wide fact rows, so reports run on ei
 from __future__ import annotations
 
 from abc import abstractmethod
+from collections import ChainMap
 from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,8 +30,11 @@ class Star(Mapping[str, DataFrame]):
         self.calendar = calendar
 
     @abstractmethod
-    def wide(self, fact: Fact) -> DataFrame:
-        """The fact's rows with their ``full_date`` and the columns of all their members."""
+    def wide(self, fact: Fact, **extended: DataFrame) -> DataFrame:
+        """The fact's rows with their ``full_date`` and the columns of all their members.
+
+        ``extended`` gives dimensions, by name, with further columns for the rows to take along.
+        """
 
     def __iter__(self) -> Iterator[str]:
         return iter(_MODELS)
@@ -59,8 +63,8 @@ class Warehouse(Star):
     def __getitem__(self, name: str) -> DataFrame:
         return self.tables[name].read()
 
-    def wide(self, fact: Fact) -> DataFrame:
-        return facts.widen(self[fact.name], fact, self, self.calendar)
+    def wide(self, fact: Fact, **extended: DataFrame) -> DataFrame:
+        return facts.widen(self[fact.name], fact, ChainMap(extended, self), self.calendar)
 
     def create(self, reset: bool = False) -> None:
         """Create the missing tables, empty. With ``reset``, empty the others too, log included."""
@@ -85,15 +89,13 @@ class Replay(Star):
             self._plans[name] = self._plan(_MODELS[name])
         return self._plans[name]
 
-    def wide(self, fact: Fact) -> DataFrame:
-        return self[fact.name]
+    def wide(self, fact: Fact, **extended: DataFrame) -> DataFrame:
+        extract, tables = latest_extract(self.sources[fact.source]), ChainMap(extended, self)
+        if fact is FACT_VISITS:
+            return facts.loaded_visits(facts.match_visits(extract, tables, self.calendar))
+        return facts.loaded_shifts(extract, tables, self.calendar)
 
     def _plan(self, model: TableModel) -> DataFrame:
         if isinstance(model, Dimension):
             return model.replay(self.sources[model.source])
-        if not isinstance(model, Fact):
-            return self.calendar.rows(self.spark)
-        extract = latest_extract(self.sources[model.source])
-        if model is FACT_VISITS:
-            return facts.loaded_visits(facts.match_visits(extract, self, self.calendar))
-        return facts.loaded_shifts(extract, self, self.calendar)
+        return self.wide(model) if isinstance(model, Fact) else self.calendar.rows(self.spark)
