@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from wardhouse.crosscheck import duckdb_sql
 from wardhouse.sources.extracts import SOURCE_SCHEMAS
+from wardhouse.sources.tables import Table
 
 Rows = Iterable[Sequence[Any]]
 
@@ -47,6 +48,12 @@ def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, found), key=lambda row: [(cell is not None, cell) for cell in row])
 
 
+def files_of(table: Table) -> list[Path]:
+    """The data files of a stored table's current version."""
+    folders = (Path(folder.removeprefix("file:")) for folder in table.folders())
+    return sorted(path for folder in folders for path in folder.glob("part-*"))
+
+
 def run_duckdb(folder: str, statement: str) -> pa.Table:
     """The result of a statement over a folder of source tables."""
     with duckdb.connect() as connection:

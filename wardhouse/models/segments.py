@@ -60,5 +60,6 @@ def _centres(patients: DataFrame, axes: list[str], segments: int, seed: int) ->
     )
     if cells.isEmpty():
         return [[0.0] * len(axes)]
-    model = KMeans(k=segments, weightCol="weight", maxIter=50, tol=5e-3, seed=seed).fit(cells)
-    return sorted(centre.tolist() for centre in model.clusterCenters())
+    # The block solver fails if there are fewer cells than segments.
+    k_means = KMeans(k=segments, weightCol="weight", maxIter=50, tol=5e-3, seed=seed, solver="row")
+    return sorted(centre.tolist() for centre in k_means.fit(cells).clusterCenters())

@@ -44,7 +44,7 @@ def salt_hot_keys(
     one of as many salts as there are shuffle partitions, and their members are repeated for each.
     A salt depends on the row and its input partition only, so a retried task gives the same one.
     """
-    key = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in keys))
+    key = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in keys))
     found = frequent_values(like.select(key.alias("key")), ["key"]).collect()
     if not found:
         return rows, members, list(keys)

@@ -41,6 +41,10 @@ FEED_HEADERS = {
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _LINES_PER_BLOCK = 1024
 
+# In a restored folder, these stand for an empty name and lead the rest of an overlong one.
+_NO_NAME, _CONTINUED = "%-", "%~"
+_LONGEST_NAME = 200
+
 
 def read_drop_folder(
     spark: SparkSession, folder: str, feed: str | None = None, streaming: bool = False
@@ -56,9 +60,10 @@ def read_drop_folder(
         "binaryFile",
         _BINARY_FILE_SCHEMA,
         recursiveFileLookup=True,
-        pathGlobFilter=f"*{FEED_CODES[feed]}*" if feed else "*",
+        pathGlobFilter=f"{{*{FEED_CODES[feed]}*,{_CONTINUED}*}}" if feed else "*",
     )
-    path = F.substr("path", F.lit(len(Folder(spark, folder).uri) + 2))
+    relative = F.substr("path", F.lit(len(Folder(spark, folder).uri) + 2))
+    path = F.regexp_replace(relative, f"{_NO_NAME}|/{_CONTINUED}", "")
     decoded = F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
     return files.select(
         F.coalesce(decoded, path).alias("file_path"),
@@ -87,7 +92,8 @@ def restore_drop_folder(files: DataFrame, folder: str) -> None:
         from pyarrow.fs import FileSystem
 
         def escape(name):
-            return re.sub("^[._]", lambda lead: f"%{ord(lead[0]):X}", quote(name, safe=" +'()"))
+            name = re.sub("^[._]", lambda lead: f"%{ord(lead[0]):X}", quote(name, safe=" +'()"))
+            return f"/{_CONTINUED}".join(re.findall(f".{{1,{_LONGEST_NAME}}}", name)) or _NO_NAME
 
         file_system, base = FileSystem.from_uri(root)
         for file_path, content in rows:

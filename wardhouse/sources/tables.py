@@ -41,12 +41,13 @@ PARQUET = FileFormat("parquet")
 class Version:
     """One state of a table.
 
-    ``parts`` and ``rejects`` map labels to the folders of its rows and of its quarantined rows.
+    ``parts`` and ``rejects`` map labels to the folders of its rows and of its quarantined rows;
+    in a draft, ``None`` says that nothing was rejected under that label.
     ``notes`` is whatever a job must remember together with the rows, such as the last load date.
     """
 
     parts: Mapping[str, str] = field(default_factory=dict)
-    rejects: Mapping[str, str] = field(default_factory=dict)
+    rejects: Mapping[str, str | None] = field(default_factory=dict)
     notes: Mapping[str, Any] = field(default_factory=dict)
 
 
@@ -99,8 +100,8 @@ class Table:
         verdict = f"{REJECT_REASON} IS NOT NULL AS rejected"
         screened = rows.selectExpr(*self._typed_columns(), REJECT_REASON, SOURCE_ROW, verdict)
         written = self._write_by(screened, "rejected")
-        parts, rejects = ({label: written[v]} if v in written else {} for v in ("false", "true"))
-        return Version(parts, rejects)
+        parts = {label: written["false"]} if "false" in written else {}
+        return Version(parts, {label: written.get("true")})
 
     def draft_by(self, rows: DataFrame, column: str) -> Version:
         """Write a draft with one part for each value of an extra, whole-number ``column``."""
@@ -110,7 +111,8 @@ class Table:
         """Make the draft current, along with those current parts whose labels are in ``keep``."""
         current = self.current
         parts = {**{label: current.parts[label] for label in keep}, **draft.parts}
-        self._add_version(Version(parts, {**current.rejects, **draft.rejects}, notes))
+        rejects = {label: at for label, at in {**current.rejects, **draft.rejects}.items() if at}
+        self._add_version(Version(parts, rejects, notes))
 
     def replace(self, rows: DataFrame, label: str = "all", **notes: Any) -> Table:
         """Make ``rows`` the whole table."""
@@ -143,8 +145,8 @@ class Table:
             for column in self.schema
         ]
 
-    def _uris(self, names: Iterable[str]) -> list[str]:
-        return [f"{self._folder.uri}/{name}" for name in names]
+    def _uris(self, names: Iterable[str | None]) -> list[str]:
+        return [f"{self._folder.uri}/{name}" for name in names if name]
 
     def _load(self, folders: list[str], schema: StructType) -> DataFrame:
         if not folders:
