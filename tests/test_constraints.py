@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 from decimal import Decimal
 
+import pytest
+
 from tests.support import frame, rows_of
 from wardhouse.operators import constraints
 from wardhouse.operators.audit import Audit, Constraints, audit_table
@@ -16,6 +18,7 @@ RULES = (
     constraints.one_of("flag", (0, 1)),
 )
 SCHEMA = "id bigint, name string, flag int, parent bigint"
+REJECTS = "reject_reason string, source_row string"
 
 
 def test_violations_list_every_broken_rule(spark):
@@ -43,14 +46,24 @@ def test_repeated_keys_compare_text_like_the_merges(spark):
 
 
 def test_an_audit_counts_each_kind_of_fault(spark):
-    rows = frame(spark, SCHEMA, [(1, "a", 0, 1), (1, "b", 5, 9), (2, "c", 1, 9), (3, "d", 1, None)])
-    rejects = frame(spark, "reject_reason string, source_row string", [("late", "{}")])
-    audit = audit_table(
-        rows,
-        rejects,
-        Constraints(RULES, unique={"id": "id"}, foreign_keys={"parent": "parents"}),
-        {"parents": frame(spark, "parent bigint", [(1,)])},
-        measure="flag",
-    )
-    broken = {"flag: not_allowed": 1, "id: repeated": 2, "parent: unknown": 2}
+    rows = frame(spark, SCHEMA, [(1, "a", 5, 1), (1, "b", 1, 0), (2, "c", 0, 2), (3, "d", 1, None)])
+    rejects = frame(spark, REJECTS, [("late", "{}")])
+    checks = Constraints(RULES, unique={"id": "id"}, foreign_keys={"parent": "parents"})
+    audit = audit_table(rows, rejects, checks, {"parents": 1}, measure="flag")
+    broken = {"flag: not_allowed": 1, "id: repeated": 1, "parent: unknown": 2}
     assert audit == Audit(4, Decimal(7), broken, {"late": 1})
+
+
+@pytest.mark.parametrize(
+    ("ids", "broken"),
+    [
+        (range(1, 200), {}),
+        ([1, 3], {"id: has_gaps": 2}),
+        ([0, 1], {"id: has_gaps": 2}),
+        ([*range(-70, 70), -1, 63, 63, 2**63 - 1], {"id: has_gaps": 144, "id: repeated": 3}),
+    ],
+)
+def test_a_counter_may_neither_skip_nor_repeat(spark, ids, broken):
+    rows = frame(spark, SCHEMA, [(number, "a", 0, 1) for number in ids])
+    checks = Constraints(RULES, unique={"id": "id"}, counter="id")
+    assert audit_table(rows, frame(spark, REJECTS, []), checks, {}).broken == broken

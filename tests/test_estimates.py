@@ -12,16 +12,14 @@ from tests.support import frame, rows_of, run_duckdb
 from wardhouse.analytics import queries, sketches
 from wardhouse.crosscheck import duckdb_sql
 
-LATEST = f"({duckdb_sql('latest_visits')})"
-
 
 @pytest.fixture(params=["larger_folder", "odd_folder", "empty_folder"])
 def folder(request):
     return request.getfixturevalue(request.param)
 
 
-def exact(folder, statement):
-    return [tuple(row.values()) for row in run_duckdb(folder, statement).to_pylist()]
+def exact(folder, name):
+    return [tuple(row.values()) for row in run_duckdb(folder, duckdb_sql(name)).to_pylist()]
 
 
 def assert_last_column_is_close(estimated, expected):
@@ -31,35 +29,19 @@ def assert_last_column_is_close(estimated, expected):
 
 
 def test_distinct_patients(spark, folder):
-    statement = f"""
-        SELECT ['clinic_month', 'clinic', 'month', 'all'][grouping(clinic, month) + 1], clinic,
-               month, count(*), count(DISTINCT patient_id)
-        FROM (SELECT *, site_id // 100 AS clinic, strftime(visit_ts, '%Y%m')::INT AS month
-              FROM {LATEST})
-        WHERE clinic + month + patient_id IS NOT NULL
-        GROUP BY CUBE (clinic, month) HAVING count(*) > 0
-    """
     estimated = rows_of(queries.approx_distinct_patients(spark, folder))
-    assert_last_column_is_close(estimated, exact(folder, statement))
+    assert_last_column_is_close(estimated, exact(folder, "exact_distinct_patients"))
 
 
 def test_source_profile(spark, folder):
-    expected = []
-    for table in ("patients", "visits", "doctor_shifts"):
-        for column in set(run_duckdb(folder, f"FROM {table}").column_names) - {"extract_date"}:
-            counts = f"count(*), count(*) - count({column}), count(DISTINCT {column})"
-            labels = f"'{table}', extract_date, '{column}'"
-            expected += exact(folder, f"SELECT {labels}, {counts} FROM {table} GROUP BY 2")
-    assert_last_column_is_close(rows_of(queries.approx_source_profile(spark, folder)), expected)
+    estimated = rows_of(queries.approx_source_profile(spark, folder))
+    assert_last_column_is_close(estimated, exact(folder, "exact_source_profile"))
 
 
 def test_charge_quantiles(spark, folder):
-    statement = f"""
-        SELECT procedure_id, list(charge ORDER BY charge) FROM {LATEST}
-        WHERE procedure_id IS NOT NULL AND charge IS NOT NULL GROUP BY 1 ORDER BY 1
-    """
     estimated = rows_of(queries.approx_charge_quantiles(spark, folder))
-    for row, (procedure, charges) in zip(estimated, exact(folder, statement), strict=True):
+    procedures = sorted(exact(folder, "sorted_charges"))
+    for row, (procedure, charges) in zip(estimated, procedures, strict=True):
         size = len(charges)
         assert row[:4] == (procedure, size, charges[0], charges[-1])
         for estimate, share in zip(row[4:], (0.5, 0.9, 0.99), strict=True):
@@ -74,10 +56,8 @@ def test_a_quantile_keeps_cents_that_a_double_would_lose(spark):
 
 
 def test_frequent_keys(spark, folder):
-    [(total,)] = exact(folder, f"SELECT count(*) FROM {LATEST}")
-    ids = f"UNPIVOT {LATEST} ON patient_id, doctor_id, site_id, procedure_id"
-    counted = exact(folder, f"SELECT name, value, count(*) FROM ({ids}) GROUP BY ALL")
-    counts = {(name, value): count for name, value, count in counted}
+    total = len(run_duckdb(folder, duckdb_sql("latest_visits")))
+    counts = {row[:2]: row[2] for row in exact(folder, "visits_per_id")}
     listed = {row[:2]: row[2] for row in rows_of(queries.approx_frequent_keys(spark, folder))}
     assert {key for key, count in counts.items() if count >= 0.01 * total} <= listed.keys()
     for key, estimate in listed.items():

@@ -143,7 +143,7 @@ def test_packed_durations_take_any_number_of_hours(check):
         (temporal.clock_minutes, "02:30"),
         (temporal.month_id, 202403),
         (temporal.day_id, 20240310),
-        (temporal.hour_start, datetime(2024, 3, 10, 2)),
+        (temporal.minute_number, 28_500_630),
     ],
 )
 def test_an_hour_that_daylight_saving_skips_stays_in_place(check, function, expected):

@@ -27,12 +27,7 @@ def folder(request):
 
 @pytest.fixture
 def visits(folder):
-    statement = f"""
-        SELECT * REPLACE (charge::DOUBLE AS charge), extract_date - visit_ts::DATE AS days_ago,
-               site_id // 100 AS clinic_id, visit_ts::DATE AS visit_date
-        FROM ({duckdb_sql("latest_visits")}) WHERE year(visit_ts) >= 2000 AND days_ago > 0
-    """
-    return run_duckdb(folder, statement).to_pandas()
+    return run_duckdb(folder, duckdb_sql("past_visits")).to_pandas()
 
 
 def indexed(rows, key):

@@ -1,4 +1,7 @@
-"""The streams: their final tables, restarts, and batches that Spark delivers twice."""
+"""The streams: their final tables, restarts, and batches that Spark delivers twice.
+
+The patients and the faulty lines in the files here are made up.
+"""
 
 from __future__ import annotations
 

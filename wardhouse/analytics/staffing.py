@@ -18,7 +18,6 @@ from wardhouse.functions.temporal import (
     SECONDS_PER_DAY,
     add_seconds,
     day_of,
-    hour_start,
     month_id,
     seconds_of_day,
 )
@@ -121,26 +120,37 @@ def double_bookings(duty_rows: DataFrame) -> DataFrame:
 
 
 def hourly_coverage(visits: DataFrame, duty_rows: DataFrame) -> DataFrame:
-    """Doctors on duty and visits for each clinic and clock hour that has either."""
-    first_hour = hour_start("starts_at")
-    last_step = F.timestamp_diff("HOUR", first_hour, add_seconds("ends_at", F.lit(-1)))
-    staffed = duty_rows.select(
-        "clinic_id",
-        "doctor_id",
-        first_hour.alias("first_hour"),
-        F.explode(F.sequence(F.lit(0), last_step)).alias("step"),
-    ).withColumn("hour_start", add_seconds("first_hour", F.col("step") * 3600))
+    """Doctors on duty and visits for each clinic and clock hour that has either.
+
+    A doctor's day is shuffled as one row with a bit for each hour, which also merges double
+    bookings. A duty's bits beyond the first 24 belong to the next day.
+    """
+    midnight = day_of("starts_at").cast("timestamp_ntz")
+    last_hour = F.timestamp_diff("HOUR", midnight, add_seconds("ends_at", F.lit(-1))).cast("int")
+    staffed = (
+        duty_rows.withColumn("last_hour", last_hour)
+        .withColumn("bits", F.expr("(2L << last_hour) - (1L << hour(starts_at))"))
+        .selectExpr("*", "posexplode(array(bits % (1L << 24), bits >> 24)) AS (days_on, hours)")
+        .where("hours != 0")
+        .groupBy("clinic_id", F.date_add(day_of("starts_at"), "days_on").alias("day"), "doctor_id")
+        .agg(F.bit_or("hours").alias("hours"))
+        .selectExpr("*", "explode(sequence(0, 23)) AS hour")
+        .where("getbit(hours, hour) = 1")
+    )
     visited = visits.dropna(subset=["visit_ts", "site_id"]).select(
         clinic_of("site_id").alias("clinic_id"),
-        hour_start("visit_ts").alias("hour_start"),
-        F.lit(True).alias("is_visit"),
+        day_of("visit_ts").alias("day"),
+        F.hour("visit_ts").alias("hour"),
     )
     return (
         union_by_name([staffed, visited])
-        .groupBy("clinic_id", "hour_start")
-        .agg(
-            F.count_distinct("doctor_id").alias("doctors_on_duty"),
-            F.count("is_visit").alias("visit_count"),
+        .groupBy("clinic_id", "day", "hour")
+        .agg(F.count("doctor_id").alias("doctors_on_duty"), F.count("*").alias("row_count"))
+        .select(
+            "clinic_id",
+            add_seconds("day", F.col("hour") * 3600).alias("hour_start"),
+            "doctors_on_duty",
+            F.expr("row_count - doctors_on_duty AS visit_count"),
         )
     )
 

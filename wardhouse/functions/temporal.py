@@ -91,11 +91,6 @@ def is_midnight(moment: ColumnOrName) -> Column:
     return as_column(moment) == day_of(moment).cast("timestamp_ntz")
 
 
-def hour_start(moment: ColumnOrName) -> Column:
-    """The start of the moment's clock hour."""
-    return add_seconds(day_of(moment), F.hour(moment) * 3600)
-
-
 def minute_number(moment: ColumnOrName) -> Column:
     """The moment's minute, counted from the start of 1970."""
     hours = F.unix_date(day_of(moment)).cast("bigint") * 24 + F.hour(moment)

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from decimal import Decimal
+from decimal import Decimal, localcontext
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from wardhouse.operators.constraints import REJECT_REASON, Rule, broken_foreign_keys, first_broken
-from wardhouse.operators.frames import union_by_name
+from wardhouse.operators.constraints import REJECT_REASON, Rule, first_broken
+from wardhouse.operators.frames import union_by_name, union_labelled
 
 
 @dataclass(frozen=True)
@@ -18,11 +18,14 @@ class Constraints:
     """What must hold in a table.
 
     ``unique`` maps a name to a whole-number SQL expression whose non-null values may not repeat.
-    ``foreign_keys`` maps a column to the table in which the column of that name holds its values.
+    ``counter`` names a unique column that runs from 1 without gaps. ``foreign_keys`` maps a column
+    to the table whose counter it points to, so it is checked against that table's size, not by a
+    join.
     """
 
     rules: tuple[Rule, ...]
     unique: Mapping[str, str]
+    counter: str | None = None
     foreign_keys: Mapping[str, str] = field(default_factory=dict)
 
 
@@ -36,58 +39,70 @@ class Audit:
     rejected: Mapping[str, int]
 
 
-def findings(
-    rows: DataFrame, constraints: Constraints, tables: Mapping[str, DataFrame]
-) -> DataFrame:
-    """``finding`` and ``row_count`` for the rows that break a constraint, not yet summed."""
-    by_rule = rows.select(first_broken(constraints.rules).alias("finding")).dropna()
-    keys = ", ".join(f"'{name}: repeated', {value}" for name, value in constraints.unique.items())
-    repeats = (
-        rows.selectExpr(f"explode(map({keys})) AS (finding, value)")
-        .where("value IS NOT NULL")
-        .groupBy("finding", "value")
-        .count()
-        .where("count > 1")
-    )
-    found = [
-        by_rule.selectExpr("finding", "1L AS row_count"),
-        repeats.selectExpr("finding", "count AS row_count"),
-    ]
-    if constraints.foreign_keys:
-        parents = {key: tables[name].select(key) for key, name in constraints.foreign_keys.items()}
-        dangling = broken_foreign_keys(rows, parents)
-        found.append(dangling.selectExpr("column_name || ': unknown' AS finding", "row_count"))
-    return union_by_name(found)
-
-
 def audit_table(
     rows: DataFrame,
     rejects: DataFrame,
     constraints: Constraints,
-    tables: Mapping[str, DataFrame],
+    sizes: Mapping[str, int],
     measure: str | None = None,
 ) -> Audit:
-    """Count and check a table. Only one row per kind of finding is collected."""
-    amount = f"CAST({measure or 'NULL'} AS decimal(28,4)) AS amount"
+    """Count and check a table. ``sizes`` are the row counts of the tables that it points to.
+
+    Only one row per kind of finding is collected.
+    """
+    references = (
+        Rule(column, "unknown", f"{column} NOT BETWEEN 1 AND {sizes[parent]}")
+        for column, parent in constraints.foreign_keys.items()
+    )
+    evidence = {
+        "stored": rows.select(
+            first_broken((*constraints.rules, *references)).alias("finding"),
+            F.expr("1L AS row_count"),
+            F.expr(f"{measure or 0} AS amount"),
+            F.expr(f"{constraints.counter or 0} AS counter"),
+        ),
+        "repeated": union_by_name(
+            _repeats(rows, name, value) for name, value in constraints.unique.items()
+        ),
+        "rejected": rejects.selectExpr(f"{REJECT_REASON} AS finding", "1L AS row_count"),
+    }
     tallies = (
-        union_by_name(
-            [
-                rows.selectExpr("'stored' AS kind", "1L AS row_count", amount),
-                findings(rows, constraints, tables).selectExpr("'broken' AS kind", "*"),
-                rejects.selectExpr(
-                    "'rejected' AS kind", f"{REJECT_REASON} AS finding", "1L AS row_count"
-                ),
-            ]
-        )
+        union_labelled(evidence, "kind")
         .groupBy("kind", "finding")
-        .agg(F.sum("row_count").alias("row_count"), F.sum("amount").alias("amount"))
+        .agg(
+            F.expr("sum(row_count) AS row_count"),
+            F.expr("sum(amount) AS amount"),
+            F.expr("array(min(counter), max(counter)) AS ends"),
+        )
         .collect()
     )
-    stored = next((tally for tally in tallies if tally.kind == "stored"), None)
-    total = stored.amount if stored else Decimal(0)
-    return Audit(
-        row_count=stored.row_count if stored else 0,
-        measure_total=total if measure else None,
-        broken={tally.finding: tally.row_count for tally in tallies if tally.kind == "broken"},
-        rejected={tally.finding: tally.row_count for tally in tallies if tally.kind == "rejected"},
+    return _summary(tallies, constraints.counter, measure)
+
+
+def _summary(tallies: list[Row], counter: str | None, measure: str | None) -> Audit:
+    broken, rejected = {}, {}
+    for tally in tallies:
+        if tally.finding:
+            (rejected if tally.kind == "rejected" else broken)[tally.finding] = tally.row_count
+    stored = [tally for tally in tallies if tally.kind == "stored"]
+    row_count = sum(tally.row_count for tally in stored)
+    ends = [end for tally in stored for end in tally.ends if end is not None]
+    if counter and not all(1 <= end <= row_count for end in ends):
+        broken[f"{counter}: has_gaps"] = row_count
+    with localcontext(prec=38):
+        total = sum((tally.amount or 0 for tally in stored), Decimal(0))
+    return Audit(row_count, total if measure else None, broken, rejected)
+
+
+def _repeats(rows: DataFrame, name: str, value: str) -> DataFrame:
+    """Counts of the rows whose value another row holds already.
+
+    Values are shuffled as bits in blocks of 64, so that neighbouring ids travel as one row.
+    """
+    return (
+        rows.selectExpr(f"bigint({value}) AS value")
+        .groupBy(F.expr("value >> 6"))
+        .agg(F.expr("count(value) - bit_count(bit_or(1L << int(value & 63))) AS row_count"))
+        .where("row_count > 0")
+        .selectExpr(f"'{name}: repeated' AS finding", "row_count")
     )

@@ -115,13 +115,3 @@ def orphans(values: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
     """
     keys = {column: parent.toDF("parent_key") for column, parent in parents.items()}
     return values.join(union_labelled(keys, "column_name"), ["column_name", "parent_key"], "anti")
-
-
-def broken_foreign_keys(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per ``column_name`` and non-null ``parent_key`` in it that its parent lacks.
-
-    Values are counted (``row_count``) before they are looked up, so a hot one is looked up once.
-    """
-    values = rows.unpivot([], list(parents), "column_name", "parent_key").dropna()
-    counted = values.groupBy("column_name", "parent_key").agg(F.count("*").alias("row_count"))
-    return orphans(counted, parents)

@@ -30,6 +30,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.useIdInClassName": "false",
     # A stream of small site files would otherwise list them with one task each.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
+    # Lets a task write accepted and rejected rows side by side, instead of sorting them apart.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

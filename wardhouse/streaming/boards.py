@@ -118,7 +118,9 @@ def track_job_status(
 def _unseen(steps: DataFrame, seen: DataFrame) -> DataFrame:
     """The distinct dated rows not seen before. Only history from their earliest day on is read."""
     dated = steps.where(packed_date("run_date").isNotNull())
-    return dated.subtract(seen.where(F.col("run_date") >= dated.select(F.min("run_date")).scalar()))
+    recent = seen.where(F.col("run_date") >= dated.select(F.min("run_date")).scalar())
+    # Copies are dropped first, or all copies of a row would meet in one task of the join.
+    return dated.distinct().subtract(recent)
 
 
 def _with_runs(board: DataFrame, steps: DataFrame, jobs: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -41,13 +41,7 @@ class TableModel:
     def constraints(self) -> Constraints:
         """What a load checks before it replaces the table."""
         needed = required(*(name for name in self.columns if name not in self.optional))
-        return Constraints(needed + self.rules, self._unique(), self._foreign_keys())
-
-    def _unique(self) -> dict[str, str]:
-        return {self.key: self.key}
-
-    def _foreign_keys(self) -> dict[str, str]:
-        return {}
+        return Constraints(needed + self.rules, unique={self.key: self.key}, counter=self.key)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -77,10 +71,12 @@ class Dimension(TableModel):
         """The members after all of the source's extracts, without surrogate keys."""
         return self.policy.replay(self.conform(extracts))
 
-    def _unique(self) -> dict[str, str]:
-        member = self.policy.id_column
+    @property
+    def constraints(self) -> Constraints:
+        """A member also has at most one row in force."""
+        member, common = self.policy.id_column, super().constraints
         in_force = f"if(is_current = 1, {member}, NULL)" if "is_current" in self.columns else member
-        return {self.key: self.key, member: in_force}
+        return replace(common, unique={**common.unique, member: in_force})
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -94,8 +90,11 @@ class Fact(TableModel):
         """The tables that a load of just this fact needs, in the order of the load's steps."""
         return tuple(model for model in TABLES if model in (DIM_DATES, *self.dimensions, self))
 
-    def _foreign_keys(self) -> dict[str, str]:
-        return {table.key: table.name for table in (DIM_DATES, *self.dimensions)}
+    @property
+    def constraints(self) -> Constraints:
+        """A fact keeps its source's ids, and its other keys point to the dimensions."""
+        parents = {table.key: table.name for table in (DIM_DATES, *self.dimensions)}
+        return replace(super().constraints, counter=None, foreign_keys=parents)
 
 
 def _with_room_for_mark(limits: Mapping[str, int], marked: str) -> tuple[Rule, ...]:

@@ -66,6 +66,10 @@ class Warehouse(Star):
     def wide(self, fact: Fact, **extended: DataFrame) -> DataFrame:
         return facts.widen(self[fact.name], fact, ChainMap(extended, self), self.calendar)
 
+    def row_count(self, name: str) -> int:
+        """A table's size, as the load that wrote it counted it."""
+        return self.tables[name].current.notes.get("row_count", 0)
+
     def create(self, reset: bool = False) -> None:
         """Create the missing tables, empty. With ``reset``, empty the others too, log included."""
         for table in (*self.tables.values(), self.log.table):
