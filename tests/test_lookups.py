@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import frame, rows_of
-from wardhouse.operators.lookups import flag_match, lookup, lookup_as_of
+from wardhouse.operators.lookups import flag_match, lookup, lookup_as_of, pair_up
 from wardhouse.operators.skew import fits_broadcast
 
 
@@ -44,6 +44,12 @@ def test_no_task_gets_all_rows_of_a_hot_key(spark, as_if_large, configure, hot):
     assert largest_share(lookup(rows, members(spark), "key")) < 0.15
 
 
+def test_pairing_up_splits_a_key_that_is_hot_on_either_side_or_both(spark, as_if_large):
+    left = spark.range(90).selectExpr("id AS a", "if(id < 60, id % 2, id) AS key")
+    right = spark.range(90).selectExpr("id AS b", "if(id > 30, id % 2 * 70, id) AS key")
+    assert rows_of(pair_up(left, right, "key")) == rows_of(left.join(right, "key"))
+
+
 def test_keys_of_different_widths_still_meet(spark, as_if_large):
     rows = frame(spark, "key int, id int", [(1, 10), (1, 11), (2, 12)])
     wide = frame(spark, "key bigint, value int", [(1, 7), (2**40, 8)])

@@ -127,6 +127,21 @@ def test_monitor_shows_the_row_counts(night, capsys):
     assert "11,323" in capsys.readouterr().out
 
 
+def test_check_fails_on_a_visit_of_a_vanished_patient(night, capsys):
+    assert run("check", sources=night["sources"]) == 1
+    faults = [line for line in capsys.readouterr().out.splitlines() if ": 0 " not in line]
+    assert faults == ["check_references: 1 findings"]
+
+
+def test_pickup_reads_each_file_once(spark, night, tmp_path):
+    options = {"operational": tmp_path / "operational", "checkpoint": tmp_path / "checkpoint"}
+    drops = deliver(tmp_path / "drops", "20240402Visits.csv", VISIT_HEADER, "9:00,1,1,1,5")
+    for _ in range(2):
+        assert run("pickup", drops=drops, sources=night["sources"], **options) == 0
+    visits = OperationalStore(spark, str(options["operational"])).visits
+    assert (visits.read().count(), visits.commit_count) == (4, 2)
+
+
 def test_a_named_query_can_be_written_out(spark, night, tmp_path):
     run("query", name="care_episodes", sources=night["sources"], destination=tmp_path / "out")
     episodes = spark.read.parquet(f"{tmp_path}/out")

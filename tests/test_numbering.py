@@ -25,6 +25,15 @@ def test_equal_rows_get_numbers_of_their_own(spark):
     assert rows_of(numbered) == list(enumerate([None] * 20 + ["a"] * 20, 1))
 
 
+def test_numbers_outlast_the_loss_of_all_shuffle_output(spark):
+    tied = spark.range(500).repartition(7).selectExpr("id", "id % 9 AS day")
+    numbered = number_rows(tied, "no", ["day"])
+    before = rows_of(numbered)
+    environment = spark._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert rows_of(numbered) == before
+
+
 @pytest.mark.parametrize(("stored", "first"), [([], 1), ([(3,), (2**40,)], 2**40 + 1)])
 def test_keys_continue_after_the_greatest(spark, stored, first):
     new = frame(spark, "name string", [("b",), ("a",)])

@@ -57,6 +57,12 @@ def test_appending_leaves_old_files_alone(spark, table):
     assert set(old_files) < set(files_of(table))
 
 
+def test_compacting_keeps_rows_and_notes(spark, table):
+    table.append(frame(spark, SCHEMA, [(2, "added")]), last_id=2).compact()
+    assert rows_of(table.read()) == [(1, "old"), (2, "added")]
+    assert (len(table.folders()), table.current.notes) == (1, {"last_id": 2})
+
+
 def test_a_repeated_load_does_not_double_its_quarantine(spark, table):
     screened = screen(frame(spark, SCHEMA, [(1, "a"), (2, None)]), first_broken(required("name")))
     for label in ("monday", "tuesday", "tuesday"):

@@ -127,10 +127,11 @@ def hourly_coverage(visits: DataFrame, duty_rows: DataFrame) -> DataFrame:
     """
     midnight = day_of("starts_at").cast("timestamp_ntz")
     last_hour = F.timestamp_diff("HOUR", midnight, add_seconds("ends_at", F.lit(-1))).cast("int")
+    both_days = F.array(F.col("bits") % (1 << 24), F.shiftright("bits", 24))
     staffed = (
         duty_rows.withColumn("last_hour", last_hour)
         .withColumn("bits", F.expr("(2L << last_hour) - (1L << hour(starts_at))"))
-        .selectExpr("*", "posexplode(array(bits % (1L << 24), bits >> 24)) AS (days_on, hours)")
+        .select("*", F.posexplode(both_days).alias("days_on", "hours"))
         .where("hours != 0")
         .groupBy("clinic_id", F.date_add(day_of("starts_at"), "days_on").alias("day"), "doctor_id")
         .agg(F.bit_or("hours").alias("hours"))

@@ -17,7 +17,7 @@ from wardhouse.catalog import QUERIES
 from wardhouse.intake.store import OperationalStore
 from wardhouse.intake.visits import Registry
 from wardhouse.monitoring.dashboard import quarantine_counts, refresh_dashboard
-from wardhouse.monitoring.load_log import FAILED, LogEntry
+from wardhouse.monitoring.load_log import FAILED, SUCCEEDED, LogEntry
 from wardhouse.plans.extract import land_visits
 from wardhouse.plans.intake import run_intake
 from wardhouse.plans.load import backfill_warehouse, catch_up, load_warehouse, rebuild_warehouse
@@ -70,6 +70,16 @@ def extract(spark: SparkSession, destination: str) -> None:
     land_visits(Database.from_settings(spark), destination)
 
 
+def check(spark: SparkSession, sources: str) -> list[LogEntry]:
+    """Count the faults in the source tables, and fail if there are any."""
+    names = [name for name in QUERIES if name.startswith("check_")]
+    found = {name: QUERIES[name](spark, sources).count() for name in names}
+    return [
+        LogEntry(name, f"{count} findings", FAILED if count else SUCCEEDED)
+        for name, count in found.items()
+    ]
+
+
 def load(
     spark: SparkSession,
     sources: str,
@@ -125,7 +135,7 @@ def query(spark: SparkSession, name: str, sources: str, destination: str | None
         rows.show()
 
 
-_COMMANDS = (night, intake, pickup, extract, load, backfill, rebuild, publish, monitor, query)
+_COMMANDS = night, intake, pickup, extract, check, load, backfill, rebuild, publish, monitor, query
 
 # A command takes the options that its parameters name; those without a default are required.
 _OPTIONS = {
@@ -150,7 +160,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     command = options.pop("command")
     steps = command(build_session(), **options) or []
     for step in steps:
-        print(f"{step.load_date} {step.etl_action}: {step.message} ({step.row_count} rows stored)")
+        stored = f" ({step.row_count} rows after {step.load_date})" if step.load_date else ""
+        print(f"{step.etl_action}: {step.message}{stored}")
     return int(any(step.status == FAILED for step in steps))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wardhouse.functions.conditions import first_label
 from wardhouse.functions.temporal import combine_date_time, day_of
 from wardhouse.functions.text import match_key
-from wardhouse.operators.lookups import flag_match, lookup, without_match
+from wardhouse.operators.lookups import flag_match, lookup, pair_up, without_match
 from wardhouse.operators.numbering import assign_keys
 from wardhouse.operators.snapshots import latest_extract
 from wardhouse.sources.extracts import Tables
@@ -98,18 +98,15 @@ def ignored_corrections(visits: DataFrame, staged: DataFrame, registry: Registry
         "visit_id", *VISIT_KEY, F.struct("charge").alias("stored")
     )
     stored_charges = stored.drop("visit_id").distinct()
-    corrections = lookup(resolved_visits(staged, registry), stored_charges, VISIT_KEY, "inner")
-    return (
-        corrections.where("charge IS DISTINCT FROM stored.charge")
-        .join(stored, [*VISIT_KEY, "stored"])
-        .selectExpr(
-            "visit_id",
-            "file_path",
-            "line_no",
-            "stored.charge AS stored_charge",
-            "charge AS sent_charge",
-            "charge - stored.charge AS difference",
-        )
+    resent = lookup(resolved_visits(staged, registry), stored_charges, VISIT_KEY, "inner")
+    corrections = resent.where("charge IS DISTINCT FROM stored.charge")
+    return pair_up(corrections, stored, [*VISIT_KEY, "stored"]).selectExpr(
+        "visit_id",
+        "file_path",
+        "line_no",
+        "stored.charge AS stored_charge",
+        "charge AS sent_charge",
+        "charge - stored.charge AS difference",
     )
 
 

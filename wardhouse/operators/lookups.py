@@ -19,10 +19,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.functions.conditions import all_of
-from wardhouse.operators.skew import SALT, fits_broadcast, salt_hot_keys
+from wardhouse.operators.skew import fits_broadcast, salt_hot_keys
 
 Keys = str | Sequence[str]
 
+_SALT, _OTHER_SALT = "_salt", "_other_salt"
+
 
 def lookup(
     rows: DataFrame,
@@ -40,7 +42,7 @@ def lookup(
     if found:
         members = members.withColumn(found, F.lit(True))
     rows, members, keys = _balanced(rows, members, on, like)
-    return rows.join(members, keys, how).drop(SALT)
+    return rows.join(members, keys, how).drop(_SALT)
 
 
 def flag_match(
@@ -77,7 +79,17 @@ def lookup_as_of(
     joined = rows.join(
         periods.withColumnsRenamed(aliases), same_member & moment.isNotNull() & contains, how
     )
-    return joined.drop("valid_from", "valid_until", SALT, *aliases.values())
+    return joined.drop("valid_from", "valid_until", _SALT, *aliases.values())
+
+
+def pair_up(left: DataFrame, right: DataFrame, on: Keys) -> DataFrame:
+    """An inner join in which a key may dominate either side."""
+    keys = _names(on)
+    if fits_broadcast(left) or fits_broadcast(right):
+        return left.join(right, keys)
+    salted_left, salted_right = salt_hot_keys(left, right, keys, _SALT, like=left)
+    right, left = salt_hot_keys(salted_right, salted_left, keys, _OTHER_SALT, like=right)
+    return left.join(right, _with_salts(left, keys)).drop(_SALT, _OTHER_SALT)
 
 
 def _names(on: Keys) -> list[str]:
@@ -97,4 +109,9 @@ def _balanced(
     wanted = _distinct_keys(like, keys)
     if fits_broadcast(wanted):
         return rows, members.join(wanted, keys, "semi"), keys
-    return salt_hot_keys(rows, members, keys, like)
+    rows, members = salt_hot_keys(rows, members, keys, _SALT, like)
+    return rows, members, _with_salts(rows, keys)
+
+
+def _with_salts(rows: DataFrame, keys: list[str]) -> list[str]:
+    return keys + [name for name in (_SALT, _OTHER_SALT) if name in rows.columns]

@@ -8,7 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SALT = "_salt"
+# Salts are hashed to partitions, so it takes many of them to fill even a few partitions evenly.
+_FEWEST_SALTS = 128
 
 
 def frequent_values(rows: DataFrame, columns: Sequence[str], share: float = 0.01) -> DataFrame:
@@ -36,25 +37,25 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def salt_hot_keys(
-    rows: DataFrame, members: DataFrame, keys: Sequence[str], like: DataFrame
-) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Both sides of a join and the columns to join them on, such that no key fills one task.
+    rows: DataFrame, partners: DataFrame, keys: Sequence[str], salt: str, like: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a join, each with a further column ``salt`` to join on if any key is hot.
 
-    One pass over the key columns of ``like`` finds the frequent keys, 200 at most. Their rows get
-    one of as many salts as there are shuffle partitions, and their members are repeated for each.
+    One pass over the key columns of ``like`` finds the frequent keys, 200 at most. Their rows are
+    dealt out over enough salts to reach every partition, and their partners are repeated for each.
     A salt depends on the row and its input partition only, so a retried task gives the same one.
     """
     key = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in keys))
     found = frequent_values(like.select(key.alias("key")), ["key"]).collect()
     if not found:
-        return rows, members, list(keys)
-    is_hot = key.isin([row.id_value for row in found])
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return rows, partners
+    most = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _FEWEST_SALTS)
+    cases = " ".join(f"WHEN {hot.id_value} THEN {min(hot.count_estimate, most)}" for hot in found)
+    salts = F.expr(f"CASE {salt} {cases} ELSE 1 END")
     other_column = [name for name in rows.columns if name not in keys][:1]
-    own_salt = F.pmod(F.hash(F.spark_partition_id(), *other_column), F.lit(salts))
-    every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
+    own_salt = F.pmod(F.hash(F.spark_partition_id(), *other_column), salts)
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     return (
-        rows.withColumn(SALT, F.when(is_hot, own_salt).otherwise(0)),
-        members.withColumn(SALT, F.explode(every_salt)),
-        [*keys, SALT],
+        rows.withColumn(salt, key).withColumn(salt, own_salt),
+        partners.withColumn(salt, key).withColumn(salt, every_salt),
     )

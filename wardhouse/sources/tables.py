@@ -125,6 +125,10 @@ class Table:
         self.commit(draft, keep=self.current.parts, **notes)
         return self
 
+    def compact(self) -> None:
+        """Rewrite the many small parts that appending leaves as a single one."""
+        self.replace(self.read(), **self.current.notes)
+
     def clear(self) -> None:
         """Make the table and its quarantine empty, creating the table if need be."""
         self._add_version(Version())

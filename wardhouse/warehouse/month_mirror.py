@@ -37,8 +37,8 @@ class MonthMirror:
         changed = self.journal.read(entries).where("rewritten").select("month_id")
         months = [row.month_id for row in changed.collect()]
         fresh = extract.withColumn("month_id", visit_month()).where(F.col("month_id").isin(months))
-        # Rebalancing gives a small month one file and spreads a large one over many tasks.
-        draft = self.visits.draft_by(fresh.hint("rebalance", "month_id"), "month_id")
+        # Ranges keep a small month in one or two files and spread a large one over many tasks.
+        draft = self.visits.draft_by(fresh.repartitionByRange("month_id", "visit_id"), "month_id")
         self.journal.commit(entries, keep=self.journal.current.parts)
         self.visits.commit(draft, keep=self.visits.current.parts.keys() - set(map(str, months)))
 
