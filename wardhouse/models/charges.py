@@ -32,7 +32,7 @@ def expected_charges(extract: DataFrame, held_out_days: int = 90) -> DataFrame:
         levels = effects.where(F.col("factor") == factor).drop("factor")
         scored = lookup(scored, levels.toDF(factor, f"{factor}_effect"), factor, like=recent)
     prices = effects.where("factor = 'procedure_id'")
-    usual_price = prices.selectExpr("percentile_approx(effect, 0.5, 1000)").scalar()
+    usual_price = prices.selectExpr("median(round(effect, 2))").scalar()
     price = F.coalesce("procedure_id_effect", usual_price, F.lit(0))
     markup = F.expr("coalesce(site_id_effect, 0) + coalesce(time_slot_effect, 0)")
     return scored.select("visit_id", "charge", F.exp(price + markup).alias("expected_charge"))
@@ -45,8 +45,9 @@ def _median_polish(training: DataFrame) -> DataFrame:
     those cells, whose number depends on the catalogue and the sites but not on the visits. It gives
     the ``effect`` of each ``level`` of each ``factor``.
     """
+    # In steps of 1% there are only a few thousand values, so an exact median takes little memory.
     cells = training.groupBy(*_FACTORS).agg(
-        F.expr("percentile_approx(ln(charge), 0.5, 100) AS residual"),
+        F.expr("median(rint(100 * ln(charge))) / 100 AS residual"),
         *(F.lit(0.0).alias(f"{factor}_effect") for factor in _FACTORS),
     )
     for factor in _POLISH_ORDER:

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.models import past_visits
+from wardhouse.session import cut_lineage
 from wardhouse.warehouse.facts import clinic_of
 
 HORIZON_DAYS = 28
@@ -25,48 +26,65 @@ def forecast_demand(extract: DataFrame) -> DataFrame:
     for the season. That factor is the chain's, from the latest four weeks and from the same four
     weeks a year ago.
     """
-    visits = past_visits(extract).where("site_id IS NOT NULL")
-    back = f"(days_ago - {HORIZON_DAYS})"
-    in_year = f"{back} BETWEEN 1 AND {_YEAR_DAYS}"
-    weekdays = ", ".join(f"count_if({in_year} AND days_ago % 7 = {day})" for day in range(7))
-    actuals = ", ".join(f"count_if(days_ago = {day + 1})" for day in range(HORIZON_DAYS))
-    clinics = (
-        visits.groupBy(clinic_of("site_id").alias("clinic_id"), "extract_date")
-        .agg(
-            F.expr(f"max({back}) > 0 AS has_history"),
-            F.expr(f"count_if({in_year}) AS yearly"),
-            F.expr(f"count_if({back} BETWEEN 1 AND {HORIZON_DAYS}) AS lately"),
-            F.expr(f"count_if({in_year} AND {back} > {_YEAR_DAYS - HORIZON_DAYS}) AS a_year_ago"),
-            F.expr(f"array({weekdays}) AS by_weekday"),
-            F.expr(f"array({actuals}) AS actuals"),
+    clinics = cut_lineage(_clinic_histories(extract))
+    chain, yearly, weekday = F.col("chain"), F.col("yearly"), F.col("days_ago") % 7
+    evidence = F.col("by_weekday")[weekday] + _PATTERN_PRIOR * chain["shares"][weekday]
+    share = evidence / (yearly + _PATTERN_PRIOR)
+    return (
+        clinics.withColumn("chain", _chain_pattern(clinics))
+        .select("*", F.explode("held_out").alias("days_ago", "actual_visits"))
+        .select(
+            "clinic_id",
+            F.date_sub("extract_date", "days_ago").alias("visit_date"),
+            "actual_visits",
+            (yearly / _YEAR_WEEKS * share * chain["season"]).alias("forecast_visits"),
         )
-        .where("has_history")
     )
-    shares = ", ".join(f"(sum(by_weekday[{day}]) + 1 / 7) / (sum(yearly) + 1)" for day in range(7))
-    season = f"(1 + {_against_usual('lately')} + {_against_usual('a_year_ago')}) / 3"
-    chain = clinics.selectExpr(f"struct(array({shares}) AS shares, {season} AS season)").scalar()
-    weekday = "(day + 1) % 7"
-    share = (
-        f"(by_weekday[{weekday}] + {_PATTERN_PRIOR} * chain.shares[{weekday}])"
-        f" / (yearly + {_PATTERN_PRIOR})"
+
+
+def _clinic_histories(extract: DataFrame) -> DataFrame:
+    """One row per clinic with earlier visits: counts of its past year and of each held-out day."""
+    daily = (
+        past_visits(extract)
+        .where("site_id IS NOT NULL")
+        .groupBy(clinic_of("site_id").alias("clinic_id"), "extract_date", "days_ago")
+        .count()
     )
+
+    def visits(first: int, last: int, also: str = "true") -> Column:
+        """Aggregate: the visits from ``first`` to ``last`` days before the held-out ones."""
+        period = f"days_ago - {HORIZON_DAYS} BETWEEN {first} AND {last}"
+        return F.expr(f"sum(if({period} AND {also}, count, 0))")
+
+    weekdays = (visits(1, _YEAR_DAYS, f"days_ago % 7 = {weekday}") for weekday in range(7))
+    recent = F.when(F.col("days_ago") <= HORIZON_DAYS, F.struct("days_ago", "count"))
+    every_day = f"transform(sequence(1, {HORIZON_DAYS}), day -> (day, coalesce(recent[day], 0)))"
     return (
-        clinics.withColumn("chain", chain)
-        .selectExpr("*", "posexplode(actuals) AS (day, actual_visits)")
-        .selectExpr(
-            "clinic_id",
-            "date_sub(extract_date, day + 1) AS visit_date",
-            "actual_visits",
-            f"yearly / {_YEAR_WEEKS} * {share} * chain.season AS forecast_visits",
+        daily.groupBy("clinic_id", "extract_date")
+        .agg(
+            F.max("days_ago").alias("oldest"),
+            visits(1, _YEAR_DAYS).alias("yearly"),
+            visits(1, HORIZON_DAYS).alias("lately"),
+            visits(_YEAR_DAYS - HORIZON_DAYS + 1, _YEAR_DAYS).alias("a_year_ago"),
+            F.array(*weekdays).alias("by_weekday"),
+            F.map_from_entries(F.collect_list(recent)).alias("recent"),
         )
+        .where(F.col("oldest") > HORIZON_DAYS)
+        .withColumn("held_out", F.map_from_entries(F.expr(every_day)))
     )
 
 
-def _against_usual(period: str) -> str:
-    """SQL for a period's visits relative to an average four weeks.
+def _chain_pattern(clinics: DataFrame) -> Column:
+    """Over all clinics: the ``shares`` of the seven weekdays, and the factor for the ``season``."""
+    yearly = F.sum("yearly")
+    shares = ((F.sum(F.col("by_weekday")[day]) + 1 / 7) / (yearly + 1) for day in range(7))
 
-    Under half or over double is a gap in the records rather than a season, and counts as usual.
-    """
-    usual = f"sum(yearly) * {HORIZON_DAYS} / {_YEAR_DAYS}"
-    ratio = f"(sum({period}) + {_SEASON_PRIOR}) / ({usual} + {_SEASON_PRIOR})"
-    return f"if({ratio} BETWEEN 0.5 AND 2, {ratio}, 1)"
+    def against_usual(period: str) -> Column:
+        """Under half or over double the usual is a gap in the records rather than a season."""
+        usual = yearly * HORIZON_DAYS / _YEAR_DAYS
+        ratio = (F.sum(period) + _SEASON_PRIOR) / (usual + _SEASON_PRIOR)
+        return F.when(ratio.between(0.5, 2), ratio).otherwise(1)
+
+    season = (1 + against_usual("lately") + against_usual("a_year_ago")) / 3
+    pattern = F.struct(F.array(*shares).alias("shares"), season.alias("season"))
+    return clinics.select(pattern).scalar()

@@ -65,6 +65,13 @@ class LoadLog:
         """Add any number of entries, which get the next ids in the given order."""
         self._add(number_rows(entries, "log_id", order_by, start=self._last_id() + 1))
 
+    def record_receipts(self, files: DataFrame) -> None:
+        """Add an entry for each delivered file, in the order in which they landed."""
+        receipts = files.selectExpr(
+            "landed_at AS logged_at", "'receive_file' AS etl_action", "file_path AS message"
+        )
+        self.append(receipts, order_by=["logged_at", "message"])
+
     def record(self, *entries: LogEntry) -> None:
         """Add the entries of a job's own steps."""
         records = [

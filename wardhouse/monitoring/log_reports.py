@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardhouse.functions.conditions import any_of
 from wardhouse.functions.temporal import clock_minutes, day_of, long_date, minute_number
 from wardhouse.functions.text import match_key
 from wardhouse.operators.lookups import lookup
@@ -18,7 +19,7 @@ _BEFORE_ALL_TIME = -(2**62)
 
 def is_error() -> Column:
     """Whether a log entry reports anything but success; an entry without a message does."""
-    succeeded = match_key("message").rlike(rf"({'|'.join(SUCCESS_ENDINGS)})\z")
+    succeeded = any_of(match_key("message").endswith(ending) for ending in SUCCESS_ENDINGS)
     return ~succeeded.eqNullSafe(True)
 
 

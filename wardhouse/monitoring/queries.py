@@ -31,10 +31,7 @@ def log_append(spark: SparkSession, folder: str) -> DataFrame:
     sources = Sources(spark, folder)
     log = LoadLog(spark, scratch_folder(spark, "log"))
     log.start_from(sources["etl_log"])
-    receipts = sources["drop_files"].selectExpr(
-        "landed_at AS logged_at", "'receive_file' AS etl_action", "file_path AS message"
-    )
-    log.append(receipts, order_by=["logged_at", "message"])
+    log.record_receipts(sources["drop_files"])
     return log.read().select("log_id", "logged_at", "etl_action", "message")
 
 

@@ -4,13 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardhouse.functions.temporal import add_seconds, day_of, packed_datetime, packed_seconds
+from wardhouse.functions.temporal import (
+    add_seconds,
+    day_of,
+    minute_number,
+    packed_datetime,
+    packed_seconds,
+)
 from wardhouse.functions.text import match_key
 from wardhouse.monitoring.log_reports import is_error
-from wardhouse.operators.lookups import lookup
+from wardhouse.operators.lookups import flag_match, lookup
 from wardhouse.operators.periods import events_within
 
 # The scheduler's status codes.
@@ -54,16 +60,18 @@ def first_by_job(history: DataFrame, limit: int = DASHBOARD_ROWS) -> DataFrame:
     each job and day first finds where the list ends, so that little else reaches that task.
     """
     no_day = F.lit(2**31 - 1)
-    age = F.coalesce(-F.unix_date(day_of("run_at")), no_day)
-    steps = history.withColumn("page", F.struct(match_key("job_name"), age))
-    pages = steps.groupBy("page").count().orderBy("page").limit(limit)
+    page = {"job": match_key("job_name"), "age": F.coalesce(-F.unix_date(day_of("run_at")), no_day)}
+    steps = history.withColumns(page)
+    pages = steps.groupBy(*page).count().orderBy(*page).limit(limit)
     # Both windows see no more than ``limit`` rows.
-    before = F.sum("count").over(Window.orderBy("page")) - F.col("count")
-    last_page = pages.withColumn("before", before).where(f"before < {limit}").select(F.max("page"))
-    order = ["page", F.desc_nulls_last("run_at"), *HISTORY_COLUMNS]
-    first = steps.where(F.col("page") <= last_page.scalar()).orderBy(*order).limit(limit)
+    before = F.sum("count").over(Window.orderBy(*page)) - F.col("count")
+    needed = pages.withColumn("before", before).where(F.col("before") < limit)
+    last = needed.select(F.max(F.struct(*page))).scalar()
+    # The first test follows from the second, but Spark can apply it to the jobs before the join.
+    listed = steps.where((F.col("job") <= last["job"]) & (F.struct(*page) <= last))
+    order = ["job", F.desc_nulls_last("run_at"), *HISTORY_COLUMNS]
     row_no = F.row_number().over(Window.orderBy(*order))
-    return first.select(row_no.alias("row_no"), *HISTORY_COLUMNS)
+    return listed.orderBy(*order).limit(limit).select(row_no.alias("row_no"), *HISTORY_COLUMNS)
 
 
 def with_status(history: DataFrame, status: str) -> DataFrame:
@@ -100,16 +108,28 @@ def success_indicator(history: DataFrame, by: Sequence[str] = ("run_at",)) -> Da
 
 
 def steps_hiding_errors(steps: DataFrame, log: DataFrame) -> DataFrame:
-    """The steps called successful although their job logged an error while they ran."""
+    """The steps called successful although their job logged an error while they ran.
+
+    Most steps lie within a clock hour in which their job had no error, and are set aside first.
+    """
+
+    def hour(moment: str) -> Column:
+        return F.floor(minute_number(moment) / 60)
+
+    errors = log.dropna(subset=["job_id", "logged_at"]).where(is_error())
     successes = (
         decode_steps(steps.where(F.col("run_status") == STATUS_CODES["succeeded"]))
-        .drop("run_status")
         .dropna(subset=["run_at", "duration_seconds"])
+        .withColumns({"ends_at": add_seconds("run_at", "duration_seconds"), "hour": hour("run_at")})
+    )
+    troubled = errors.withColumn("hour", hour("logged_at"))
+    suspects = (
+        flag_match(successes, troubled, ["job_id", "hour"], "has_errors")
+        .where(F.col("has_errors") | (hour("ends_at") > F.col("hour")))
+        .select("job_id", "step_name", "run_at", "duration_seconds", "ends_at")
         .distinct()
-        .withColumn("ends_at", add_seconds("run_at", "duration_seconds"))
     )
-    errors = log.dropna(subset=["job_id", "logged_at"]).where(is_error())
-    found = events_within(successes, errors, "job_id", "run_at", "ends_at", "logged_at", "log_id")
+    found = events_within(suspects, errors, "job_id", "run_at", "ends_at", "logged_at", "log_id")
     return found.drop("ends_at").withColumnsRenamed(
         {"event_count": "error_count", "first_event": "first_log_id"}
     )

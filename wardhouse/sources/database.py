@@ -54,6 +54,7 @@ class Database:
         """
         folder = scratch_folder(spark, "database").removeprefix("file:")
         spark._jvm.System.setProperty("derby.stream.error.file", f"{folder}/derby.log")
+        spark._jvm.System.setProperty("derby.storage.pageSize", "32768")
         return cls(spark, f"jdbc:derby:{folder}/patients;create=true")
 
     @classmethod
