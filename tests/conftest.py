@@ -38,7 +38,7 @@ def sample_folder() -> str:
 
 @pytest.fixture(scope="session")
 def larger_folder() -> str:
-    """Sample tables that are large enough to judge estimates and models on."""
+    """Sample tables that are large enough to measure the error of estimates and models."""
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 

@@ -18,7 +18,7 @@ from wardhouse.sources.extracts import OPERATIONAL_SCHEMAS
 from wardhouse.warehouse.calendar import CALENDAR
 from wardhouse.warehouse.model import DIM_PATIENTS, DIM_SHIFTS, FACT_VISITS
 from wardhouse.warehouse.month_mirror import MonthMirror
-from wardhouse.warehouse.reports import PATIENT_VISITS, REPORTS
+from wardhouse.warehouse.reports import DOCTOR_SHIFTS, PATIENT_VISITS, VISIT_PROCEDURES
 from wardhouse.warehouse.store import Replay, Warehouse
 
 NAMELESS_DOCTOR = (2, APRIL, "Eve", None, "eve@example.com", *PLACE)
@@ -65,7 +65,7 @@ def test_reports_are_views_with_one_row_per_fact(spark, loaded):
     assert rows_of(report) == [("2023-12-04", "Dee Fox"), ("2023-12-04", "No Doctor")]
 
 
-@pytest.mark.parametrize("report", REPORTS, ids=lambda report: report.view)
+@pytest.mark.parametrize("report", [PATIENT_VISITS, VISIT_PROCEDURES, DOCTOR_SHIFTS])
 def test_a_stored_and_a_replayed_warehouse_report_the_same(spark, loaded, report):
     assert rows_of(report.rows(loaded)) == rows_of(report.rows(Replay(spark, small_chain(spark))))
 

@@ -158,15 +158,25 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run the command that the arguments name, and return the exit status."""
     options = vars(_parser().parse_args(arguments))
     command = options.pop("command")
-    steps = command(build_session(), **options) or []
+    spark = build_session(options.pop("master"), dict(options.pop("conf")))
+    steps = command(spark, **options) or []
     for step in steps:
         stored = f" ({step.row_count} rows after {step.load_date})" if step.load_date else ""
         print(f"{step.etl_action}: {step.message}{stored}")
     return int(any(step.status == FAILED for step in steps))
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wardhouse", description=__doc__)
+    parser.add_argument("--master", help="Spark master; by default that of the Spark configuration")
+    parser.add_argument(
+        "--conf", action="append", default=[], type=_setting, help="a Spark setting, as NAME=VALUE"
+    )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for command in _COMMANDS:
         own = commands.add_parser(
