@@ -8,6 +8,8 @@ import pytest
 
 from tests.support import assert_matches_sql
 from wardhouse.catalog import QUERIES
+from wardhouse.sources.extracts import Sources
+from wardhouse.warehouse.model import DIMENSIONS
 
 
 @pytest.fixture
@@ -36,6 +38,13 @@ def test_no_python_and_no_products(plan, name):
     assert not re.search("EvalPython|InPandas|CartesianProduct|NestedLoop", plan(name))
 
 
+@pytest.mark.parametrize("dimension", DIMENSIONS, ids=lambda dimension: dimension.name)
+def test_new_members_are_found_by_an_equi_join(spark, sample_folder, capsys, dimension):
+    extracts = Sources(spark, sample_folder)[dimension.source]
+    dimension.conform(extracts).join(extracts, dimension.policy.id_column, "anti").explain()
+    assert "NestedLoop" not in capsys.readouterr().out
+
+
 def test_the_main_report_reads_only_what_it_shows(plan):
     explained = plan("report_patient_visits")
     scanned = " ".join(re.findall("ReadSchema: .*", explained))

@@ -4,19 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardhouse.functions.temporal import (
-    add_seconds,
-    day_of,
-    minute_number,
-    packed_datetime,
-    packed_seconds,
-)
+from wardhouse.functions.temporal import add_seconds, minute_number, packed_datetime, packed_seconds
 from wardhouse.functions.text import match_key
 from wardhouse.monitoring.log_reports import is_error
 from wardhouse.operators.lookups import flag_match, lookup
+from wardhouse.operators.numbering import number_rows, running_total
 from wardhouse.operators.periods import events_within
 
 # The scheduler's status codes.
@@ -56,22 +51,18 @@ def step_history(
 def first_by_job(history: DataFrame, limit: int = DASHBOARD_ROWS) -> DataFrame:
     """The first ``limit`` steps by job name and then newest first, with their ``row_no``.
 
-    Spark's own top-k merges ``limit`` rows from every partition in one task. Counting the steps of
-    each job and day first finds where the list ends, so that little else reaches that task.
+    Spark's own top-k would merge ``limit`` rows from every partition in one task. Instead, the
+    steps are counted per job to find where the list ends, and only those jobs' steps are numbered.
     """
-    no_day = F.lit(2**31 - 1)
-    page = {"job": match_key("job_name"), "age": F.coalesce(-F.unix_date(day_of("run_at")), no_day)}
-    steps = history.withColumns(page)
-    pages = steps.groupBy(*page).count().orderBy(*page).limit(limit)
-    # Both windows see no more than ``limit`` rows.
-    before = F.sum("count").over(Window.orderBy(*page)) - F.col("count")
-    needed = pages.withColumn("before", before).where(F.col("before") < limit)
-    last = needed.select(F.max(F.struct(*page))).scalar()
-    # The first test follows from the second, but Spark can apply it to the jobs before the join.
-    listed = steps.where((F.col("job") <= last["job"]) & (F.struct(*page) <= last))
-    order = ["job", F.desc_nulls_last("run_at"), *HISTORY_COLUMNS]
-    row_no = F.row_number().over(Window.orderBy(*order))
-    return listed.orderBy(*order).limit(limit).select(row_no.alias("row_no"), *HISTORY_COLUMNS)
+    steps = history.withColumn("job", match_key("job_name"))
+    jobs = running_total(steps.groupBy("job").count(), "so_far", F.col("count"), ["job"])
+    last_job = jobs.where(f"so_far - count < {limit}").select(F.max("job")).scalar()
+    # Sorting copies of a step by the partition that they came from lets several tasks share them.
+    listed = steps.where(F.col("job") <= last_job).withColumn("origin", F.spark_partition_id())
+    order = ["job", F.desc_nulls_last("run_at"), *HISTORY_COLUMNS, "origin"]
+    numbered = number_rows(listed, "row_no", order)
+    first = numbered.where(F.col("row_no") <= limit)
+    return first.select(F.col("row_no").cast("int"), *HISTORY_COLUMNS)
 
 
 def with_status(history: DataFrame, status: str) -> DataFrame:

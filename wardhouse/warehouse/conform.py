@@ -61,25 +61,30 @@ def conform_doctors(doctors: DataFrame) -> DataFrame:
 
     Every extract also gets the unknown doctor, who replaces any source row with that id.
     """
-    staff = (
-        doctors.where(f"doctor_id != {UNKNOWN_DOCTOR_ID}")
-        .distinct()
-        .select(
-            "doctor_id",
-            "extract_date",
-            full_name("first_name", "last_name").alias("full_name"),
-            "email",
-            F.trim("city").alias("city"),
-            tag_overlong("state", STATE_CODE_LENGTH).alias("state"),
-            "zip_code",
-            F.struct("*").alias("_original"),
+    is_unknown = F.col("doctor_id") == UNKNOWN_DOCTOR_ID
+    # Each row also names the unknown doctor for its extract; the copies fall away with the others.
+    everyone = (
+        doctors.selectExpr(
+            f"explode(array(doctor_id, {UNKNOWN_DOCTOR_ID})) AS doctor_id", "struct(*) AS sent"
         )
+        .select("doctor_id", "sent.extract_date", F.when(~is_unknown, F.col("sent")).alias("sent"))
+        .distinct()
+    )
+    cleaned = {
+        "full_name": full_name("sent.first_name", "sent.last_name"),
+        "email": F.col("sent.email"),
+        "city": F.trim("sent.city"),
+        "state": tag_overlong("sent.state", STATE_CODE_LENGTH),
+        "zip_code": F.col("sent.zip_code"),
+    }
+    conformed = everyone.withColumns(
+        {
+            name: F.when(is_unknown, UNKNOWN_DOCTOR[name]).otherwise(value)
+            for name, value in cleaned.items()
+        }
     )
-    member = {name: F.lit(value) for name, value in UNKNOWN_DOCTOR.items()}
-    unknown = doctors.select("extract_date").distinct().withColumns(member)
     rules = required(*DOCTOR_LIMITS) + max_lengths(**DOCTOR_LIMITS)
-    everyone = staff.unionByName(unknown, allowMissingColumns=True)
-    return screen(everyone, first_broken(rules), F.col("_original")).drop("_original")
+    return screen(conformed, first_broken(rules), F.col("sent")).drop("sent")
 
 
 def conform_patients(patients: DataFrame) -> DataFrame:
