@@ -23,26 +23,47 @@ def clinic_visits(visits: DataFrame) -> DataFrame:
 
 
 def rollup(visits: DataFrame) -> DataFrame:
-    """Visits, distinct patients and charges per clinic and month, year, clinic, and overall."""
-    levels = {"month": "month_id", "year": "year_id", "clinic": "clinic_id"}
-    dated = clinic_visits(visits).withColumns(
-        {"year_id": F.year("visit_date"), "month_id": month_id("visit_date")}
+    """Visits, distinct patients and charges per clinic and month, year, clinic, and overall.
+
+    A distinct count under a rollup would shuffle every visit once per grain. Instead, a patient is
+    counted in the month in which they first appear in each wider group, and such counts add up.
+    """
+    grains = {"month": "month_id", "year": "year_id", "clinic": "clinic_id"}
+    place = ["clinic_id", "year_id", "month_id"]
+    patient_months = (
+        clinic_visits(visits)
+        .groupBy("patient_id", "clinic_id", month_id("visit_date").alias("month_id"))
+        .agg(F.count("*").alias("visits"), F.sum("charge").alias("charges"))
+        .withColumn("year_id", F.expr("int(month_id div 100)"))
+    )
+    # Even the walk-in account has only one row per clinic and month here.
+    before = F.lag(F.struct(*place)).over(Window.partitionBy("patient_id").orderBy(*place))
+    first_in = {
+        "month": "true",
+        "year": "(before.clinic_id, before.year_id) != (clinic_id, year_id)",
+        "clinic": "before.clinic_id IS DISTINCT FROM clinic_id",
+        "all": "before IS NULL",
+    }
+    patients = ", ".join(
+        f"'{grain}', count(patient_id) FILTER (WHERE {first})" for grain, first in first_in.items()
     )
     # A row of nulls counts for nothing, but gives an input without visits its grand total.
-    anchor = visits.sparkSession.sql("SELECT CAST(NULL AS bigint) AS clinic_id")
+    anchor = visits.sparkSession.sql("SELECT 0L AS visits")
     totals = (
-        union_by_name([dated, anchor])
-        .rollup("clinic_id", "year_id", "month_id")
+        union_by_name([patient_months.withColumn("before", before), anchor])
+        .rollup(*place)
         .agg(
-            F.count("site_id").alias("visit_count"),
-            F.count_distinct("patient_id").alias("patient_count"),
-            money_total("charge").alias("charge_total"),
-            F.grouping("clinic_id").alias("_overall"),
+            F.sum("visits").alias("visit_count"),
+            F.expr(f"map({patients}) AS patients"),
+            money_total("charges").alias("charge_total"),
+            F.grouping("clinic_id").alias("overall"),
         )
-        .where("visit_count > 0 OR _overall = 1")
+        .where("visit_count > 0 OR overall = 1")
+    )
+    grain = first_label({name: F.isnotnull(column) for name, column in grains.items()}, "all")
+    return totals.withColumn("grain", grain).selectExpr(
+        "grain", *place, "visit_count", "patients[grain] AS patient_count", "charge_total"
     )
-    grain = first_label({name: F.isnotnull(column) for name, column in levels.items()}, "all")
-    return totals.select(grain.alias("grain"), "*").drop("_overall")
 
 
 def daily_trend(visits: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from wardhouse.functions.conditions import comparable_row
 from wardhouse.functions.text import mark_deleted
 from wardhouse.operators.constraints import accepted, is_rejected
+from wardhouse.operators.frames import union_by_name
 from wardhouse.operators.numbering import assign_keys, number_rows
 from wardhouse.operators.snapshots import (
     EXTRACT_DATE,
@@ -124,19 +125,20 @@ class Versioned:
         """The dimension after one more extract. New versions get the next keys, in id order."""
         values = comparable_row(stored.schema, self.tracked)
         takes_part = F.lit(True) if self.match_closed else F.col("is_current") == 1
+        compared, history = stored.where(takes_part), stored.where(~takes_part.eqNullSafe(True))
         today = F.expr(f"DATE '{as_of}'")
         arriving = extract.select(
             self.id_column, is_rejected().alias("_rejected"), values.alias("_values")
         )
         confirmed = F.col("_rejected") | (F.col("_values") == values)
-        closes = takes_part & ~confirmed.eqNullSafe(True)
-        known = stored.join(arriving, self.id_column, "left").withColumns(
+        closes = ~confirmed.eqNullSafe(True)
+        known = compared.join(arriving, self.id_column, "left").withColumns(
             {
                 "end_date": F.when(closes, today).otherwise(F.col("end_date")),
                 "is_current": F.when(closes, 0).otherwise(F.col("is_current")),
             }
         )
-        on_record = stored.where(takes_part).select(self.id_column, values.alias("_values"))
+        on_record = compared.select(self.id_column, values.alias("_values"))
         opened = (
             accepted(extract)
             .withColumn("_values", values)
@@ -144,7 +146,7 @@ class Versioned:
             .select(*self._version(today, F.lit(None).cast("date")))
         )
         keyed = assign_keys(opened, stored, self.key, [self.id_column])
-        return known.select(*stored.columns).unionByName(keyed)
+        return union_by_name([history, known.select(*stored.columns), keyed])
 
     def replay(self, extracts: DataFrame) -> DataFrame:
         """The versions after all extracts, without keys."""

@@ -64,6 +64,16 @@ UNIQUE_KEYS = {
     "sites": ("city",),
 }
 
+# The table whose first column holds the values of each id column of the two fact sources.
+PARENT_TABLES = {
+    "site_id": "clinics",
+    "clinic_id": "clinics",
+    "patient_id": "patients",
+    "doctor_id": "doctors",
+    "procedure_id": "procedure_list",
+    "shift_id": "shifts",
+}
+
 
 def missing_values(sources: Tables) -> DataFrame:
     """Each null, in any extract, where the warehouse needs a value."""
@@ -92,52 +102,21 @@ def dangling_values(sources: Tables) -> DataFrame:
 
     Each fact source is read once, and its values are counted before any is looked up.
     """
-    in_calendar = {
-        "visit_ts": CALENDAR.contains("visit_ts"),
-        "shift_date": CALENDAR.contains("shift_date") & is_midnight("shift_date"),
-    }
-    # A day outside the calendar is given no parent key, and so can't be found.
-    days = {
-        name: _link(name, F.when(~inside, day_id(name)), F.lit(None).cast("bigint"))
-        for name, inside in in_calendar.items()
-    }
-    links = {
-        "visits": [
-            days["visit_ts"],
-            _link("site_id", parent_key=clinic_of("site_id")),
-            *map(_link, ("patient_id", "doctor_id", "procedure_id")),
-        ],
-        "doctor_shifts": [days["shift_date"], *map(_link, ("clinic_id", "shift_id", "doctor_id"))],
-    }
-    children = {
-        "visits": latest_extract(sources["visits"]),
-        "doctor_shifts": latest_extract(sources["doctor_shifts"]).distinct(),
-    }
+    visits = latest_extract(sources["visits"]).drop("extract_date", "charge")
+    worked = latest_extract(sources["doctor_shifts"]).drop("extract_date").distinct()
+    on_a_midnight = CALENDAR.contains("shift_date") & is_midnight("shift_date")
     named = {
-        name: rows.select(F.col(rows.columns[0]).alias("row_id"), F.inline(F.array(*links[name])))
-        for name, rows in children.items()
-    }
-    counted = (
-        union_labelled(named, "table_name")
-        .where("missing_value IS NOT NULL")
-        .groupBy("table_name", "column_name", "missing_value", "parent_key")
-        .agg(F.count("*").alias("row_count"), F.min("row_id").alias("first_id"))
-    )
-    parent_tables = {
-        "site_id": "clinics",
-        "clinic_id": "clinics",
-        "patient_id": "patients",
-        "doctor_id": "doctors",
-        "procedure_id": "procedure_list",
-        "shift_id": "shifts",
+        "visits": _named_values(visits, "visit_ts", CALENDAR.contains("visit_ts")),
+        "doctor_shifts": _named_values(worked, "shift_date", on_a_midnight),
     }
+    value = F.col("missing_value")
+    parent_key = F.when(F.col("column_name") == "site_id", clinic_of(value)).otherwise(value)
     parents = {
         column: latest_extract(sources[name]).select(sources[name].columns[0])
-        for column, name in parent_tables.items()
+        for column, name in PARENT_TABLES.items()
     }
-    return orphans(counted, parents).select(
-        "table_name", "column_name", "missing_value", "row_count", "first_id"
-    )
+    counted = union_labelled(named, "table_name")
+    return orphans(counted.withColumn("parent_key", parent_key), parents).select(counted.columns)
 
 
 def values_out_of_domain(steps: DataFrame) -> DataFrame:
@@ -165,10 +144,13 @@ def _broken_rules(sources: Tables, rules: Mapping[str, Sequence[Rule]]) -> DataF
     return union_labelled(found, "table_name")
 
 
-def _link(name: str, shown: Column | None = None, parent_key: Column | None = None) -> Column:
-    """A column's value as a report shows it, and as its parent table would hold it."""
-    return F.struct(
-        F.lit(name).alias("column_name"),
-        (F.col(name) if shown is None else shown).alias("missing_value"),
-        (F.col(name) if parent_key is None else parent_key).alias("parent_key"),
+def _named_values(rows: DataFrame, moment: str, in_calendar: Column) -> DataFrame:
+    """Per column: the ids that the rows name, or the days that the calendar lacks, with counts."""
+    row_id, *columns = rows.columns
+    return (
+        rows.withColumn(moment, F.when(~in_calendar, day_id(moment)))
+        .unpivot(row_id, columns, "column_name", "missing_value")
+        .where("missing_value IS NOT NULL")
+        .groupBy("column_name", "missing_value")
+        .agg(F.count("*").alias("row_count"), F.min(row_id).alias("first_id"))
     )
