@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import csv
+import io
+import re
 from datetime import date, datetime
+from itertools import product
 
 import pytest
 
@@ -41,6 +45,13 @@ def test_invalid_emails_are_tagged_and_kept(check):
     check(text.tag_invalid_email, "string", expected | {None: None})
 
 
+def test_email_check_agrees_with_the_plain_pattern(check):
+    plain = re.compile(r"\w+([.-]\w+)*@\w+([.-]\w+)*\.\w{2,3}")
+    pieces = ["a", "é1", "_", ".", "-", "@", ".de"]
+    texts = ["".join(parts) for size in range(6) for parts in product(pieces, repeat=size)]
+    check(text.is_valid_email, "string", {email: bool(plain.fullmatch(email)) for email in texts})
+
+
 def test_email_check_survives_long_near_misses(check):
     check(text.is_valid_email, "string", {"a" * 50_000 + "!": False, "a." * 25_000 + "@": False})
 
@@ -91,6 +102,15 @@ def test_cells_follow_rfc_4180(check):
     check(cells.split_cells, "string", cases)
 
 
+@pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+def test_cells_undo_what_a_csv_writer_does(check, quoting):
+    records = list(product(["", "a", " ", ",", '"', '""', '",', "\\", "$1"], repeat=3))
+    written = io.StringIO()
+    csv.writer(written, quoting=quoting).writerows(records)
+    lines = written.getvalue().splitlines()
+    check(cells.split_cells, "string", dict(zip(lines, map(list, records), strict=True)))
+
+
 def test_lines_end_in_lf_or_crlf(check):
     check(cells.split_lines, "string", {"\ufeffa\r\nb\rc\n": ["a", "b\rc", ""], "": [""]})
 

@@ -79,7 +79,7 @@ def test_unusable_lines_are_quarantined_with_their_origin(store):
     assert rows_of(store.patients.rejects(), "reject_reason") == [("email: missing",)]
 
 
-def test_the_same_night_again_changes_only_the_logs(spark, night, store, warehouse):
+def test_the_same_night_again_changes_only_the_log(spark, night, store, warehouse):
     def state():
         tables = (store.patients.read(), store.visits.read(), *warehouse.values())
         return list(map(rows_of, tables))
@@ -87,10 +87,17 @@ def test_the_same_night_again_changes_only_the_logs(spark, night, store, warehou
     before = state()
     assert run("night", **night) == 0
     assert state() == before
-    actions = [action for _, action in rows_of(store.log.read(), "log_id", "etl_action")]
-    assert actions == ["sync_patients", "sync_visits"] * 2
+    actions = [action for _, action in rows_of(spark.table("log_view"), "log_id", "etl_action")]
+    load_steps = ["fill_dim_dates", *(f"sync_{name}" for name in list(warehouse)[1:])]
+    assert actions == ["sync_patients", "sync_visits", *load_steps, "sync_documents"] * 2
     counts = dict(rows_of(spark.table("row_counts"), "table_name", "row_count"))
-    assert (counts["fact_visits"], counts["etl_log"]) == (5, 16)
+    assert (counts["fact_visits"], counts["etl_log"]) == (5, 22)
+
+
+def test_intake_on_its_own_logs_each_merge(night, store):
+    assert run("intake", **{name: night[name] for name in ("drops", "sources", "operational")}) == 0
+    entries = rows_of(store.log.read(), "log_id", "message")
+    assert entries == [(1, "patients synced"), (2, "visits synced")]
 
 
 def test_publishing_twice_leaves_one_copy_with_the_same_ids_in_both_forms(night, warehouse):

@@ -42,7 +42,7 @@ def night(
     job_id: str | None = None,
 ) -> None:
     """Run intake, the warehouse load, publishing and monitoring."""
-    store = OperationalStore(spark, operational, job_id)
+    store = OperationalStore(spark, operational)
     stored = Warehouse(spark, warehouse, job_id=job_id)
     run_night(drops, Sources(spark, sources), store, stored, destination, load_date)
 

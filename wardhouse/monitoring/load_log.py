@@ -83,9 +83,9 @@ class LoadLog:
             self._add(rows, last_id=records[-1]["log_id"])
 
     @contextmanager
-    def step(self, table_name: str, verb: str = "sync") -> Iterator[None]:
+    def step(self, table_name: str) -> Iterator[None]:
         """Log whether the block brought a table up to date. An error is logged, then raised."""
-        action = f"{verb}_{table_name}"
+        action = f"sync_{table_name}"
         try:
             yield
         except Exception as error:

@@ -6,24 +6,29 @@ from wardhouse.intake.patients import sync_patients
 from wardhouse.intake.staging import screen_patient_lines, screen_visit_lines
 from wardhouse.intake.store import OperationalStore
 from wardhouse.intake.visits import Registry, new_visits
+from wardhouse.monitoring.load_log import LoadLog
 from wardhouse.session import concurrently
 from wardhouse.sources.drops import read_drop_folder
 from wardhouse.sources.extracts import Tables
 
 
-def run_intake(drop_folder: str, sources: Tables, store: OperationalStore) -> None:
+def run_intake(
+    drop_folder: str, sources: Tables, store: OperationalStore, log: LoadLog | None = None
+) -> None:
     """Stage every file under the drop folder, then merge its patients and its visits.
 
     Patients go first, so that a visit can name a patient who arrived with it. ``sources`` gives
     the sites, doctors and procedures, and on the first run the patients and visits to start from.
     Lines that can't be used stay in the quarantine of the table that refused them. A second run
-    over the same files changes neither operational table.
+    over the same files changes neither operational table. Each merge gets an entry in ``log``, by
+    default the store's own.
     """
+    log = log or store.log
     store.start_from(sources)
     files = read_drop_folder(store.spark, drop_folder)
 
     def take_in_patients() -> None:
-        with store.log.step("patients"):
+        with log.step("patients"):
             staged = store.staged_patients.replace(screen_patient_lines(files)).read()
             store.patients.replace(sync_patients(store.patients.read(), staged))
 
@@ -31,6 +36,6 @@ def run_intake(drop_folder: str, sources: Tables, store: OperationalStore) -> No
         store.staged_visits.replace(screen_visit_lines(files))
 
     concurrently(store.spark, [take_in_patients, stage_visits])
-    with store.log.step("visits"):
+    with log.step("visits"):
         registry = Registry.latest(sources, patients=store.patients.read())
         store.visits.append(new_visits(store.visits.read(), store.staged_visits.read(), registry))

@@ -26,15 +26,17 @@ def run_night(
 
     The warehouse gets its patients and visits from the tables that intake has just written, and
     the rest from the sources' newest extracts. No stage changes anything when it runs a second
-    time, so after a stop at any point the night is simply run again.
+    time, so after a stop at any point the night is simply run again. All stages write to the
+    warehouse's log, so that the dashboards show the whole night.
     """
-    run_intake(drop_folder, sources, store)
+    run_intake(drop_folder, sources, store, warehouse.log)
     tonight = {
         name: table.read().selectExpr("*", f"DATE '{load_date}' AS extract_date")
         for name, table in (("patients", store.patients), ("visits", store.visits))
     }
     others = ExtractHistory.of(sources, [model for model in TABLES if model.source not in tonight])
     load_extracts(others.newest(load_date) | tonight, warehouse, load_date)
-    published = publish_reports(warehouse, destination)
+    with warehouse.log.step("documents"):
+        published = publish_reports(warehouse, destination)
     refresh_dashboard(warehouse, warehouse.log.read(), sources["etl_jobs"], sources["job_steps"])
     return published

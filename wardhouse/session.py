@@ -17,7 +17,7 @@ T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# No result depends on these settings; they only make the jobs cheaper.
+# Defaults for unattended jobs. No result depends on them.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
