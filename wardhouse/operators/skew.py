@@ -30,10 +30,14 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float = 0.01
     )
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the rows' size, which for a stored table is that of its files."""
+    return rows._jdf.queryExecution().analyzed().stats().sizeInBytes()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's estimate of the rows' size is within the session's broadcast threshold."""
-    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().analyzed().stats().sizeInBytes() <= threshold
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def salt_hot_keys(
