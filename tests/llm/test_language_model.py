@@ -9,7 +9,15 @@ from itertools import pairwise, product
 
 import pytest
 
-from tests.llm.support import ODD_DOCUMENTS, documents, in_order, lower, prose, stored_rows, words_of
+from tests.llm.support import (
+    ODD_DOCUMENTS,
+    documents,
+    in_order,
+    lower,
+    prose,
+    stored_rows,
+    words_of,
+)
 from tests.support import rows_of
 from wardhouse.llm import queries
 from wardhouse.llm.language_model import score_documents, train_language_model
@@ -40,7 +48,8 @@ def test_the_sample_corpus_is_counted_exactly_and_states_beat_unigrams(spark, la
     scores = queries.language_model_scores(spark, larger_folder)
     total = assert_unigram_scores(scores, training, rows)
     held_out = scores.where("held_out")
-    summary = ["count(*)", "collect_set(train_tokens)", "sum(score - base_score) / sum(n_tokens) > 0.2"]
+    gain = "sum(score - base_score) / sum(n_tokens)"
+    summary = ["count(*)", "collect_set(train_tokens)", f"{gain} > 0.2"]
     assert rows_of(held_out, *summary) == [(len(rows) - len(training), [total], True)]
 
 

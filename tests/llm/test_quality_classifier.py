@@ -44,7 +44,7 @@ def test_held_out_labels_and_other_columns_do_not_sway_a_score(spark, tmp_path_f
         held_out = [flip and zlib.crc32(b"%d" % n) % 5 == 0 for n in range(30)]
         labels = [(n, int((n % 3 == 0) != held_out[n]), int(flip)) for n in range(30)]
         folder = write_corpus(tmp_path_factory.mktemp("corpus"), documents=rows, labels=labels)
-        return [score for _, score in rows_of(queries.quality_scores(spark, folder), "doc_id", "score")]
+        return dict(rows_of(queries.quality_scores(spark, folder), "doc_id", "score"))
 
     assert scores(True) == pytest.approx(scores(False), abs=1e-12)
 
@@ -101,6 +101,6 @@ def test_the_sample_keeps_both_bounds_whatever_the_layout(spark):
     rows = [(n, f"{n:0100d}") for n in range(100)]
     labels = frame(spark, SCHEMAS["labels"], [(n, n % 2, 0) for n in range(200)])
     few = labelled_sample(documents(spark, rows), labels, max_examples=30, max_bytes=10_000)
-    small = labelled_sample(documents(spark, rows[::-1], 5), labels, max_examples=30, max_bytes=2050)
+    small = labelled_sample(documents(spark, rows[::-1], 5), labels, 30, max_bytes=2050)
     assert (len(few.texts), small.texts) == (30, few.texts[:20])
     assert few.good.tolist() == [int(text) % 2 == 1 for text in few.texts.to_pylist()]

@@ -61,7 +61,9 @@ def labellings():
         return moves + sum(row @ field.weights[:, label] for row, label in zip(own, labels))
 
     sequences = np.split(features, LENGTHS.cumsum()[:-1])
-    scores = [{each: score(own, each) for each in product((0, 1), repeat=len(own))} for own in sequences]
+    scores = [
+        {each: score(own, each) for each in product((0, 1), repeat=len(own))} for own in sequences
+    ]
     return field, features, scores
 
 
@@ -93,7 +95,7 @@ def test_the_sample_corpus_is_measured_exactly_and_judged_like_its_labels(spark,
     assert in_order(row[: len(MEASURES)] for row in judged.values()) == in_order(expected)
     assert not any(row.kept and row.base_failed for row in judged.values())
     labels = stored_rows(larger_folder, "labels", "doc_id", "quality")
-    agree = [judged[doc_id].kept == good for doc_id, good in labels if not judged[doc_id].base_failed]
+    agree = [judged[key].kept == good for key, good in labels if not judged[key].base_failed]
     assert np.mean(agree) >= 0.97
 
 

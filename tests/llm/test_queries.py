@@ -29,7 +29,7 @@ PLANTED = {
 
 
 def as_documents(texts):
-    return [(doc_id, text, None, None, None if text is None else len(text)) for doc_id, text in texts]
+    return [(key, text, None, None, None if text is None else len(text)) for key, text in texts]
 
 
 @pytest.fixture(scope="module")

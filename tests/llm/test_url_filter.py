@@ -112,7 +112,7 @@ def test_links_are_read_from_html(spark):
 
 
 def test_references_resolve_as_in_a_browser(spark):
-    references = ["g", "./g", "g/", "/g", "//g/h", "?y", "#s", "..", "../g", "../../../g", "g/./h/.."]
+    references = "g ./g g/ /g //g/h ?y #s .. ../g ../../../g g/./h/..".split()
     bases = ["http://a/b/c/d?q", "http://a"]
     rows = [(base, each, urljoin(base, each)) for base in bases for each in references]
     links = frame(spark, "base string, reference string, expected string", rows)

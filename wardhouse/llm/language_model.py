@@ -118,7 +118,8 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     )
     scored = materialise(scored.withColumn("row", F.monotonically_increasing_id()), "scored")
     # So far the rare tokens count as unknown; this adds what their own counts make up.
-    found = lookup(scored.selectExpr("row", "explode(rare) AS token"), lexicon.rare, "token", "inner")
+    tokens = scored.selectExpr("row", "explode(rare) AS token")
+    found = lookup(tokens, lexicon.rare, "token", "inner")
     corrections = found.groupBy("row").agg(
         F.count("*").alias("n_rare"),
         F.sum(F.log10(F.col("count") / _PSEUDO_COUNT + 1)).alias("correction"),
@@ -144,7 +145,8 @@ def _count_tokens(texts: DataFrame, max_symbols: int, max_broadcast: int) -> Lex
         kinds, tokens = kinds + band_kinds, tokens + band_tokens
         if kinds > max_broadcast:
             cut = max(cut, number)
-    top = counts.where(band > cut).toArrow().sort_by([("count", "descending"), ("token", "ascending")])
+    top = counts.where(band > cut).toArrow()
+    top = top.sort_by([("count", "descending"), ("token", "ascending")])
     ranks = {token: rank for rank, token in enumerate(top["token"].to_numpy())}
     ranked_counts = top["count"].to_numpy()
     mass = tokens + _PSEUDO_COUNT * (kinds + 1)

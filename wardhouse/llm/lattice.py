@@ -54,7 +54,7 @@ class Lattice:
         self.margins = np.minimum.reduceat(detours[path], self.bounds[:-1])
 
     def best_paths(self, strings: np.ndarray, wanted: int) -> Iterator[tuple[int, list[list[int]]]]:
-        """The best paths through those strings in a row: each one's score, and its ids by string."""
+        """The best paths through those strings in a row: each one's score and ids by string."""
         last_nodes = self._last_nodes[strings].tolist()
         earlier = [0, *accumulate(self.totals[strings].tolist())]
         agenda = [(earlier[-1], len(strings) - 1, last_nodes[-1], 0, None)]
@@ -91,7 +91,8 @@ class Lattice:
         nodes_before = np.roll(nodes, 1)
         nodes_before[bounds[:-1]] = _START
         self._sources = nodes_before[np.concatenate([loose, starts])[order]]
-        self._pieces = np.concatenate([vocabulary.byte_ids[data[loose]], pieces], dtype=np.int32)[order]
+        fallbacks = vocabulary.byte_ids[data[loose]]
+        self._pieces = np.concatenate([fallbacks, pieces], dtype=np.int32)[order]
         self._scores = vocabulary.scores[self._pieces]
         self._edge_bounds = arrays.bounds_of(np.bincount(targets, minlength=len(data)))
 
@@ -107,7 +108,8 @@ class Lattice:
             edges, nodes = slice(*by_edge[step : step + 2]), slice(*by_node[step : step + 2])
             arrivals = self._arrivals[edges]
             arrivals += self._forward[self._sources[edges]]
-            self._forward[reached[nodes]] = np.maximum.reduceat(arrivals, firsts[nodes] - edges.start)
+            best = np.maximum.reduceat(arrivals, firsts[nodes] - edges.start)
+            self._forward[reached[nodes]] = best
 
         losses = np.repeat(self._forward[:-1], np.diff(self._edge_bounds)) - self._arrivals
         chosen, detours = np.zeros((2, len(self._forward)), np.int64)

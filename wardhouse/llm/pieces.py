@@ -51,7 +51,7 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, n_best: int = 4) -> Dat
 
 
 def segmentations(encoded: DataFrame) -> DataFrame:
-    """One row for each segmentation that ``encode`` found: ``doc_id``, ``rank``, ``score``, ``ids``."""
+    """``doc_id``, ``rank``, ``score`` and ``ids`` of each segmentation that ``encode`` found."""
 
     def edited(ids: Column, edit: Column) -> Column:
         rest = F.slice(ids, edit["end"] + 1, F.size(ids))

@@ -161,7 +161,8 @@ def judge_documents(
     Null and empty texts measure zero throughout. Every row is judged alone, repeats and null ids
     included. Other columns are ignored, and an empty table gives no rows.
     """
-    measured = annotate(documents.select("doc_id", text_bytes()), partial(_measure, field), _MEASURES)
+    texts = documents.select("doc_id", text_bytes())
+    measured = annotate(texts, partial(_measure, field), _MEASURES)
     words = F.col("n_words")
     failed = (words < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * words)
     kept = ~failed & (F.col("content_share") >= min_content_share)

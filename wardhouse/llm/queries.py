@@ -85,7 +85,8 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's probability of being good, by a network trained on part of the labels."""
-    network = train_classifier(read_table(spark, folder, "documents"), training_labels(spark, folder))
+    labels = training_labels(spark, folder)
+    network = train_classifier(read_table(spark, folder, "documents"), labels)
     return score_quality(read_documents(spark, folder), network).select(
         "doc_id",
         fold().eqNullSafe(_HELD_OUT_LABELS).alias("held_out"),

@@ -5,7 +5,7 @@ positions or more. The index lists fingerprints under their positional bytes. Fo
 meet in a list the shared bytes are tallied, pairs below that guaranteed count are dropped, and the
 rest are verified bit by bit.
 
-The list of a single byte holds 1/256 of a corpus, so lists are intersected before they are shuffled:
+The list of a single byte holds 1/256 of a corpus, so lists are intersected before the shuffle:
 each is keyed by ``key_bytes`` positional bytes. By the same count, a near pair shares that many of
 the first ``d + key_bytes`` positions, so no other combination needs a list and no pair is lost.
 """
@@ -96,7 +96,7 @@ def spanning_links(
 
     Equal fingerprints enter the index once. A list of more than ``block_size`` entries is cut into
     blocks, each two of which meet in a task of their own. A task reports a spanning forest of the
-    near pairs that it finds, never the pairs. ``key_bytes`` and ``block_size`` change only the cost.
+    near pairs that it finds, never the pairs. ``key_bytes`` and ``block_size`` only affect cost.
     """
     if not 0 <= max_distance < _BYTES:
         raise ValueError(f"A distance of {max_distance} bits guarantees no shared byte.")
@@ -162,7 +162,8 @@ def _cells(postings: DataFrame, block_size: int) -> DataFrame:
             "explode(sequence(0, blocks - 1)) AS other",
         )
         .where("own != other OR blocks = 1")
-        .selectExpr("xxhash64(list, least(own, other), greatest(own, other)) AS cell", "fingerprint")
+        .withColumn("cell", F.expr("xxhash64(list, least(own, other), greatest(own, other))"))
+        .select("cell", "fingerprint")
         .repartition("cell")
         .sortWithinPartitions("cell")
     )

@@ -123,7 +123,8 @@ def _path_ends(edges: DataFrame) -> DataFrame:
 
 def _compacted_paths(stretches: DataFrame, ends: DataFrame, window: int) -> DataFrame:
     """Each occurrence of a path, as a span of a stretch with the ``spelling`` found there."""
-    marks = lookup(_walks(stretches, window).select("position", "stretch", "edge"), ends, "edge", "inner")
+    steps = _walks(stretches, window).select("position", "stretch", "edge")
+    marks = lookup(steps, ends, "edge", "inner")
     coordinates = marks.groupBy("stretch").agg(
         F.expr("sort_array(collect_list(position) FILTER (WHERE opens)) AS firsts"),
         F.expr("sort_array(collect_list(position) FILTER (WHERE NOT opens)) AS lasts"),
@@ -139,7 +140,7 @@ def _verified_spans(paths: DataFrame, places: DataFrame) -> DataFrame:
     """For each document with repeats, its row key and their ``spans``."""
     verified = _spans_by(_recurring(paths, "spelling", F.col("copies")), "digest")
     placed = lookup(places.drop("text"), materialise(verified, "verified"), "digest", "inner")
-    moved = "transform(spans, span -> struct(span.start + offset AS start, span.end + offset AS end))"
+    moved = "transform(spans, span -> (span.start + offset AS start, span.end + offset AS end))"
     return placed.groupBy(*ROW_KEY).agg(F.flatten(F.collect_set(F.expr(moved))).alias("spans"))
 
 

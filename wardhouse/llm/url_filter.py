@@ -25,6 +25,7 @@ RULE_SCHEMA = "host string, path string, action string"
 
 # Comments and scripts are matched too, so that tags inside them are passed over.
 _TAGS = r"(?is)<!--.*?(?:-->|\z)|<script\b.*?(?:</script|\z)|(<(?:link|meta)\s[^<>]*+>)"
+_REFRESH_TARGET = r"""(?i)[;,]\s*+(?:url\s*=\s*)?["']?([^"']*)"""
 
 
 def rule_table(spark: SparkSession, actions: Mapping[str, str]) -> DataFrame:
@@ -44,7 +45,7 @@ def page_links(pages: DataFrame) -> DataFrame:
     tag = F.col("tag")
     canonical = tag.ilike("<link%") & _attribute("rel").rlike(r"(?i)(?:^|\s)canonical(?:\s|$)")
     refresh = tag.ilike("<meta%") & _attribute("http-equiv").ilike("refresh")
-    forwarded = F.regexp_extract(_attribute("content"), r"""(?i)[;,]\s*+(?:url\s*=\s*)?["']?([^"']*)""", 1)
+    forwarded = F.regexp_extract(_attribute("content"), _REFRESH_TARGET, 1)
     reference = F.when(canonical, _attribute("href")).when(refresh, F.trim(forwarded))
     return (
         pages.where("url IS NOT NULL")
@@ -52,14 +53,15 @@ def page_links(pages: DataFrame) -> DataFrame:
         .where(tag.rlike("(?i)canonical|refresh"))
         .select("url", F.replace(reference, F.lit("&amp;"), F.lit("&")).alias("reference"))
         .where("reference != ''")
-        .select(F.col("url").alias("source"), resolved(F.col("url"), F.col("reference")).alias("target"))
+        .select("url", resolved(F.col("url"), F.col("reference")))
+        .toDF("source", "target")
     )
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame) -> DataFrame:
     """A ``verdict`` for each row's ``url``, with ``page_id``, ``host``, ``path`` and the reasons.
 
-    ``rules`` has ``RULE_SCHEMA``, and ``links`` a ``source`` and ``target`` URL for each redirect or
+    ``rules`` has ``RULE_SCHEMA``, and ``links`` the ``source`` and ``target`` of each redirect or
     canonical link; both may be of any size. A rule fits its host and all subdomains if the path
     starts with its own. ``rule`` is the longest that fits, an allow winning a tie, and
     ``inherited_rule`` is, for a URL that none fits, the first by name that blocks an alias.
@@ -84,11 +86,13 @@ def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame) -> DataFram
     blocked = with_class(ruled.where(F.col("action") == BLOCK)).groupBy("root")
     blocked = materialise(blocked.agg(F.min("rule").alias("blocking_rule")), "blocked")
 
-    judged = materialise(lookup(with_class(own), ruled, ["host", "path", "page"], like=own), "judged")
+    judged = lookup(with_class(own), ruled, ["host", "path", "page"], like=own)
     inherited = F.when(F.col("rule").isNull(), F.col("blocking_rule"))
     verdict = F.coalesce("action", F.when(inherited.isNull(), ALLOW).otherwise(BLOCK))
-    return lookup(judged, blocked, "root").select(
-        "page_id", "host", "path", "rule", verdict.alias("verdict"), inherited.alias("inherited_rule")
+    return (
+        lookup(materialise(judged, "judged"), blocked, "root")
+        .withColumns({"verdict": verdict, "inherited_rule": inherited})
+        .select("page_id", "host", "path", "rule", "verdict", "inherited_rule")
     )
 
 
@@ -110,7 +114,10 @@ def _best_rules(places: DataFrame, rules: DataFrame) -> DataFrame:
     path = F.coalesce("path", F.lit(""))
     folder = F.regexp_extract(path, "^/[^/]*/", 0)
     usable = rules.where((F.col("host") != "") & F.col("action").isin(ALLOW, BLOCK)).select(
-        lower_ascii(F.col("host")).alias("domain"), folder.alias("folder"), path.alias("prefix"), "action"
+        lower_ascii(F.col("host")).alias("domain"),
+        folder.alias("folder"),
+        path.alias("prefix"),
+        "action",
     )
     usable = materialise(usable, "rules")
     deepest = usable.select(F.max(_labels("domain"))).first()[0] or 1

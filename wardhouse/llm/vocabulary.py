@@ -42,13 +42,13 @@ class Vocabulary:
         spelled = (model.id_to_piece(at).replace(_SPACE_MARK, " ").encode() for at in ids)
         surfaces = [special.get(at, piece) for at, piece in enumerate(spelled)]
         self.surfaces = pa.array(surfaces, pa.large_binary())
-        self.piece_ids = np.array([at for at in ids if at not in special and not model.is_unused(at)])
+        usable = [at for at in ids if at not in special and not model.is_unused(at)]
         self.is_character = np.array([len(model.id_to_piece(at)) == 1 for at in ids])
 
-        scores = _log_probabilities(np.array(model.get_score(self.piece_ids.tolist())))
+        scores = _log_probabilities(np.array(model.get_score(usable)))
         self.scores = np.full(len(ids), round((scores.min() - 10) / SCORE_UNIT))
-        self.scores[self.piece_ids] = np.round(scores / SCORE_UNIT)
-        self._index({surfaces[at]: at for at in self.piece_ids.tolist()})
+        self.scores[usable] = np.round(scores / SCORE_UNIT)
+        self._index({surfaces[at]: at for at in usable})
 
     def _index(self, pieces: dict[bytes, int]) -> None:
         """Build a trie whose nodes are numbered level by level, which sorts its edges too."""

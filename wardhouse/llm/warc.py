@@ -69,13 +69,13 @@ def page_records(
 ) -> DataFrame:
     """The chunk table with one record for each page, whose payload is its ``html`` in UTF-8.
 
-    Of equal payloads of ``min_revisit_bytes`` or more, only that of the least ``page_id`` is stored,
-    as a response; the others become revisit records that refer to it. ``captured_at`` is in UTC,
-    and the field ``Page-ID`` carries the ``page_id``.
+    Of equal payloads of ``min_revisit_bytes`` or more, only that of the least ``page_id`` is
+    stored, as a response; the others become revisit records that refer to it. ``captured_at`` is in
+    UTC, and the field ``Page-ID`` carries the ``page_id``.
 
-    Null html is empty, and a null ``url`` is ``about:blank``. A page with a null id, or one tied for
-    the least, is a response. Repeated rows describe the same record, which is written once. Other
-    columns are ignored, and an empty table gives no rows.
+    Null html is empty, and a null ``url`` is ``about:blank``. A page with a null id, or one tied
+    for the least, is a response. Repeated rows describe the same record, which is written once.
+    Other columns are ignored, and an empty table gives no rows.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
     described = pages.select(
@@ -311,13 +311,14 @@ def _read_record(stream: BinaryIO, head: str, chunk_bytes: int) -> Iterator[dict
     if _field(head, "Content-Type").lower().startswith("application/http"):
         http_head = _read_head(stream, min(left, _LONGEST_HEAD))
     size, done, sha1 = left - len(http_head), 0, hashlib.sha1()
-    record = {"record_id": _field(head, "WARC-Record-ID"), "warc_head": head, "http_head": http_head}
+    record_id = _field(head, "WARC-Record-ID")
+    record = {"record_id": record_id, "warc_head": head, "http_head": http_head}
     for number in count():
         wanted = min(chunk_bytes, size - done)
         payload = stream.read(wanted)
         done += wanted
         if len(payload) < wanted or done == size and stream.read(len(_RECORD_END)) != _RECORD_END:
-            raise _Damage(f"record {record['record_id']} doesn't have its declared length")
+            raise _Damage(f"record {record_id} doesn't have its declared length")
         sha1.update(payload)
         digest = base64.b32encode(sha1.digest()).decode()
         wrong = done == size and _declared_sha1(head) not in ("", digest, sha1.hexdigest().upper())

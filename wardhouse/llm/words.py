@@ -29,7 +29,7 @@ def _alphabet(separators: bytes) -> bytes:
 # Translation tables that turn every separator into a space.
 AS_WRITTEN = _alphabet(b"\t\n\v\f\r")
 LOWER_CASE = AS_WRITTEN.lower()
-LOWER_ALPHANUMERIC = _alphabet(bytes(code for code in range(128) if not chr(code).isalnum())).lower()
+LOWER_ALPHANUMERIC = _alphabet(bytes(c for c in range(128) if not chr(c).isalnum())).lower()
 
 
 class Words:
