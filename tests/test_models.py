@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import numpy as np
@@ -115,3 +115,33 @@ def test_held_out_visits_change_no_prediction(
 def test_models_cope_with_next_to_no_visits(spark, model, days):
     rows = [(n, date(2024, 7, 1), day, 100, n, 1, 1, Decimal(5)) for n, day in enumerate(days)]
     assert all(0 <= row[-1] < np.inf for row in rows_of(model(frame(spark, "visits", rows))))
+
+
+def visits_days_ago(spark, visits):
+    """An extract of one site, from pairs of a patient and a number of days before it."""
+    taken = datetime(2024, 7, 1)
+    rows = [
+        (number, taken.date(), taken - timedelta(days), 100, patient, 1, 1, Decimal(1))
+        for number, (patient, days) in enumerate(visits)
+    ]
+    return frame(spark, "visits", rows)
+
+
+def test_a_handful_of_patients_with_one_outcome_still_moves_the_return_chances(spark):
+    def chance(*days):
+        others = [(patient, day) for patient in range(1, 9) for day in days]
+        extract = visits_days_ago(spark, [(0, 100), *others])
+        return rows_of(predict_returns(extract).where("patient_id = 0"), "return_probability")[0][0]
+
+    none_returned, no_examples, all_returned = chance(190), chance(), chance(190, 120)
+    assert 0 < none_returned < no_examples < all_returned < 1
+
+
+def test_the_forecast_rises_smoothly_through_a_doubling(spark):
+    def forecast(extra):
+        days = [*range(29, 29 + 364)] * 10 + [30] * extra
+        found = forecast_demand(visits_days_ago(spark, ((1, day) for day in days)))
+        return rows_of(found, "sum(forecast_visits)")[0][0]
+
+    usual, just_under, just_over = map(forecast, (0, 445, 455))
+    assert 1.25 * usual < just_under < just_over < 1.01 * just_under

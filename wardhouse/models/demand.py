@@ -80,10 +80,14 @@ def _chain_pattern(clinics: DataFrame) -> Column:
     shares = ((F.sum(F.col("by_weekday")[day]) + 1 / 7) / (yearly + 1) for day in range(7))
 
     def against_usual(period: str) -> Column:
-        """Under half or over double the usual is a gap in the records rather than a season."""
+        """The period's volume over the usual one, shrunk smoothly towards 1.
+
+        A surge always counts, by its logarithm. A drop counts less the nearer it comes to no visits
+        at all, which is a gap in the records rather than a season.
+        """
         usual = yearly * HORIZON_DAYS / _YEAR_DAYS
         ratio = (F.sum(period) + _SEASON_PRIOR) / (usual + _SEASON_PRIOR)
-        return F.when(ratio.between(0.5, 2), ratio).otherwise(1)
+        return 1 + F.least(ratio, F.lit(1)) * F.ln(ratio)
 
     season = (1 + against_usual("lately") + against_usual("a_year_ago")) / 3
     pattern = F.struct(F.array(*shares).alias("shares"), season.alias("season"))

@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from wardhouse.models import past_visits
 from wardhouse.session import cut_lineage
 
-# With fewer examples of either outcome, patients are ranked by their last visit alone.
-_FEWEST_EXAMPLES = 20
-_RECENCY_ONLY = (1.0, [-1.0, 0.0, 0.0])
+# The prior, as two examples that join the real ones: a regular came back, and a patient seen once
+# long ago didn't. They decide the fit where there are no others, and fade as others are added.
+_PRIOR_EXAMPLES = """
+    VALUES (4L, 10, 200, true), (1L, 400, 400, false)
+    AS prior(visit_days, since_last, since_first, came_back)
+"""
 
 # Days added to every history, so that a single visit doesn't look like a daily habit.
 _GRACE_DAYS = 60
@@ -71,12 +74,14 @@ def _features(window_days: int) -> list[Column]:
 
 
 def _fit(histories: DataFrame, features: list[Column]) -> tuple[float, list[float]]:
-    outcomes = histories.selectExpr("count_if(came_back)", "count_if(NOT came_back)").first()
-    if min(outcomes) < _FEWEST_EXAMPLES:
-        return _RECENCY_ONLY
-    examples = histories.select(
-        array_to_vector(F.array(*features)).alias("features"),
-        F.col("came_back").cast("double").alias("label"),
+    prior = histories.sparkSession.sql(_PRIOR_EXAMPLES)
+    examples = (
+        histories.select(*prior.columns)
+        .union(prior)
+        .select(
+            array_to_vector(F.array(*features)).alias("features"),
+            F.col("came_back").cast("double").alias("label"),
+        )
     )
-    model = LogisticRegression(regParam=1 / sum(outcomes), maxIter=25, tol=1e-4).fit(examples)
+    model = LogisticRegression(regParam=1 / examples.count(), maxIter=25, tol=1e-4).fit(examples)
     return model.intercept, model.coefficients.toArray().tolist()
