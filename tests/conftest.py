@@ -68,6 +68,12 @@ def configure(spark) -> Iterator[Callable[[str, str], None]]:
         spark.conf.set(name, value)
 
 
+@pytest.fixture
+def start_new_run(monkeypatch) -> Callable[[], None]:
+    """Makes the library forget which folders it wrote, as a new process would."""
+    return lambda: monkeypatch.setattr("wardhouse.sources.folders._OWN_FOLDERS", set())
+
+
 @pytest.fixture
 def as_if_large(configure) -> None:
     """Makes Spark treat small tables like large ones: no broadcasts, and all partitions kept."""

@@ -54,13 +54,14 @@ def files_of(table: Table) -> list[Path]:
     return sorted(path for folder in folders for path in folder.glob("part-*"))
 
 
-def run_duckdb(folder: str, statement: str) -> pa.Table:
-    """The result of a statement over a folder of source tables."""
+def run_duckdb(folder: str, statement: str, **conditions: str) -> pa.Table:
+    """The result of a statement over a folder of source tables, some of them filtered."""
     with duckdb.connect() as connection:
         for name in SOURCE_SCHEMAS:
             table = Path(folder, f"{name}.parquet")
             files = table / "*.parquet" if table.is_dir() else table
-            connection.read_parquet(str(files)).create_view(name)
+            rows = connection.read_parquet(str(files))
+            rows.filter(conditions.get(name, "true")).create_view(name)
         return connection.sql(statement).to_arrow_table()
 
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from datetime import date
 from decimal import Decimal
+from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
@@ -14,9 +16,10 @@ from tests.support import files_of, frame, rows_of
 from wardhouse.monitoring.dashboard import quarantine_counts
 from wardhouse.plans import load
 from wardhouse.plans.change_capture import capture_changes
+from wardhouse.plans.steps import ConstraintViolation
 from wardhouse.sources.extracts import OPERATIONAL_SCHEMAS
 from wardhouse.warehouse.calendar import CALENDAR
-from wardhouse.warehouse.model import DIM_PATIENTS, DIM_SHIFTS, FACT_VISITS
+from wardhouse.warehouse.model import DIM_PATIENTS, DIM_SHIFTS, DIMENSIONS, FACT_VISITS
 from wardhouse.warehouse.month_mirror import MonthMirror
 from wardhouse.warehouse.reports import DOCTOR_SHIFTS, PATIENT_VISITS, VISIT_PROCEDURES
 from wardhouse.warehouse.store import Replay, Warehouse
@@ -118,7 +121,7 @@ def test_a_strict_step_fails_alone_and_can_be_repaired(spark, loaded, warehouse)
 
 def test_a_repeated_primary_key_stops_even_a_lenient_load(spark, warehouse):
     sources = small_chain(spark, visits=[(10, APRIL, NINE, 100, 1, 1, 1, Decimal(5))])
-    with pytest.raises(load.ConstraintViolation, match="visit_id: repeated"):
+    with pytest.raises(ConstraintViolation, match="visit_id: repeated"):
         load.rebuild_warehouse(sources, warehouse)
     assert warehouse["fact_visits"].isEmpty()
 
@@ -129,7 +132,7 @@ def test_a_load_that_crashed_is_finished_from_storage_alone(spark, loaded, wareh
     lost = F.raise_error("connection lost").cast("string")
     failing = {"shifts": sources["shifts"].withColumn("shift_end", lost)}
     with pytest.raises(PySparkException, match="connection lost"):
-        load.load_extracts(failing, warehouse, APRIL, tables=[DIM_SHIFTS])
+        load.load_warehouse(failing, warehouse, APRIL, tables=[DIM_SHIFTS])
     reopened = Warehouse(spark, warehouse.folder)
     assert [entry.step_no for entry in load.catch_up(sources, reopened)] == [5, 6, 7, 8]
     assert contents(reopened) == contents(loaded)
@@ -160,3 +163,76 @@ def test_a_month_mirror_rewrites_only_the_months_that_changed(spark, tmp_path):
     kept = {path.parent.name: path in before for path in files_of(mirror.visits)}
     assert kept == {"month_id=202301": True, "month_id=202302": False}
     assert rows_of(mirror.visits.read()) == rows_of(visits(10, 25))
+    assert sorted(path.name for path in tmp_path.rglob("month_id=*")) == sorted(kept)
+
+
+def without_extract(sources, name, day):
+    return {**sources, name: sources[name].where(F.col("extract_date") != day)}
+
+
+def as_reported(warehouse):
+    members = {model.name: rows_of(warehouse[model.name].drop(model.key)) for model in DIMENSIONS}
+    return members, rows_of(PATIENT_VISITS.rows(warehouse)), rows_of(DOCTOR_SHIFTS.rows(warehouse))
+
+
+@pytest.mark.parametrize(
+    "name, day",
+    [("patients", APRIL), ("patients", JANUARY), ("doctors", JANUARY), ("visits", APRIL)],
+)
+def test_an_extract_that_comes_late_is_merged_all_the_same(spark, loaded, warehouse, name, day):
+    sources = small_chain(spark)
+    load.backfill_warehouse(without_extract(sources, name, day), warehouse)
+    assert load.catch_up(sources, warehouse)
+    assert as_reported(warehouse) == as_reported(loaded)
+    assert load.catch_up(sources, warehouse) == []
+
+
+def test_restating_keeps_surviving_keys_and_reuses_none(spark, warehouse):
+    march = date(2024, 3, 1)
+    moved_earlier = (1, march, "Ann", "Lee", "ann@example.com", "3 Hill Rd", "Elm", "WA", "98002")
+    load.backfill_warehouse(small_chain(spark), warehouse)
+    sources = small_chain(spark, patients=[moved_earlier])
+    with pytest.raises(ValueError, match="needs the extract of 2024-01-01"):
+        load.catch_up(without_extract(sources, "patients", JANUARY), warehouse)
+    steps = [entry.table_name for entry in load.catch_up(sources, warehouse)]
+    assert steps == ["dim_patients", "fact_visits"]
+    versions = rows_of(warehouse["dim_patients"], "patient_key", "start_date", "end_date")
+    assert versions == [(1, JANUARY, march), (2, JANUARY, march), (4, march, None)]
+    assert rows_of(warehouse["fact_visits"], "patient_key") == [(4,), (4,)]
+
+
+def test_a_stop_between_commit_and_log_loses_no_entry(spark, loaded, warehouse, monkeypatch):
+    def stop(*entries):
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(warehouse.log, "record", stop)
+    with pytest.raises(KeyboardInterrupt):
+        load.catch_up(small_chain(spark), warehouse)
+    load.catch_up(small_chain(spark), Warehouse(spark, warehouse.folder))
+    steps = [(day, step) for day in (JANUARY, APRIL) for step in range(1, 9)]
+    assert rows_of(warehouse.log.read(), "load_date", "step_no") == steps
+
+
+@pytest.mark.parametrize("run", [load.catch_up, partial(capture_changes, fact=FACT_VISITS)])
+def test_a_load_rewrites_only_the_months_of_a_fact_that_change(spark, warehouse, run):
+    def files_after(day, *charges):
+        monthly = enumerate(map(Decimal, charges), 1)
+        rows = [(n, day, NINE.replace(month=n), 100, 1, 1, 1, charge) for n, charge in monthly]
+        sources = small_chain(spark) | {"visits": frame(spark, "visits", rows)}
+        (load.backfill_warehouse if day == APRIL else run)(sources, warehouse)
+        assert rows_of(warehouse["fact_visits"], "charge") == [(charge,) for charge in charges]
+        return set(Path(warehouse.folder, "fact_visits").rglob("part-*"))
+
+    first = files_after(APRIL, 10, 20, 30)
+    assert files_after(date(2024, 4, 2), 10, 20, 30) == first
+    kept = {path.parent.name: path in first for path in files_after(date(2024, 4, 3), 10, 25)}
+    assert kept == {"month_id=202301": True, "month_id=202302": False}
+    assert rows_of(warehouse.log.read(), "log_id", "row_count", "measure_total")[-1][1:] == (2, 35)
+
+
+def test_an_id_may_not_repeat_in_a_month_that_is_not_rewritten(spark, warehouse):
+    load.backfill_warehouse(small_chain(spark), warehouse)
+    in_january = (10, APRIL, NINE.replace(month=1), 100, 1, 1, 1, Decimal(5))
+    again = small_chain(spark, visits=[in_january])
+    with pytest.raises(ConstraintViolation, match="visit_id: repeated"):
+        load.load_warehouse(again, warehouse, APRIL, tables=[FACT_VISITS])

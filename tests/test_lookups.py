@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import frame, rows_of
 from wardhouse.operators.lookups import flag_match, lookup, lookup_as_of, pair_up
-from wardhouse.operators.skew import fits_broadcast
+from wardhouse.operators.skew import KeyProfile, fits_broadcast
 
 
 def skewed(spark, size, hot="1"):
@@ -44,6 +44,14 @@ def test_no_task_gets_all_rows_of_a_hot_key(spark, as_if_large, configure, hot):
     assert largest_share(lookup(rows, members(spark), "key")) < 0.15
 
 
+def test_with_many_partitions_even_a_small_share_is_hot(spark, configure):
+    rows = spark.range(100_000).selectExpr("if(id % 200 = 0, -1, id) AS key")
+    assert not KeyProfile(rows, "key").salts(["key"])
+    configure("spark.sql.shuffle.partitions", "2000")
+    [(salts, keys)] = KeyProfile(rows, "key").salts(["key"]).items()
+    assert len(keys) == 1 and salts >= 2000 / 200
+
+
 def test_pairing_up_splits_a_key_that_is_hot_on_either_side_or_both(spark, as_if_large):
     left = spark.range(90).selectExpr("id AS a", "if(id < 60, id % 2, id) AS key")
     right = spark.range(90).selectExpr("id AS b", "if(id > 30, id % 2 * 70, id) AS key")

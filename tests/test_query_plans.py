@@ -6,10 +6,15 @@ import re
 
 import pytest
 
+from tests.small_chain import small_chain
 from tests.support import assert_matches_sql
 from wardhouse.catalog import QUERIES
+from wardhouse.operators.skew import KeyProfile
+from wardhouse.plans.load import backfill_warehouse
+from wardhouse.plans.publish import publish_reports
 from wardhouse.sources.extracts import Sources
 from wardhouse.warehouse.model import DIMENSIONS
+from wardhouse.warehouse.store import Replay, Warehouse
 
 
 @pytest.fixture
@@ -63,3 +68,15 @@ def test_nothing_is_broadcast_beyond_the_threshold(plan, as_if_large):
 )
 def test_salted_joins_give_the_same_rows(spark, odd_folder, as_if_large, name):
     assert_matches_sql(QUERIES[name](spark, odd_folder), odd_folder, name)
+
+
+@pytest.mark.parametrize("stored", [False, True])
+def test_publishing_finds_hot_keys_once_per_fact(spark, configure, monkeypatch, tmp_path, stored):
+    star = Replay(spark, small_chain(spark))
+    if stored:
+        backfill_warehouse(star.sources, star := Warehouse(spark, f"{tmp_path}/warehouse"))
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    passes, sketch = [], KeyProfile._sketch
+    monkeypatch.setattr(KeyProfile, "_sketch", lambda keys: passes.append(keys) or sketch(keys))
+    published = publish_reports(star, f"{tmp_path}/published")
+    assert (len(passes), published["PatientsVisits"].csv.read().count()) == (2, 2)

@@ -19,8 +19,10 @@ from wardhouse.operators.constraints import first_broken, required, screen
 from wardhouse.session import CHECKPOINT_SETTING, scratch_folder, shared_folder
 from wardhouse.sources.database import Database
 from wardhouse.sources.drops import read_drop_folder, read_lines, restore_drop_folder
-from wardhouse.sources.exports import CSV, DOCUMENTS, inferred_types
+from wardhouse.sources.exports import CSV, DOCUMENTS, Export, inferred_types
+from wardhouse.sources.filesystems import arrow_uri
 from wardhouse.sources.tables import Table
+from wardhouse.streaming.runner import AVAILABLE_NOW, start_stream
 
 SCHEMA = "id bigint, name string"
 AWKWARD_TEXTS = [None, "", " a ", '"', 'a,"b"', "\\", '\\"', "a\nb", "a\r\nb\r", "#", "李𝒜", "\t"]
@@ -82,27 +84,78 @@ def test_exports_come_back_unchanged(spark, tmp_path, file_format):
     schema = "id bigint, text string, charge decimal(19,4), last string"
     amount = Decimal("999999999999999.9999")
     rows = [(number, text, amount, text) for number, text in enumerate(AWKWARD_TEXTS)]
-    export = Table(spark, str(tmp_path), schema, file_format).replace(frame(spark, schema, rows))
-    assert rows_of(export.read()) == rows
+    export = Export(spark, str(tmp_path), "report", schema, file_format)
+    assert rows_of(export.replace(frame(spark, schema, rows)).read()) == rows
 
 
 def test_other_programs_can_read_the_exports(spark, tmp_path):
     rows = frame(spark, SCHEMA, enumerate(AWKWARD_TEXTS))
     records, documents = {}, {}
-    for path in files_of(Table(spark, f"{tmp_path}/csv", SCHEMA, CSV).replace(rows)):
+    for file_format in (CSV, DOCUMENTS):
+        Export(spark, str(tmp_path), file_format.name, SCHEMA, file_format).replace(rows)
+    for path in tmp_path.glob("csv/*.csv"):
         with path.open(newline="", encoding="utf-8") as lines:
             records |= {int(record["id"]): record["name"] for record in csv.DictReader(lines)}
-    for path in files_of(Table(spark, f"{tmp_path}/json", SCHEMA, DOCUMENTS).replace(rows)):
+    for path in tmp_path.glob("json/*.json"):
         parsed = map(json.loads, path.read_bytes().splitlines())
         documents |= {document["id"]: document["name"] for document in parsed}
     assert documents == dict(enumerate(AWKWARD_TEXTS))
     assert records == {number: text or "" for number, text in documents.items()}
 
 
+def texts_under(folder: Path) -> dict[str, list[str]]:
+    """The lines of all visible files under a folder, by the first part of their path."""
+    found = {}
+    for path in sorted(folder.rglob("[!._]*.*")):
+        found.setdefault(path.relative_to(folder).parts[0], []).extend(path.read_text().split())
+    return found
+
+
+@pytest.fixture
+def export(spark, tmp_path):
+    """An export of one row, with a stranger's file beside it and another inside it."""
+    export = Export(spark, str(tmp_path), "report", "id bigint", DOCUMENTS).replace(spark.range(1))
+    for name in ("beside.txt", "report/inside.txt"):
+        (tmp_path / name).write_text("foreign")
+    return export
+
+
+def test_exporting_again_leaves_one_copy_and_foreign_files(spark, tmp_path, export):
+    export.replace(spark.range(1, 2))
+    assert texts_under(tmp_path) == {"beside.txt": ["foreign"], "report": ["foreign", '{"id":1}']}
+    assert export.superseded() == []
+
+
+def test_the_export_of_an_earlier_run_is_only_set_aside(spark, tmp_path, export, start_new_run):
+    start_new_run()
+    export.replace(spark.range(1, 2))
+    found = texts_under(tmp_path)
+    assert (found["report"], found["_work"]) == (["foreign", '{"id":1}'], ['{"id":0}'])
+    assert len(export.superseded()) == 1
+
+
+def test_a_failed_export_leaves_the_old_one_in_place(spark, tmp_path, export):
+    with pytest.raises(PySparkException, match="lost"):
+        export.replace(spark.range(8).selectExpr("if(id = 7, raise_error('lost'), id) AS id"))
+    with pytest.raises(Exception, match="never-written"):
+        export.commit("_work/never-written")
+    assert texts_under(tmp_path)["report"] == ["foreign", '{"id":0}']
+
+
+def test_tidying_removes_only_unused_folders_of_this_run(spark, tmp_path, table, start_new_run):
+    earlier = table.folders()
+    start_new_run()
+    (tmp_path / "rows-of-a-stranger").mkdir()
+    for name in ("new", "newer"):
+        table.replace(frame(spark, SCHEMA, [(1, name)])).tidy()
+    assert rows_of(table.read()) == [(1, "newer")]
+    assert table.unused_folders() == [*earlier, f"file:{tmp_path}/rows-of-a-stranger"]
+
+
 def test_inference_shows_which_types_a_csv_loses(spark, tmp_path):
     schema = "id bigint, day string, zip string, charge decimal(19,4), name string"
     rows = [(1, "2024-01-02", "00501", Decimal("1.5"), "a"), (2, "2024-01-03", "7", None, "5")]
-    export = Table(spark, str(tmp_path), schema, CSV).replace(frame(spark, schema, rows))
+    export = Export(spark, str(tmp_path), "report", schema, CSV).replace(frame(spark, schema, rows))
     assert rows_of(inferred_types(export), "position", "inferred_type", "null_count") == [
         (1, "int", 0),
         (2, "date", 0),
@@ -130,6 +183,31 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("streaming", [False, True])
+def test_sites_are_read_under_their_names_as_written(spark, tmp_path, streaming):
+    sites = ["Oak", "Ward%41", "_Annex", "_in/_East", "in/.West", "in/deep/er/_South"]
+    for site in sites:
+        (tmp_path / "drops" / site).mkdir(parents=True)
+        (tmp_path / "drops" / site / "20100102Visits.csv").write_text("Time\n9:00")
+    files, found = read_drop_folder(spark, f"{tmp_path}/drops", "visits", streaming), []
+
+    def take(batch, batch_id=None):
+        found.extend(rows_of(batch, "file_path"))
+
+    if streaming:
+        start_stream(files, take, f"{tmp_path}/checkpoint", AVAILABLE_NOW).awaitTermination()
+    else:
+        take(files)
+    assert found == [(f"{site}/20100102Visits.csv",) for site in sites]
+
+
+def test_tasks_get_folders_under_the_schemes_that_they_know():
+    assert arrow_uri("s3a://bucket/a b") == "s3://bucket/a%20b"
+    assert arrow_uri("file:/data/%41") == "file:///data/%2541"
+    with pytest.raises(ValueError, match="can't open ftp"):
+        arrow_uri("ftp://host/drops")
+
+
 def test_archived_files_survive_a_trip_through_a_folder(spark, tmp_path):
     odd_paths = ["../up.csv", "_a/.b", "Öak/k=v:[1]*%41.gz", "/root//x", f"{'李' * 90}/{'_' * 300}"]
     archive = odd_tables(seed=1)["drop_files"] + [(path, None, "x") for path in odd_paths]

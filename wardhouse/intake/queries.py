@@ -11,7 +11,7 @@ from wardhouse.operators.constraints import accepted
 from wardhouse.operators.snapshots import latest_extract
 from wardhouse.session import scratch_folder
 from wardhouse.sources.drops import read_lines
-from wardhouse.sources.exports import CSV
+from wardhouse.sources.exports import CSV, Export
 from wardhouse.sources.extracts import OPERATIONAL_SCHEMAS, Sources
 from wardhouse.sources.tables import Table
 
@@ -36,7 +36,7 @@ def stage_new_patients(spark: SparkSession, folder: str) -> DataFrame:
 def invalid_email_report(spark: SparkSession, folder: str) -> DataFrame:
     """The CSV report of new patients without a valid email, for the sites to correct."""
     report = staging.invalid_emails(Sources(spark, folder)["drop_files"])
-    export = Table(spark, scratch_folder(spark, "invalid-emails"), report.schema, CSV)
+    export = Export(spark, scratch_folder(spark, "export"), "invalid_emails", report.schema, CSV)
     return export.replace(report).read()
 
 

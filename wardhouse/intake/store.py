@@ -11,9 +11,18 @@ from wardhouse.session import concurrently
 from wardhouse.sources.extracts import OPERATIONAL_SCHEMAS, Tables
 from wardhouse.sources.tables import Table
 
+SENT_LINES_SCHEMA = (
+    f"{STAGED_VISITS_SCHEMA}, site_id bigint, visit_ts timestamp_ntz, resolved_on date, "
+    "outcome string"
+)
+
 
 class OperationalStore:
-    """The operational patients and visits under one folder, with staging tables and a log."""
+    """The operational patients and visits under one folder, with staging tables and a log.
+
+    ``sent_lines`` has what the pickup made of each visit line. ``patient_map`` and the two tables
+    of removed rows record what consolidating the patients has changed.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, job_id: str | None = None):
         self.spark = spark
@@ -21,6 +30,14 @@ class OperationalStore:
         self.visits = Table(spark, f"{folder}/visits", OPERATIONAL_SCHEMAS["visits"])
         self.staged_patients = Table(spark, f"{folder}/staged_patients", STAGED_PATIENTS_SCHEMA)
         self.staged_visits = Table(spark, f"{folder}/staged_visits", STAGED_VISITS_SCHEMA)
+        self.sent_lines = Table(spark, f"{folder}/sent_lines", SENT_LINES_SCHEMA)
+        self.patient_map = Table(
+            spark, f"{folder}/patient_map", "patient_id bigint, kept_patient_id bigint"
+        )
+        self.removed_patients, self.removed_visits = (
+            Table(spark, f"{folder}/removed_{name}", f"{OPERATIONAL_SCHEMAS[name]}, {kept} bigint")
+            for name, kept in (("patients", "kept_patient_id"), ("visits", "kept_visit_id"))
+        )
         self.log = LoadLog(spark, f"{folder}/etl_log", job_id)
 
     def start_from(self, sources: Tables) -> None:

@@ -12,7 +12,9 @@ from wardhouse.functions.temporal import combine_date_time, day_of
 from wardhouse.functions.text import match_key
 from wardhouse.operators.lookups import flag_match, lookup, pair_up, without_match
 from wardhouse.operators.numbering import assign_keys
+from wardhouse.operators.skew import KeyProfile
 from wardhouse.operators.snapshots import latest_extract
+from wardhouse.session import materialise
 from wardhouse.sources.extracts import Tables
 
 # What makes two visits the same one. The charge isn't part of it.
@@ -64,13 +66,13 @@ def resolved_visits(staged: DataFrame, registry: Registry) -> DataFrame:
 def on_staged_days(visits: DataFrame, staged: DataFrame) -> DataFrame:
     """The stored visits that a staged line could match, so that years of others aren't shuffled.
 
-    The earliest day reaches the scan. The list of days is bounded by the calendar, whatever the
-    number of lines, and so is safe to broadcast.
+    The earliest day reaches the scan. The days are stored first, so that Spark knows their size and
+    broadcasts them if they fit.
     """
-    days = staged.select("visit_date").distinct()
+    days = materialise(staged.select("visit_date").distinct(), "days")
     earliest = days.selectExpr("CAST(min(visit_date) AS timestamp_ntz)").scalar()
     recent = visits.where(F.col("visit_ts") >= earliest)
-    return recent.join(F.broadcast(days), day_of("visit_ts") == F.col("visit_date"), "semi")
+    return recent.join(days, day_of("visit_ts") == F.col("visit_date"), "semi")
 
 
 def new_visits(
@@ -114,8 +116,9 @@ def _look_up(staged: DataFrame, registry: Registry) -> DataFrame:
     lines = staged.withColumns(
         {"visit_ts": combine_date_time("visit_date", "visit_time"), "city_key": match_key("site")}
     )
-    rows = flag_match(lines, registry.patients, "patient_id", "has_patient")
-    rows = flag_match(rows, registry.doctors, "doctor_id", "has_doctor", like=lines)
-    rows = flag_match(rows, registry.procedures, "procedure_id", "has_procedure", like=lines)
+    keys = KeyProfile(lines, "patient_id", "doctor_id", "procedure_id", "city_key")
+    rows = flag_match(lines, registry.patients, "patient_id", "has_patient", like=keys)
+    rows = flag_match(rows, registry.doctors, "doctor_id", "has_doctor", like=keys)
+    rows = flag_match(rows, registry.procedures, "procedure_id", "has_procedure", like=keys)
     cities = registry.sites.select("site_id", match_key("city").alias("city_key"))
-    return lookup(rows, cities, "city_key", like=lines)
+    return lookup(rows, cities, "city_key", like=keys)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import json
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from datetime import UTC, date, datetime
 from decimal import Decimal
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -63,7 +65,7 @@ class LoadLog:
 
     def append(self, entries: DataFrame, order_by: Sequence[str]) -> None:
         """Add any number of entries, which get the next ids in the given order."""
-        self._add(number_rows(entries, "log_id", order_by, start=self._last_id() + 1))
+        self._add(number_rows(entries, "log_id", order_by, start=self._last_id() + 1), {})
 
     def record_receipts(self, files: DataFrame) -> None:
         """Add an entry for each delivered file, in the order in which they landed."""
@@ -74,13 +76,16 @@ class LoadLog:
 
     def record(self, *entries: LogEntry) -> None:
         """Add the entries of a job's own steps."""
-        records = [
-            {"log_id": log_id, "job_id": self.job_id, **asdict(entry)}
-            for log_id, entry in enumerate(entries, self._last_id() + 1)
-        ]
-        if records:
-            rows = literal_frame(self.table.spark, records, self.table.schema)
-            self._add(rows, last_id=records[-1]["log_id"])
+        self._record([self.as_note(entry) for entry in entries])
+
+    def as_note(self, entry: LogEntry) -> dict[str, Any]:
+        """An entry in the form that a table can commit together with its rows."""
+        return json.loads(json.dumps({"job_id": self.job_id, **asdict(entry)}, default=str))
+
+    def recover(self, notes: Iterable[Mapping[str, Any]]) -> None:
+        """Of the entries that tables committed last, add those that a stop kept out of the log."""
+        logged = self.table.current.notes.get("steps", {})
+        self._record([one for one in notes if logged.get(one["table_name"]) != one["logged_at"]])
 
     @contextmanager
     def step(self, table_name: str) -> Iterator[None]:
@@ -93,9 +98,21 @@ class LoadLog:
             raise
         self.record(LogEntry(action, f"{table_name} synced", table_name=table_name))
 
-    def _add(self, entries: DataFrame, **notes: int) -> None:
+    def _record(self, notes: Sequence[Mapping[str, Any]]) -> None:
+        if notes:
+            records = [{"log_id": n, **note} for n, note in enumerate(notes, self._last_id() + 1)]
+            done = [note for note in notes if note["step_no"] and note["status"] == SUCCEEDED]
+            self._add(
+                literal_frame(self.table.spark, records, self.table.schema),
+                {note["table_name"]: note["logged_at"] for note in done},
+                last_id=records[-1]["log_id"],
+            )
+
+    def _add(self, entries: DataFrame, steps: Mapping[str, str], **notes: int) -> None:
+        """``steps`` has the time of each warehouse table's last successful step among them."""
         cut = {name: truncate(name, limit) for name, limit in TEXT_LIMITS.items()}
-        self.table.append(self._widened(entries).withColumns(cut), **notes)
+        steps = {**self.table.current.notes.get("steps", {}), **steps}
+        self.table.append(self._widened(entries).withColumns(cut), steps=steps, **notes)
 
     def _widened(self, entries: DataFrame) -> DataFrame:
         return union_by_name([empty_frame(self.table.spark, self.table.schema), entries])

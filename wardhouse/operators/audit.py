@@ -45,11 +45,14 @@ def audit_table(
     constraints: Constraints,
     sizes: Mapping[str, int],
     measure: str | None = None,
+    beside: DataFrame | None = None,
 ) -> Audit:
     """Count and check a table. ``sizes`` are the row counts of the tables that it points to.
 
-    Only one row per kind of finding is collected.
+    ``beside`` are further rows of the table, checked earlier, whose unique values the others may
+    not repeat. Only one row per kind of finding is collected.
     """
+    whole = rows if beside is None else union_by_name([rows, beside])
     references = (
         Rule(column, "unknown", f"{column} NOT BETWEEN 1 AND {sizes[parent]}")
         for column, parent in constraints.foreign_keys.items()
@@ -62,7 +65,7 @@ def audit_table(
             F.expr(f"{constraints.counter or 0} AS counter"),
         ),
         "repeated": union_by_name(
-            _repeats(rows, name, value) for name, value in constraints.unique.items()
+            _repeats(whole, name, value) for name, value in constraints.unique.items()
         ),
         "rejected": rejects.selectExpr(f"{REJECT_REASON} AS finding", "1L AS row_count"),
     }

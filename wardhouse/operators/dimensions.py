@@ -82,6 +82,11 @@ class Overwriting:
         """Give replayed members the keys that merging extract by extract would have given them."""
         return number_rows(replayed, self.key, ["inserted_on", self.id_column]).drop("inserted_on")
 
+    @property
+    def identity(self) -> list[str]:
+        """What makes a replayed row the same as a stored one."""
+        return [self.id_column]
+
     def _event(self) -> Column:
         """What an extract says of a member; ``sent`` is null if the row was rejected."""
         sent = F.when(~is_rejected(), F.struct(*self.frozen, *self.tracked))
@@ -169,6 +174,11 @@ class Versioned:
         """Give replayed versions the keys that merging extract by extract would have given them."""
         return number_rows(replayed, self.key, ["start_date", self.id_column])
 
+    @property
+    def identity(self) -> list[str]:
+        """What makes a replayed row the same as a stored one."""
+        return ["start_date", self.id_column]
+
     def _replay_matching_closed(self, extracts: DataFrame) -> DataFrame:
         """Each distinct set of values is one version, ended by the last load that disputed it."""
         day = F.col(EXTRACT_DATE)
@@ -202,6 +212,16 @@ class Versioned:
         ]
 
 
+def with_stored_keys(
+    policy: Overwriting | Versioned, replayed: DataFrame, stored: DataFrame
+) -> DataFrame:
+    """Replayed rows with the keys that they have in ``stored``, or else with the next ones."""
+    keys = stored.select(policy.key, *policy.identity)
+    added = replayed.join(keys, policy.identity, "anti")
+    keyed = assign_keys(added, stored, policy.key, policy.identity)
+    return replayed.join(keys, policy.identity).unionByName(keyed)
+
+
 def current_versions(versions: DataFrame) -> DataFrame:
     """The versions that are in force now."""
     return versions.where("is_current = 1")

@@ -8,20 +8,19 @@ How the two meet depends on their size, measured against Spark's broadcast thres
   them takes a pass over the key columns, which runs as soon as the join is declared.
 
 The last two read the rows' keys once more. In a chain of joins, pass the rows from before the
-chain as ``like``: any cheaper frame that holds all the same keys.
+chain as ``like``: any cheaper frame that holds all the same keys. A ``KeyProfile`` of that frame
+lets all the joins share one pass.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.functions.conditions import all_of
-from wardhouse.operators.skew import fits_broadcast, salt_hot_keys
+from wardhouse.operators.skew import KeyProfile, Keys, fits_broadcast, key_names, salt_hot_keys
 
-Keys = str | Sequence[str]
+Like = DataFrame | KeyProfile | None
 
 _SALT, _OTHER_SALT = "_salt", "_other_salt"
 
@@ -32,7 +31,7 @@ def lookup(
     on: Keys,
     how: str = "left",
     found: str | None = None,
-    like: DataFrame | None = None,
+    like: Like = None,
 ) -> DataFrame:
     """Add the members' other columns to the rows with the same keys; nulls never match.
 
@@ -46,7 +45,7 @@ def lookup(
 
 
 def flag_match(
-    rows: DataFrame, others: DataFrame, on: Keys, found: str, like: DataFrame | None = None
+    rows: DataFrame, others: DataFrame, on: Keys, found: str, like: Like = None
 ) -> DataFrame:
     """Add ``found``: true if any of the others has the row's keys, else null."""
     return lookup(rows, _distinct_keys(others, on), on, found=found, like=like)
@@ -84,32 +83,30 @@ def lookup_as_of(
 
 def pair_up(left: DataFrame, right: DataFrame, on: Keys) -> DataFrame:
     """An inner join in which a key may dominate either side."""
-    keys = _names(on)
+    keys = key_names(on)
     if fits_broadcast(left) or fits_broadcast(right):
         return left.join(right, keys)
-    salted_left, salted_right = salt_hot_keys(left, right, keys, _SALT, like=left)
-    right, left = salt_hot_keys(salted_right, salted_left, keys, _OTHER_SALT, like=right)
+    salted_left, salted_right = salt_hot_keys(left, right, keys, _SALT, KeyProfile(left, keys))
+    profile = KeyProfile(right, keys)
+    right, left = salt_hot_keys(salted_right, salted_left, keys, _OTHER_SALT, profile)
     return left.join(right, _with_salts(left, keys)).drop(_SALT, _OTHER_SALT)
 
 
-def _names(on: Keys) -> list[str]:
-    return [on] if isinstance(on, str) else list(on)
-
-
 def _distinct_keys(rows: DataFrame, on: Keys) -> DataFrame:
-    return rows.select(*_names(on)).distinct()
+    return rows.select(*key_names(on)).distinct()
 
 
 def _balanced(
-    rows: DataFrame, members: DataFrame, on: Keys, like: DataFrame | None
+    rows: DataFrame, members: DataFrame, on: Keys, like: Like
 ) -> tuple[DataFrame, DataFrame, list[str]]:
-    keys, like = _names(on), rows if like is None else like
+    keys, like = key_names(on), rows if like is None else like
     if fits_broadcast(members):
         return rows, members, keys
-    wanted = _distinct_keys(like, keys)
+    profile = like if isinstance(like, KeyProfile) else KeyProfile(like, keys)
+    wanted = _distinct_keys(profile.rows, keys)
     if fits_broadcast(wanted):
         return rows, members.join(wanted, keys, "semi"), keys
-    rows, members = salt_hot_keys(rows, members, keys, _SALT, like)
+    rows, members = salt_hot_keys(rows, members, keys, _SALT, profile)
     return rows, members, _with_salts(rows, keys)
 
 

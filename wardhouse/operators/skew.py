@@ -3,30 +3,54 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+Keys = str | Sequence[str]
+
 # Salts are hashed to partitions, so it takes many of them to fill even a few partitions evenly.
-_FEWEST_SALTS = 128
+_FEWEST_SALTS, _SALTS_PER_PARTITION = 128, 8
+_MERGING_TASKS = 32
+_MOST_TRACKED = 200_000
+_LEAST_HOT_SHARE, _GREATEST_HOT_SHARE = 1e-4, 0.01
+
+
+def key_names(keys: Keys) -> list[str]:
+    """One column name, or several, as a list."""
+    return [keys] if isinstance(keys, str) else list(keys)
 
 
 def frequent_values(rows: DataFrame, columns: Sequence[str], share: float = 0.01) -> DataFrame:
     """In each column, every value held by ``share`` of the rows and none held by half of that.
 
-    One pass with a frequent-items sketch per column, whose counts are off by far less than the
-    margin of a quarter of ``share`` on either side of the cut.
+    One pass with a frequent-items sketch per column, whose counts are off by less than the margin
+    of a quarter of ``share`` on either side of the cut. The partitions' sketches are merged in two
+    stages, so no task takes them all.
     """
-    cut = 0.75 * share
-    listed, tracked = math.ceil(2 / share), math.ceil(50 / share)
-    sketches = ", ".join(f"'{name}', approx_top_k({name}, {listed}, {tracked})" for name in columns)
+    return _frequent_values(rows, columns, share).drop("total")
+
+
+def _frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
+    listed, tracked = math.ceil(2 / share), min(math.ceil(50 / share), _MOST_TRACKED)
+    sketched = [f"approx_top_k_accumulate({name}, {tracked}) AS {name}" for name in columns]
+    merged = [f"approx_top_k_combine({name}, {tracked}) AS {name}" for name in columns]
+    tops = ", ".join(f"'{name}', approx_top_k_estimate({name}, {listed})" for name in columns)
+    # Spark can't merge no sketches, so a row of nulls makes sure that the last task has one.
+    nulls = rows.sparkSession.range(1).selectExpr("0 AS _task", "0 AS _rows")
     return (
-        rows.selectExpr("count(*) AS total", f"map({sketches}) AS sketches")
-        .selectExpr("total", "explode(sketches) AS (column_name, items)")
+        rows.selectExpr(*columns, f"spark_partition_id() % {_MERGING_TASKS} AS _task", "1 AS _rows")
+        .unionByName(nulls, allowMissingColumns=True)
+        .groupBy("_task")
+        .agg(F.sum("_rows").alias("total"), *map(F.expr, sketched))
+        .repartition(1)
+        .selectExpr("sum(total) AS total", *merged)
+        .selectExpr("total", f"explode(map({tops})) AS (column_name, items)")
         .selectExpr("total", "column_name", "inline(items)")
-        .where(f"item IS NOT NULL AND count >= {cut}D * total")
-        .selectExpr("column_name", "item AS id_value", "count AS count_estimate")
+        .where(f"item IS NOT NULL AND count >= {0.75 * share}D * total")
+        .selectExpr("column_name", "item AS id_value", "count AS count_estimate", "total")
     )
 
 
@@ -40,22 +64,53 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+class KeyProfile:
+    """The hot keys of some ``rows``, for each of the joins that they will take part in.
+
+    They are found in one pass over all those columns, the first time that any are asked for. A key
+    is hot if it would fill two shuffle partitions, within limits of 0.01% and 1% of the rows.
+    """
+
+    def __init__(self, rows: DataFrame, *joins: Keys):
+        self.rows = rows
+        self._columns = {tuple(key_names(keys)): f"key_{n}" for n, keys in enumerate(joins)}
+        self._salts: dict[str, dict[int, list[int]]] | None = None
+
+    def hashed(self, keys: Sequence[str]) -> Column:
+        """The hash that stands for a key, on either side of a join."""
+        return F.xxhash64(*(F.col(name).try_cast(self.rows.schema[name].dataType) for name in keys))
+
+    def salts(self, keys: Sequence[str]) -> dict[int, list[int]]:
+        """The hashes of the hot keys, by the number of salts that their share of the rows needs."""
+        if self._salts is None:
+            self._salts = self._sketch()
+        return self._salts[self._columns[tuple(keys)]]
+
+    def _sketch(self) -> dict[str, dict[int, list[int]]]:
+        partitions = int(self.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        share = min(max(2 / partitions, _LEAST_HOT_SHARE), _GREATEST_HOT_SHARE)
+        most = max(partitions, _FEWEST_SALTS)
+        hashes = self.rows.select([self.hashed(keys).alias(n) for keys, n in self._columns.items()])
+        found = {name: defaultdict(list) for name in hashes.columns}
+        for name, key, count, total in _frequent_values(hashes, hashes.columns, share).collect():
+            needed = min(count, most, math.ceil(_SALTS_PER_PARTITION * most * count / total))
+            found[name][1 << (needed.bit_length() - 1)].append(key)
+        return found
+
+
 def salt_hot_keys(
-    rows: DataFrame, partners: DataFrame, keys: Sequence[str], salt: str, like: DataFrame
+    rows: DataFrame, partners: DataFrame, keys: Sequence[str], salt: str, profile: KeyProfile
 ) -> tuple[DataFrame, DataFrame]:
     """Both sides of a join, each with a further column ``salt`` to join on if any key is hot.
 
-    One pass over the key columns of ``like`` finds the frequent keys, 200 at most. Their rows are
-    dealt out over enough salts to reach every partition, and their partners are repeated for each.
-    A salt depends on the row and its input partition only, so a retried task gives the same one.
+    The rows of a hot key are dealt out over its salts, and its partners are repeated for each. A
+    salt depends on the row and its input partition only, so a retried task gives the same one.
     """
-    key = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in keys))
-    found = frequent_values(like.select(key.alias("key")), ["key"]).collect()
-    if not found:
+    hot = profile.salts(keys)
+    if not hot:
         return rows, partners
-    most = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _FEWEST_SALTS)
-    cases = " ".join(f"WHEN {hot.id_value} THEN {min(hot.count_estimate, most)}" for hot in found)
-    salts = F.expr(f"CASE {salt} {cases} ELSE 1 END")
+    cases = " ".join(f"WHEN {salt} IN ({', '.join(map(str, hot[n]))}) THEN {n}" for n in hot)
+    salts, key = F.expr(f"CASE {cases} ELSE 1 END"), profile.hashed(keys)
     other_column = [name for name in rows.columns if name not in keys][:1]
     own_salt = F.pmod(F.hash(F.spark_partition_id(), *other_column), salts)
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
@@ -10,13 +11,8 @@ from pyspark.sql import DataFrame
 from wardhouse.operators.constraints import REJECT_REASON, accepted, rejected
 from wardhouse.operators.frames import union_by_name
 from wardhouse.operators.merges import apply_changes, mirror_changes
-from wardhouse.plans.load import (
-    Candidate,
-    ExtractHistory,
-    merge_candidates,
-    pending_steps,
-    run_steps,
-)
+from wardhouse.plans import load
+from wardhouse.plans.steps import Candidate, Change, run_steps
 from wardhouse.sources.extracts import Tables
 from wardhouse.sources.tables import Table
 from wardhouse.warehouse.model import Fact, TableModel
@@ -33,32 +29,33 @@ def change_journal(warehouse: Warehouse, fact: Fact) -> Table:
 
 def capture_changes(sources: Tables, warehouse: Warehouse, fact: Fact) -> Table:
     """Catch up on a fact and its dimensions; each load journals its changes, then applies them."""
-    history = ExtractHistory.of(sources, fact.with_parents)
-    journal = change_journal(warehouse, fact)
+    tables, journal = fact.with_parents, change_journal(warehouse, fact)
+    history = load.ExtractHistory.of(sources, tables)
     warehouse.create()
-    for day in history.load_dates:
-        pending = pending_steps(warehouse, day, fact.with_parents)
-        mirror = merge_candidates(history.due_on(day), warehouse, day)
+    load.restate_late(history, warehouse, False, tables)
+    for day in load.days_to_load(history, warehouse, tables):
+        extracts = history.due_on(day)
+        mirror = load.merge_candidates(extracts, warehouse, day, spare_facts=True)
         candidate = partial(_through_journal, warehouse, journal, day, mirror)
+        pending = load.pending_steps(extracts, warehouse, day, tables)
         run_steps(warehouse, day, candidate, tables=pending)
     return journal
 
 
 def _through_journal(
     warehouse: Warehouse, journal: Table, day: date, mirror: Candidate, model: TableModel
-) -> DataFrame | None:
-    """The journal's quarantine receives the rows that the fact had to reject."""
-    wanted = mirror(model)
-    if not isinstance(model, Fact):
-        return wanted
-    table = warehouse.tables[model.name]
-    stored = table.read()
-    refused = [rejected(wanted)] if REJECT_REASON in wanted.columns else []
-    keys = list(model.constraints.foreign_keys)
-    changes = mirror_changes(
-        stored, accepted(wanted) if refused else wanted, model.key, keys, [model.measure]
-    ).selectExpr(f"DATE '{day}' AS load_date", "*")
-    # Labelled by the state they start from, so that a retry replaces its own entries.
-    entries = journal.draft(union_by_name([changes, *refused]), f"after-{table.commit_count}")
-    journal.commit(entries, keep=journal.current.parts)
-    return apply_changes(stored, journal.read(entries), model.key)
+) -> Change:
+    """Only the months that differ are compared, and only they have the changes applied."""
+
+    def apply(stored: DataFrame, wanted: DataFrame) -> DataFrame:
+        refused = [rejected(wanted)] if REJECT_REASON in wanted.columns else []
+        keys = list(model.constraints.foreign_keys)
+        changes = mirror_changes(
+            stored, accepted(wanted) if refused else wanted, model.key, keys, [model.measure]
+        ).selectExpr(f"DATE '{day}' AS load_date", "*")
+        # Labelled by the state they start from, so that a retry replaces its own entries.
+        entries = journal.draft(changes, f"after-{warehouse.tables[model.name].commit_count}")
+        journal.commit(entries, keep=journal.current.parts)
+        return union_by_name([apply_changes(stored, journal.read(entries), model.key), *refused])
+
+    return replace(mirror(model), apply=apply)

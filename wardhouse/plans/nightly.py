@@ -5,18 +5,18 @@ from __future__ import annotations
 from datetime import date
 
 from wardhouse.intake.store import OperationalStore
-from wardhouse.monitoring.dashboard import refresh_dashboard
 from wardhouse.plans.intake import run_intake
-from wardhouse.plans.load import ExtractHistory, load_extracts
+from wardhouse.plans.load import Extract, ExtractHistory, load_newest
 from wardhouse.plans.publish import Publication, publish_reports
-from wardhouse.sources.extracts import Tables
+from wardhouse.sources.extracts import Sources
 from wardhouse.warehouse.model import TABLES
 from wardhouse.warehouse.store import Warehouse
+from wardhouse.warehouse.views import open_views, store_views
 
 
 def run_night(
     drop_folder: str,
-    sources: Tables,
+    sources: Sources,
     store: OperationalStore,
     warehouse: Warehouse,
     destination: str,
@@ -27,16 +27,19 @@ def run_night(
     The warehouse gets its patients and visits from the tables that intake has just written, and
     the rest from the sources' newest extracts. No stage changes anything when it runs a second
     time, so after a stop at any point the night is simply run again. All stages write to the
-    warehouse's log, so that the dashboards show the whole night.
+    warehouse's log, which the view ``run_log`` shows. The views are stored with the warehouse, and
+    those that cost nothing to declare are also opened in this session.
     """
     run_intake(drop_folder, sources, store, warehouse.log)
+    dated = f"DATE '{load_date}' AS extract_date"
     tonight = {
-        name: table.read().selectExpr("*", f"DATE '{load_date}' AS extract_date")
+        name: Extract(load_date, table.read().selectExpr("*", dated))
         for name, table in (("patients", store.patients), ("visits", store.visits))
     }
     others = ExtractHistory.of(sources, [model for model in TABLES if model.source not in tonight])
-    load_extracts(others.newest(load_date) | tonight, warehouse, load_date)
+    load_newest(others.newest(load_date) | tonight, warehouse, load_date)
     with warehouse.log.step("documents"):
         published = publish_reports(warehouse, destination)
-    refresh_dashboard(warehouse, warehouse.log.read(), sources["etl_jobs"], sources["job_steps"])
+    store_views(warehouse, sources)
+    open_views(warehouse.spark, warehouse.folder, ["log_view", "row_counts", "run_log"])
     return published

@@ -1,4 +1,9 @@
-"""Reading from and writing to a relational database over JDBC."""
+"""Reading from and writing to a relational database over JDBC.
+
+JDBC passes wall-clock times through the zone of the JVM, which would move those in the hour that
+daylight saving skips. Unless that zone has a fixed offset, timestamps are therefore written as ISO
+text, and reading a timestamp column is refused.
+"""
 
 from __future__ import annotations
 
@@ -8,11 +13,12 @@ from dataclasses import dataclass, field
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardhouse.session import scratch_folder
 
 SETTINGS_PREFIX = "spark.wardhouse.jdbc."
-URL_SETTING = f"{SETTINGS_PREFIX}url"
+SCHEDULING_PREFIX = "spark.wardhouse.scheduling.jdbc."
 
 _READ_OPTIONS = {"fetchsize": "10000", "preferTimestampNTZ": "true"}
 _WRITE_OPTIONS = {"batchsize": "10000"}
@@ -31,18 +37,18 @@ class Database:
     connections: int = 8
 
     @classmethod
-    def from_settings(cls, spark: SparkSession) -> Database:
-        """The database that the session's ``spark.wardhouse.jdbc.*`` settings describe.
+    def from_settings(cls, spark: SparkSession, prefix: str = SETTINGS_PREFIX) -> Database:
+        """The database that the session's settings with that prefix describe.
 
         They are ``url``, ``connections`` and any JDBC options.
         """
         settings = {
-            name.removeprefix(SETTINGS_PREFIX): value
+            name.removeprefix(prefix): value
             for name, value in spark.conf.getAll.items()
-            if name.startswith(SETTINGS_PREFIX)
+            if name.startswith(prefix)
         }
         if "url" not in settings:
-            raise RuntimeError(f"Set {URL_SETTING} to a database that all executors can reach.")
+            raise RuntimeError(f"Set {prefix}url to a database that all executors can reach.")
         url, connections = settings.pop("url"), int(settings.pop("connections", cls.connections))
         return cls(spark, url, settings, connections)
 
@@ -58,12 +64,12 @@ class Database:
         return cls(spark, f"jdbc:derby:{folder}/patients;create=true")
 
     @classmethod
-    def default(cls, spark: SparkSession) -> Database:
+    def default(cls, spark: SparkSession, prefix: str = SETTINGS_PREFIX) -> Database:
         """The database in the settings. A single-process session without one gets its own."""
         in_one_process = spark.sparkContext.master.partition("[")[0] == "local"
-        if in_one_process and not spark.conf.get(URL_SETTING, None):
+        if in_one_process and not spark.conf.get(f"{prefix}url", None):
             return cls.embedded(spark)
-        return cls.from_settings(spark)
+        return cls.from_settings(spark, prefix)
 
     def quote(self, column: str) -> str:
         """A column name as this database's SQL spells it."""
@@ -73,12 +79,15 @@ class Database:
     def replace_table(self, table: str, rows: DataFrame) -> None:
         """Recreate a table with the columns and types of ``rows``, and fill it in batches."""
         options = {**_WRITE_OPTIONS, "numPartitions": str(self.connections), **self.options}
+        if self._shifting_zone(rows):
+            rows = rows.withColumns({name: F.col(name).cast("string") for name in _times(rows)})
         rows.write.jdbc(self.url, table, "overwrite", options)
 
     def read_query(self, query: str) -> DataFrame:
         """The result of a query that the database runs, over one connection."""
         options = {**_READ_OPTIONS, **self.options}
-        return self.spark.read.load(format="jdbc", url=self.url, query=query, **options)
+        rows = self.spark.read.load(format="jdbc", url=self.url, query=query, **options)
+        return self._unshifted(rows)
 
     def read_table(self, table: str, split_on: str) -> DataFrame:
         """A table, read in parallel in ranges of a whole-number column.
@@ -94,24 +103,44 @@ class Database:
             f"{column} >= {cuts[-1]}",
         ]
         options = {**_READ_OPTIONS, **self.options}
-        return self.spark.read.jdbc(self.url, table, predicates=predicates, properties=options)
+        rows = self.spark.read.jdbc(self.url, table, predicates=predicates, properties=options)
+        return self._unshifted(rows)
+
+    def _unshifted(self, rows: DataFrame) -> DataFrame:
+        if zone := self._shifting_zone(rows):
+            raise RuntimeError(
+                f"A JVM in {zone} could move the times in {', '.join(_times(rows))}. Start Spark's "
+                "JVMs with -Duser.timezone=UTC, or read a view that gives those times as text."
+            )
+        return rows
+
+    def _shifting_zone(self, rows: DataFrame) -> str | None:
+        """If the rows have timestamps, a zone of the executors' JVMs whose offset has changed."""
+        if not _times(rows):
+            return None
+        tasks = self.spark.range(self.spark.sparkContext.defaultParallelism)
+        zones = tasks.selectExpr("java_method('java.time.ZoneId', 'systemDefault')").collect()
+        named = self.spark._jvm.java.time.ZoneId.of
+        return next((z for (z,) in set(zones) if not named(z).getRules().isFixedOffset()), None)
 
     def _cuts(self, table: str, column: str) -> list[int]:
         """Divide crowded ranges again and again, until none holds over twice its share."""
         cuts: set[int] = set()
-        while True:
-            ranges = self._range_sizes(table, column, sorted(cuts))
-            share = sum(size for _, _, size in ranges) / self.connections
+        ranges = self._range_sizes(table, column, f"{column} IS NOT NULL", [])
+        share = sum(size for _, _, size in ranges) / self.connections
+        while crowded := [(a, b, size) for a, b, size in ranges if a < b and size >= 2 * share]:
             finer = set()
-            for low, high, size in ranges:
-                if low < high and size >= 2 * share:
-                    pieces = math.floor(size / share)
-                    finer |= {low + 1 + (high - low) * n // pieces for n in range(1, pieces)}
-            if not finer:
-                return sorted(cuts)
+            for low, high, size in crowded:
+                pieces = math.floor(size / share)
+                finer |= {low + 1 + (high - low) * n // pieces for n in range(1, pieces)}
             cuts |= finer
+            inside = " OR ".join(f"{column} BETWEEN {low} AND {high}" for low, high, _ in crowded)
+            ranges = self._range_sizes(table, column, inside, sorted(cuts))
+        return sorted(cuts)
 
-    def _range_sizes(self, table: str, column: str, cuts: list[int]) -> list[tuple[int, ...]]:
+    def _range_sizes(
+        self, table: str, column: str, condition: str, cuts: list[int]
+    ) -> list[tuple[int, ...]]:
         """The least value, greatest value and row count between cuts, counted by the database."""
         rows, grouping = f"SELECT {column} AS val", ""
         if cuts:
@@ -119,6 +148,10 @@ class Database:
             rows, grouping = f"{rows}, CASE {cases} ELSE -1 END AS piece", "GROUP BY piece"
         query = (
             "SELECT MIN(val) AS low_val, MAX(val) AS high_val, COUNT(*) AS row_total "
-            f"FROM ({rows} FROM {table} WHERE {column} IS NOT NULL) vals {grouping}"
+            f"FROM ({rows} FROM {table} WHERE {condition}) vals {grouping}"
         )
         return [tuple(map(int, row)) for row in self.read_query(query).collect() if row[2]]
+
+
+def _times(rows: DataFrame) -> list[str]:
+    return [name for name, kind in rows.dtypes if kind == "timestamp_ntz"]

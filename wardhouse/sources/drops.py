@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from wardhouse.functions.cells import header_line, split_cells, split_lines
 from wardhouse.functions.text import file_name, parent_folder
 from wardhouse.operators.frames import computed_once
+from wardhouse.sources.filesystems import arrow_uri
 from wardhouse.sources.folders import Folder
 
 # Characters 9 to 11 of a file's name tell its feed.
@@ -41,7 +42,9 @@ FEED_HEADERS = {
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _LINES_PER_BLOCK = 1024
 
-# In a restored folder, these stand for an empty name and lead the rest of an overlong one.
+# A restored folder holds this file. Its names are escaped: ``%XX`` stands for that byte of UTF-8,
+# and two more codes for an empty name and before the rest of an overlong one.
+_RESTORED = "_RESTORED"
 _NO_NAME, _CONTINUED = "%-", "%~"
 _LONGEST_NAME = 200
 
@@ -51,22 +54,28 @@ def read_drop_folder(
 ) -> DataFrame:
     """``file_path``, ``landed_at`` and ``content`` of the non-empty files anywhere under a folder.
 
-    With a ``feed``, other files aren't opened. Paths are relative to the folder. ``%XX`` in a name
-    stands for that byte of UTF-8, so a site can have a name that the file system couldn't hold.
+    With a ``feed``, other files aren't opened. Paths are relative to the folder and as written.
+    Every folder is read, whatever its name; a file whose own name starts with ``.`` or ``_`` counts
+    as still being uploaded. A stream takes an unseen file however old it is.
     """
+    root = Folder(spark, folder)
+    # Spark's listing passes over folders that start with . or _, unless the path itself names them.
+    hidden = ",".join(f"{'/*' * level}/[._]*" for level in range(root.depth() + 1))
     reader = spark.readStream if streaming else spark.read
     files = reader.load(
-        folder,
+        f"{root.uri}{{,{hidden}}}",
         "binaryFile",
         _BINARY_FILE_SCHEMA,
         recursiveFileLookup=True,
         pathGlobFilter=f"{{*{FEED_CODES[feed]}*,{_CONTINUED}*}}" if feed else "*",
+        maxFileAge="36500d",
     )
-    relative = F.substr("path", F.lit(len(Folder(spark, folder).uri) + 2))
-    path = F.regexp_replace(relative, f"{_NO_NAME}|/{_CONTINUED}", "")
-    decoded = F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    path = F.substr("path", F.lit(len(root.uri) + 2))
+    if root.holds(_RESTORED):
+        joined = F.regexp_replace(path, f"{_NO_NAME}|/{_CONTINUED}", "")
+        path = F.coalesce(F.try_url_decode(F.replace(joined, F.lit("+"), F.lit("%2B"))), path)
     return files.select(
-        F.coalesce(decoded, path).alias("file_path"),
+        path.alias("file_path"),
         F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
         F.col("content").cast("string").alias("content"),
     )
@@ -79,11 +88,13 @@ def restore_drop_folder(files: DataFrame, folder: str) -> None:
     file gets its name only once it is complete, so a retried task does no harm.
     """
     target = Folder(files.sparkSession, folder)
-    target.create()
-    root = target.uri.removeprefix("file:")
+    root = arrow_uri(target.uri)
+    if not target.holds(_RESTORED):
+        target.add_text(_RESTORED, "")
 
     # This function needs nothing from the library, so executors don't have to import it.
     def write_files(rows):
+        import functools
         import posixpath
         import re
         import uuid
@@ -96,10 +107,11 @@ def restore_drop_folder(files: DataFrame, folder: str) -> None:
             return f"/{_CONTINUED}".join(re.findall(f".{{1,{_LONGEST_NAME}}}", name)) or _NO_NAME
 
         file_system, base = FileSystem.from_uri(root)
+        create_once = functools.cache(file_system.create_dir)
         for file_path, content in rows:
             path = posixpath.join(base, *map(escape, file_path.split("/")))
             partial = f"{posixpath.dirname(path)}/.{uuid.uuid4().hex}"
-            file_system.create_dir(posixpath.dirname(path))
+            create_once(posixpath.dirname(path))
             with file_system.open_output_stream(partial, compression=None) as stream:
                 stream.write(content.encode())
             file_system.move(partial, path)

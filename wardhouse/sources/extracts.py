@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 Tables = Mapping[str, DataFrame]
 
@@ -61,13 +62,15 @@ class Sources(Mapping[str, DataFrame]):
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self._folder = folder
+        self.folder = folder
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            reader = self._spark.read.schema(SOURCE_SCHEMAS[name])
-            self._opened[name] = reader.parquet(f"{self._folder}/{name}.parquet")
+            schema = StructType.fromDDL(SOURCE_SCHEMAS[name])
+            rows = self._spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
+            # Where a table is partitioned by its date, Spark puts that column last.
+            self._opened[name] = rows if rows.columns == schema.names else rows.select(schema.names)
         return self._opened[name]
 
     def __iter__(self) -> Iterator[str]:

@@ -6,6 +6,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# The folders that this process has named for its own output. Nothing else is ever removed.
+_OWN_FOLDERS: set[str] = set()
+
 
 class Folder:
     """A folder, which need not exist yet."""
@@ -52,6 +55,31 @@ class Folder:
         if self.holds(name) or not self._files.rename(draft, self._path(name)):
             raise FileExistsError(f"{self.uri}/{name}")
 
+    def move(self, name: str, new_name: str) -> None:
+        """Give a file or folder another name, which must be free."""
+        self._files.mkdirs(self._path(new_name).getParent())
+        if self.holds(new_name) or not self._files.rename(self._path(name), self._path(new_name)):
+            raise OSError(f"Couldn't move {self.uri}/{name} to {new_name}.")
+
+    def own_name(self, prefix: str) -> str:
+        """A unique name for a folder that this run is about to write, and may later discard."""
+        name = f"{prefix}-{uuid.uuid4().hex}"
+        _OWN_FOLDERS.add(f"{self.uri}/{name}")
+        return name
+
+    def discard(self, name: str) -> None:
+        """Remove a folder of this run's own, or a part of one. Any other is left alone."""
+        path = f"{self.uri}/{name}"
+        if path in _OWN_FOLDERS or path.rpartition("/")[0] in _OWN_FOLDERS:
+            self._files.delete(self._path(name), True)
+
+    def depth(self) -> int:
+        """How many levels of folders and files lie below this one."""
+        levels = 0
+        while self._files.globStatus(self._path("*/" * levels + "*")):
+            levels += 1
+        return levels
+
     def make_temporary(self, name: str) -> str:
         """Create a new folder inside this one, which is removed when the application ends."""
         if self.holds(name):

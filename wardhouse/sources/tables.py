@@ -3,38 +3,27 @@
 Plain files offer no transaction, and Spark can't overwrite a folder that the same job reads. So
 every write goes to a new folder, and a small numbered JSON file then names the folders that make
 up the table. Readers follow the highest number: a job that dies halfway leaves the old rows in
-place, and a DataFrame keeps the rows it was opened on. A table has one writer at a time. Nothing
-is ever deleted; :meth:`Table.unused_folders` tells a retention job what it may remove.
+place, and a DataFrame keeps the rows it was opened on until the table is tidied. A table has one
+writer at a time.
 """
 
 from __future__ import annotations
 
 import json
-import uuid
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardhouse.operators.constraints import REJECT_REASON, REJECT_SCHEMA, SOURCE_ROW
+from wardhouse.operators.constraints import REJECT_REASON, REJECT_SCHEMA, is_rejected
 from wardhouse.operators.frames import empty_frame
 from wardhouse.sources.folders import Folder
 
 _VERSIONS = "_versions"
-
-
-@dataclass(frozen=True)
-class FileFormat:
-    """A Spark data source with the options to write it and to read it."""
-
-    name: str
-    write_options: Mapping[str, str] = field(default_factory=dict)
-    read_options: Mapping[str, str] = field(default_factory=dict)
-
-
-PARQUET = FileFormat("parquet")
+_REJECTED = "rejected"
 
 
 @dataclass(frozen=True)
@@ -50,20 +39,18 @@ class Version:
     rejects: Mapping[str, str | None] = field(default_factory=dict)
     notes: Mapping[str, Any] = field(default_factory=dict)
 
+    def renamed(self, label: str, new_label: str) -> Version:
+        """The same version with another label for one of its parts, if it has that part."""
+        parts = {new_label if key == label else key: at for key, at in self.parts.items()}
+        return Version(parts, self.rejects, self.notes)
+
 
 class Table:
     """A typed table in a folder, together with its quarantine."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType | str,
-        file_format: FileFormat = PARQUET,
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
         self.spark = spark
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.file_format = file_format
         self._folder = Folder(spark, path)
         self._seen = (0, Version())
 
@@ -85,10 +72,20 @@ class Table:
         """The rows of the current version, or of a draft."""
         return self._load(self.folders(version), self.schema)
 
+    def read_parts(self, labels: Iterable[str]) -> DataFrame:
+        """The rows of those current parts that have one of the labels."""
+        return self._load(self._uris(map(self.current.parts.get, labels)), self.schema)
+
     def rejects(self, version: Version | None = None) -> DataFrame:
         """The quarantined rows: the reason, and the row as it arrived, in JSON."""
         return self._load(self._uris((version or self.current).rejects.values()), REJECT_SCHEMA)
 
+    def typed(self, rows: DataFrame, *more: Column) -> DataFrame:
+        """The table's columns in its types, then the quarantine's if the rows have them."""
+        casts = (f"CAST(`{c.name}` AS {c.dataType.simpleString()}) `{c.name}`" for c in self.schema)
+        reasons = REJECT_SCHEMA.names if REJECT_REASON in rows.columns else ()
+        return rows.select(*map(F.expr, casts), *reasons, *more)
+
     def draft(self, rows: DataFrame, label: str = "all") -> Version:
         """Write rows that no reader sees until they are committed.
 
@@ -96,16 +93,19 @@ class Table:
         replace those quarantined under the same ``label``, so a repeated load doubles nothing.
         """
         if REJECT_REASON not in rows.columns:
-            return Version({label: self._write(rows.selectExpr(*self._typed_columns()))})
-        verdict = f"{REJECT_REASON} IS NOT NULL AS rejected"
-        screened = rows.selectExpr(*self._typed_columns(), REJECT_REASON, SOURCE_ROW, verdict)
-        written = self._write_by(screened, "rejected")
-        parts = {label: written["false"]} if "false" in written else {}
-        return Version(parts, {label: written.get("true")})
+            return Version({label: self._write(self.typed(rows))})
+        written = self._write_by(self._with_part(rows, F.lit("accepted"), "part"), "part", label)
+        return written.renamed("accepted", label)
+
+    def draft_by(self, rows: DataFrame, part: Column, label: str = "all") -> Version:
+        """Write a draft with one part for each value of a named column of plain words or numbers.
 
-    def draft_by(self, rows: DataFrame, column: str) -> Version:
-        """Write a draft with one part for each value of an extra, whole-number ``column``."""
-        return Version(self._write_by(rows.selectExpr(*self._typed_columns(), column), column))
+        The values are the parts' labels. A small part becomes one file and a large one is spread
+        over many tasks. Rejected rows are quarantined under ``label``.
+        """
+        [name] = rows.select(part).columns
+        balanced = self._with_part(rows, part, name).hint("rebalance", name)
+        return self._write_by(balanced, name, label)
 
     def commit(self, draft: Version, keep: Iterable[str] = (), **notes: Any) -> None:
         """Make the draft current, along with those current parts whose labels are in ``keep``."""
@@ -133,21 +133,23 @@ class Table:
         """Make the table and its quarantine empty, creating the table if need be."""
         self._add_version(Version())
 
+    def tidy(self) -> None:
+        """Remove the unused folders that this run wrote, once nothing reads or writes them."""
+        for name in self._unused():
+            self._folder.discard(name)
+
     def unused_folders(self) -> list[str]:
         """Folders of older versions and failed drafts. Ask only while nothing is writing."""
+        return self._uris(self._unused())
+
+    def _unused(self) -> list[str]:
         current = self.current
         used = {*current.parts.values(), *current.rejects.values()}
         split = {folder.split("/")[0] for folder in used if "/" in folder}
-        present = set(self._folder.names()) - split - {_VERSIONS}
+        present = {name for name in self._folder.names() if name.startswith("rows-")} - split
         for name in split:
             present |= {f"{name}/{part}" for part in self._folder.names(name) if "=" in part}
-        return self._uris(sorted(present - used))
-
-    def _typed_columns(self) -> list[str]:
-        return [
-            f"CAST(`{column.name}` AS {column.dataType.simpleString()}) AS `{column.name}`"
-            for column in self.schema
-        ]
+        return sorted(present - used)
 
     def _uris(self, names: Iterable[str | None]) -> list[str]:
         return [f"{self._folder.uri}/{name}" for name in names if name]
@@ -155,19 +157,24 @@ class Table:
     def _load(self, folders: list[str], schema: StructType) -> DataFrame:
         if not folders:
             return empty_frame(self.spark, schema)
-        options = self.file_format.read_options
-        return self.spark.read.load(folders, self.file_format.name, schema, **options)
+        return self.spark.read.schema(schema).parquet(*folders)
 
     def _write(self, rows: DataFrame, partition_by: str | None = None) -> str:
-        name = f"rows-{uuid.uuid4().hex}"
-        path, options = f"{self._folder.uri}/{name}", self.file_format.write_options
-        rows.write.save(path, self.file_format.name, partitionBy=partition_by, **options)
+        name = self._folder.own_name("rows")
+        rows.write.parquet(f"{self._folder.uri}/{name}", partitionBy=partition_by)
         return name
 
-    def _write_by(self, rows: DataFrame, column: str) -> dict[str, str]:
+    def _with_part(self, rows: DataFrame, part: Column, name: str) -> DataFrame:
+        if REJECT_REASON in rows.columns:
+            part = F.when(is_rejected(), _REJECTED).otherwise(part.cast("string"))
+        return self.typed(rows, part.alias(name))
+
+    def _write_by(self, rows: DataFrame, column: str, label: str) -> Version:
         name, prefix = self._write(rows, column), f"{column}="
-        parts = [part for part in self._folder.names(name) if part.startswith(prefix)]
-        return {part.removeprefix(prefix): f"{name}/{part}" for part in parts}
+        found = [part for part in self._folder.names(name) if part.startswith(prefix)]
+        parts = {part.removeprefix(prefix): f"{name}/{part}" for part in found}
+        rejects = {label: parts.pop(_REJECTED, None)} if REJECT_REASON in rows.columns else {}
+        return Version(parts, rejects)
 
     def _newest(self) -> tuple[int, Version]:
         number = self._seen[0]

@@ -16,6 +16,7 @@ from wardhouse.functions.temporal import day_of, hours_worked, is_midnight
 from wardhouse.operators.constraints import screen
 from wardhouse.operators.dimensions import Versioned, current_versions
 from wardhouse.operators.lookups import lookup
+from wardhouse.operators.skew import KeyProfile
 from wardhouse.sources.extracts import Tables
 from wardhouse.warehouse.calendar import CALENDAR, Calendar
 from wardhouse.warehouse.conform import UNKNOWN_DOCTOR_ID
@@ -47,26 +48,40 @@ def members(tables: Tables, dimension: Dimension, current_only: bool = False) ->
     return rows.toDF(*(prefix + name.removeprefix(prefix) for name in rows.columns))
 
 
-def match_visits(visits: DataFrame, tables: Tables, calendar: Calendar = CALENDAR) -> DataFrame:
+def source_keys(fact: Fact, extract: DataFrame) -> KeyProfile:
+    """The profile of the business ids by which an extract's rows find their members."""
+    ids = extract.withColumns(_visit_ids()) if fact is FACT_VISITS else extract
+    return KeyProfile(ids, *(dimension.policy.id_column for dimension in fact.dimensions))
+
+
+def stored_keys(fact: Fact, keyed: DataFrame) -> KeyProfile:
+    """The profile of the surrogate keys by which a fact's rows point to their members."""
+    return KeyProfile(keyed, *(dimension.key for dimension in fact.dimensions))
+
+
+def match_visits(
+    visits: DataFrame, tables: Tables, calendar: Calendar = CALENDAR, keys: KeyProfile | None = None
+) -> DataFrame:
     """Every visit as a wide row, whether or not it finds its day and its members.
 
     A visit takes its patient's current version, whatever its date. ``billed`` is the source's
     charge, and ``charge`` is null where that doesn't fit the fact.
     """
-    rows = own = visits.select(
+    keys = keys or source_keys(FACT_VISITS, visits)
+    rows = visits.withColumns(_visit_ids()).select(
         "visit_id",
         day_of("visit_ts").alias("full_date"),
         calendar.key_of("visit_ts").alias("date_key"),
-        clinic_of("site_id").alias("clinic_id"),
+        "clinic_id",
         "patient_id",
-        F.coalesce("doctor_id", F.lit(UNKNOWN_DOCTOR_ID)).alias("doctor_id"),
+        "doctor_id",
         "procedure_id",
         F.col("charge").alias("billed"),
         F.col("charge").try_cast(FACT_VISITS.columns["charge"]).alias("charge"),
     )
     for dimension in FACT_VISITS.dimensions:
         candidates, found = members(tables, dimension, current_only=True), f"has_{dimension.role}"
-        rows = lookup(rows, candidates, dimension.policy.id_column, found=found, like=own)
+        rows = lookup(rows, candidates, dimension.policy.id_column, found=found, like=keys)
     return rows
 
 
@@ -88,12 +103,16 @@ def screen_visits(matched: DataFrame) -> DataFrame:
 
 
 def loaded_shifts(
-    doctor_shifts: DataFrame, tables: Tables, calendar: Calendar = CALENDAR
+    doctor_shifts: DataFrame,
+    tables: Tables,
+    calendar: Calendar = CALENDAR,
+    keys: KeyProfile | None = None,
 ) -> DataFrame:
     """The worked shifts that belong in the fact, as wide rows. Repeated rows count once.
 
     A shift needs known members and a date that is exactly the midnight of a calendar day.
     """
+    keys = keys or source_keys(FACT_DOCTOR_SHIFTS, doctor_shifts)
     rows = (
         doctor_shifts.where(calendar.contains("shift_date") & is_midnight("shift_date"))
         .select("doctor_shift_id", "shift_date", "clinic_id", "shift_id", "doctor_id")
@@ -103,7 +122,7 @@ def loaded_shifts(
     )
     for dimension in FACT_DOCTOR_SHIFTS.dimensions:
         known = members(tables, dimension)
-        rows = lookup(rows, known, dimension.policy.id_column, "inner", like=doctor_shifts)
+        rows = lookup(rows, known, dimension.policy.id_column, "inner", like=keys)
     return rows.withColumn("hours_worked", hours_worked("shift_start", "shift_end"))
 
 
@@ -114,14 +133,19 @@ def fact_rows(fact: Fact, extract: DataFrame, tables: Tables, calendar: Calendar
     return loaded_shifts(extract, tables, calendar)
 
 
-def widen(keyed: DataFrame, fact: Fact, tables: Tables, calendar: Calendar) -> DataFrame:
-    """Rows that hold a fact's surrogate keys, with the members that those keys point to."""
-    rows = keyed
+def widen(keys: KeyProfile, fact: Fact, tables: Tables, calendar: Calendar) -> DataFrame:
+    """The rows behind some ``stored_keys``, with the members that those keys point to."""
+    rows = keys.rows
     for dimension in fact.dimensions:
-        rows = lookup(rows, members(tables, dimension), dimension.key, "inner", like=keyed)
+        rows = lookup(rows, members(tables, dimension), dimension.key, "inner", like=keys)
     return rows.withColumn("full_date", calendar.day_at("date_key"))
 
 
+def _visit_ids() -> dict[str, Column]:
+    doctor = F.coalesce("doctor_id", F.lit(UNKNOWN_DOCTOR_ID))
+    return {"clinic_id": clinic_of("site_id"), "doctor_id": doctor}
+
+
 def _first_null(reasons: dict[str, str], otherwise: str | None = None) -> Column:
     return first_label({reason: F.isnull(name) for reason, name in reasons.items()}, otherwise)
 

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardhouse.functions.conditions import first_label
+from wardhouse.functions.numeric import money_total
 from wardhouse.functions.temporal import day_of
 from wardhouse.operators.lookups import lookup_as_of
 from wardhouse.operators.numbering import assign_keys
+from wardhouse.sources.extracts import Tables
 from wardhouse.sources.tables import Table
 from wardhouse.warehouse.model import DIM_PATIENTS
 
@@ -42,3 +46,42 @@ def versions_at_visits(visits: DataFrame, versions: DataFrame) -> DataFrame:
         start.alias("version_start_date"),
         *DIM_PATIENTS.policy.tracked,
     )
+
+
+def visits_by_version(warehouse: Tables) -> DataFrame:
+    """Every stored patient version with the number and charges of the visits that point to it."""
+    totals = (
+        warehouse["fact_visits"]
+        .groupBy("patient_key")
+        .agg(F.count("*").alias("visit_count"), money_total("charge", 4).alias("charge_total"))
+    )
+    return (
+        warehouse["dim_patients"]
+        .join(totals, "patient_key", "left")
+        .select("patient_id", "start_date", "end_date", "is_current", "visit_count", "charge_total")
+        .fillna(0, ["visit_count", "charge_total"])
+    )
+
+
+def restated_versions(before: DataFrame, after: DataFrame, extract_date: date | None) -> DataFrame:
+    """How a late extract changed ``visits_by_version``: the versions added, removed or redated."""
+    version = ["patient_id", "start_date"]
+    old, new = (
+        rows.selectExpr(*version, f"end_date AS {age}_end_date", f"visit_count AS {age}_visits")
+        for rows, age in ((before, "old"), (after, "new"))
+    )
+    actions = {
+        "added": F.isnull("old_visits"),
+        "removed": F.isnull("new_visits"),
+        "redated": F.expr("old_end_date IS DISTINCT FROM new_end_date"),
+    }
+    changes = old.join(new, version, "full").select(
+        F.lit(extract_date).cast("date").alias("extract_date"),
+        *version,
+        first_label(actions).alias("action"),
+        "old_end_date",
+        "new_end_date",
+        "old_visits",
+        "new_visits",
+    )
+    return changes.where("action IS NOT NULL").fillna(0, ["old_visits", "new_visits"])

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from wardhouse.functions.text import DELETED_MARK
 from wardhouse.operators.audit import Constraints
 from wardhouse.operators.constraints import Rule, max_lengths, one_of, rejected, required
-from wardhouse.operators.dimensions import Overwriting, Versioned
+from wardhouse.operators.dimensions import Overwriting, Versioned, with_stored_keys
 from wardhouse.operators.frames import union_by_name
 from wardhouse.warehouse import conform
 
@@ -67,6 +67,11 @@ class Dimension(TableModel):
         members = self.policy.with_keys(self.policy.replay(screened))
         return union_by_name([members, rejected(screened)])
 
+    def restate(self, stored: DataFrame, extracts: DataFrame, late: DataFrame) -> DataFrame:
+        """The members after all extracts, keeping their keys, and the rejects of the late ones."""
+        members = with_stored_keys(self.policy, self.replay(extracts), stored)
+        return union_by_name([members, rejected(self.conform(late))])
+
     def replay(self, extracts: DataFrame) -> DataFrame:
         """The members after all of the source's extracts, without surrogate keys."""
         return self.policy.replay(self.conform(extracts))

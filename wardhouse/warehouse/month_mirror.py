@@ -36,11 +36,11 @@ class MonthMirror:
         entries = self.journal.draft(tally, f"after-{self.visits.commit_count}")
         changed = self.journal.read(entries).where("rewritten").select("month_id")
         months = [row.month_id for row in changed.collect()]
-        fresh = extract.withColumn("month_id", visit_month()).where(F.col("month_id").isin(months))
-        # Ranges keep a small month in one or two files and spread a large one over many tasks.
-        draft = self.visits.draft_by(fresh.repartitionByRange("month_id", "visit_id"), "month_id")
+        fresh = extract.where(visit_month().isin(months))
+        draft = self.visits.draft_by(fresh, visit_month().alias("month_id"))
         self.journal.commit(entries, keep=self.journal.current.parts)
         self.visits.commit(draft, keep=self.visits.current.parts.keys() - set(map(str, months)))
+        self.visits.tidy()
 
     def _compare(self, extract: DataFrame) -> DataFrame:
         values = F.struct(*(name for name in self.visits.schema.names if name != "visit_id"))

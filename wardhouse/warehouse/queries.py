@@ -181,4 +181,4 @@ def _stored_fact(spark: SparkSession, folder: str, fact: model.Fact) -> DataFram
 def _journalled(spark: SparkSession, folder: str, fact: model.Fact) -> DataFrame:
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
     journal = capture_changes(Sources(spark, folder), warehouse, fact)
-    return facts.widen(journal.read(), fact, warehouse, warehouse.calendar)
+    return facts.widen(facts.stored_keys(fact, journal.read()), fact, warehouse, warehouse.calendar)

@@ -8,10 +8,12 @@ from __future__ import annotations
 from abc import abstractmethod
 from collections import ChainMap
 from collections.abc import Iterator, Mapping
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardhouse.monitoring.load_log import LoadLog
+from wardhouse.operators.skew import KeyProfile
 from wardhouse.operators.snapshots import latest_extract
 from wardhouse.sources.extracts import Tables
 from wardhouse.sources.tables import Table
@@ -36,6 +38,14 @@ class Star(Mapping[str, DataFrame]):
         ``extended`` gives dimensions, by name, with further columns for the rows to take along.
         """
 
+    @abstractmethod
+    def profile(self, fact: Fact) -> KeyProfile:
+        """The hot keys of the fact's links to its members, which all joins of the fact share."""
+
+    @abstractmethod
+    def link(self, dimension: Dimension) -> str:
+        """The column by which a fact row finds its member of the dimension."""
+
     def __iter__(self) -> Iterator[str]:
         return iter(_MODELS)
 
@@ -59,22 +69,37 @@ class Warehouse(Star):
             model.name: Table(spark, f"{folder}/{model.name}", model.schema) for model in TABLES
         }
         self.log = LoadLog(spark, f"{folder}/etl_log", job_id)
+        self._profiles: dict[tuple[str, int], KeyProfile] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.tables[name].read()
 
     def wide(self, fact: Fact, **extended: DataFrame) -> DataFrame:
-        return facts.widen(self[fact.name], fact, ChainMap(extended, self), self.calendar)
+        return facts.widen(self.profile(fact), fact, ChainMap(extended, self), self.calendar)
+
+    def profile(self, fact: Fact) -> KeyProfile:
+        state = (fact.name, self.tables[fact.name].commit_count)
+        if state not in self._profiles:
+            self._profiles[state] = facts.stored_keys(fact, self[fact.name])
+        return self._profiles[state]
+
+    def link(self, dimension: Dimension) -> str:
+        return dimension.key
+
+    def notes(self, name: str) -> Mapping[str, Any]:
+        """What the last load recorded together with a table's rows."""
+        return self.tables[name].current.notes
 
     def row_count(self, name: str) -> int:
         """A table's size, as the load that wrote it counted it."""
-        return self.tables[name].current.notes.get("row_count", 0)
+        return self.notes(name).get("row_count", 0)
 
     def create(self, reset: bool = False) -> None:
         """Create the missing tables, empty. With ``reset``, empty the others too, log included."""
         for table in (*self.tables.values(), self.log.table):
             if reset or table.commit_count == 0:
                 table.clear()
+                table.tidy()
 
 
 class Replay(Star):
@@ -87,6 +112,7 @@ class Replay(Star):
         super().__init__(spark, calendar)
         self.sources = sources
         self._plans: dict[str, DataFrame] = {}
+        self._profiles: dict[str, KeyProfile] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._plans:
@@ -94,10 +120,20 @@ class Replay(Star):
         return self._plans[name]
 
     def wide(self, fact: Fact, **extended: DataFrame) -> DataFrame:
-        extract, tables = latest_extract(self.sources[fact.source]), ChainMap(extended, self)
+        extract = latest_extract(self.sources[fact.source])
+        inputs = (extract, ChainMap(extended, self), self.calendar, self.profile(fact))
         if fact is FACT_VISITS:
-            return facts.loaded_visits(facts.match_visits(extract, tables, self.calendar))
-        return facts.loaded_shifts(extract, tables, self.calendar)
+            return facts.loaded_visits(facts.match_visits(*inputs))
+        return facts.loaded_shifts(*inputs)
+
+    def profile(self, fact: Fact) -> KeyProfile:
+        if fact.name not in self._profiles:
+            extract = latest_extract(self.sources[fact.source])
+            self._profiles[fact.name] = facts.source_keys(fact, extract)
+        return self._profiles[fact.name]
+
+    def link(self, dimension: Dimension) -> str:
+        return dimension.policy.id_column
 
     def _plan(self, model: TableModel) -> DataFrame:
         if isinstance(model, Dimension):
