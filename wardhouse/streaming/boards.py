@@ -14,7 +14,6 @@ from wardhouse.monitoring.log_reports import is_error
 from wardhouse.monitoring.run_history import FAILURE, decode_steps
 from wardhouse.operators.constraints import accepted
 from wardhouse.operators.lookups import lookup
-from wardhouse.operators.merges import overwrite_by_key
 from wardhouse.sources.tables import Table
 from wardhouse.streaming.runner import (
     AVAILABLE_NOW,
@@ -70,22 +69,30 @@ def count_log_hours(
 ) -> StreamingQuery:
     """Keep the log entries and errors of each action and clock hour.
 
-    Spark's state holds one row per hour and action, and passes on those that a batch changes.
+    A batch is added to the stored counts, so an entry counts however late it comes, and Spark keeps
+    no state that would grow with the hours.
     """
-    hourly = (
-        log.groupBy(F.window("logged_at", "1 hour"), match_key("etl_action").alias("etl_action"))
-        .agg(
-            F.count("*").alias("entry_count"),
-            F.count_if(is_error()).alias("error_count"),
-            F.max(F.when(is_error(), F.col("logged_at"))).alias("last_error_at"),
-        )
-        .withColumn("hour_start", F.col("window.start"))
-    )
 
-    def updated(changed: DataFrame) -> DataFrame:
-        return overwrite_by_key(counts.read(), changed, ["hour_start", "etl_action"])
+    def added_up(batch: DataFrame) -> DataFrame:
+        entries = batch.select(
+            F.window("logged_at", "1 hour")["start"].alias("hour_start"),
+            match_key("etl_action").alias("etl_action"),
+            F.lit(1).alias("entry_count"),
+            is_error().eqNullSafe(True).cast("int").alias("error_count"),
+            F.when(is_error(), F.col("logged_at")).alias("last_error_at"),
+        )
+        return (
+            counts.read()
+            .unionByName(entries)
+            .groupBy("hour_start", "etl_action")
+            .agg(
+                F.sum("entry_count").alias("entry_count"),
+                F.sum("error_count").alias("error_count"),
+                F.max("last_error_at").alias("last_error_at"),
+            )
+        )
 
-    return stream_into(counts, hourly, updated, checkpoint, trigger)
+    return stream_into(counts, log, added_up, checkpoint, trigger)
 
 
 def track_job_status(
@@ -109,7 +116,7 @@ def track_job_status(
         first_time = seen.draft(_unseen(batch, seen.read()), label)
         # The board commits first: until ``seen`` follows, a replay finds the same rows new.
         if not has_taken(board, label):
-            board.replace(_with_runs(board.read(), seen.read(first_time), jobs), batch=label)
+            board.replace(_with_runs(board.read(), seen.read(first_time), jobs), batch=label).tidy()
         seen.commit(first_time, keep=seen.current.parts, batch=label)
 
     return start_stream(steps, update, checkpoint, trigger)

@@ -2,7 +2,8 @@
 
 A replay delivers all of a table's rows, unchanged, to an inbox in two instalments. The stream
 stops after the first and restarts from its checkpoint for the second. Apart from the patient
-extracts, which must keep their order, the instalments are mixed in time, so much arrives late.
+extracts and the pickup's nights, which must keep their order, the instalments are mixed in time, so
+much arrives late.
 """
 
 from __future__ import annotations
@@ -14,7 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wardhouse.intake.store import OperationalStore
 from wardhouse.intake.visits import VISIT_KEY, Registry
+from wardhouse.operators.lookups import lookup
 from wardhouse.operators.numbering import is_new_key
 from wardhouse.operators.snapshots import latest_extract
 from wardhouse.session import scratch_folder
@@ -22,6 +25,7 @@ from wardhouse.sources.drops import read_drop_folder, restore_drop_folder
 from wardhouse.sources.extracts import OPERATIONAL_SCHEMAS, SOURCE_SCHEMAS, Sources
 from wardhouse.sources.tables import Table
 from wardhouse.streaming import boards, tables
+from wardhouse.streaming.pickup import night_of, pick_up
 from wardhouse.warehouse.model import DIM_PATIENTS
 
 # Starts a stream, given its input, the table that it keeps and its checkpoint folder.
@@ -43,9 +47,33 @@ def stream_patient_upsert(spark: SparkSession, folder: str) -> DataFrame:
     sources = Sources(spark, folder)
     patients = _new_table(spark, tables.LIVE_PATIENTS_SCHEMA)
     registered = latest_extract(sources["patients"]).withColumn("last_sent", F.lit(None))
-    before = patients.replace(registered).read()
+    patients.replace(registered)
     after = _replay_files(sources["drop_files"], "patients", tables.upsert_patients, patients)
-    return after.drop("last_sent").withColumn("inserted", is_new_key(before, "patient_id"))
+    return after.drop("last_sent").withColumn("inserted", is_new_key(registered, "patient_id"))
+
+
+def stream_pickup_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Pick up each night's files, patients first, and return what became of every visit line."""
+    sources = Sources(spark, folder)
+    store = OperationalStore(spark, scratch_folder(spark, "operational"))
+    files, night = sources["drop_files"], F.unix_date(night_of("landed_at"))
+
+    def job(stream: DataFrame, _: Table, checkpoint: str) -> StreamingQuery:
+        return pick_up(stream, sources, store, checkpoint)
+
+    lines = _replay_rows(files, job, store.sent_lines, night < files.select(F.avg(night)).scalar())
+    emails = store.patients.read().selectExpr("patient_id", "email AS patient_email")
+    return lookup(lines, emails, "patient_id").select(
+        "file_path",
+        "line_no",
+        "site_id",
+        "visit_ts",
+        "patient_id",
+        "charge",
+        "resolved_on",
+        "outcome",
+        "patient_email",
+    )
 
 
 def stream_patient_versions(spark: SparkSession, folder: str) -> DataFrame:
