@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardhouse.monitoring import log_reports, run_history
 from wardhouse.monitoring.dashboard import refresh_dashboard
 from wardhouse.monitoring.load_log import LoadLog
+from wardhouse.monitoring.slow_runs import slow_runs
 from wardhouse.session import scratch_folder
 from wardhouse.sources.extracts import Sources
 from wardhouse.warehouse.store import Replay
@@ -68,6 +69,18 @@ def failed_steps_by_run(
     return run_history.steps_by_run(job_history(spark, folder), status)
 
 
+def failed_step_positions(
+    spark: SparkSession, folder: str, status: str = run_history.FAILURE
+) -> DataFrame:
+    """The job detail report as one row per step, with its position under its start time."""
+    return run_history.steps_in_position(job_history(spark, folder), status)
+
+
+def slow_step_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Successful runs that took over three times their step's median of the four weeks before."""
+    return slow_runs(Sources(spark, folder)["job_steps"])
+
+
 def run_success_indicator(spark: SparkSession, folder: str) -> DataFrame:
     """Whether all steps of each start time succeeded, for the dashboard's tick or cross."""
     return run_history.success_indicator(job_history(spark, folder))

@@ -89,6 +89,23 @@ def steps_by_run(history: DataFrame, status: str = FAILURE) -> DataFrame:
     )
 
 
+def steps_in_position(history: DataFrame, status: str = FAILURE) -> DataFrame:
+    """The lists of ``steps_by_run`` as rows, each with its ``position`` from 1.
+
+    All steps are numbered in ranges, and each start time's first number is subtracted, so even the
+    busiest start time is shared by many tasks.
+    """
+    step = ["job_name", "step_name", "duration_seconds"]
+    listed = with_status(history, status).select(
+        F.struct("run_at").alias("run"), *step, F.spark_partition_id().alias("origin")
+    )
+    numbered = number_rows(listed, "row_no", listed.columns)
+    runs = numbered.groupBy("run").agg(F.min("row_no").alias("first"), F.count("*").alias("steps"))
+    return lookup(numbered, runs, "run", "inner").selectExpr(
+        "run.run_at", "row_no - first + 1 AS position", "steps AS step_count", *step
+    )
+
+
 def success_indicator(history: DataFrame, by: Sequence[str] = ("run_at",)) -> DataFrame:
     """How many steps there are and how many succeeded, by default for each start time."""
     counted = history.groupBy(*by).agg(

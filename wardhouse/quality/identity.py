@@ -9,7 +9,7 @@ from wardhouse.functions.text import full_name, trimmed_or_null, untag_email
 from wardhouse.operators.components import connected_components
 from wardhouse.operators.frames import union_by_name
 from wardhouse.operators.lookups import lookup
-from wardhouse.operators.similarity import pairs_within_one_edit
+from wardhouse.operators.similarity import neighbouring_texts, pairs_within_one_edit
 
 # Two records are the same person if they agree in all columns of either set.
 LINKING_COLUMNS = (("first_name", "email"), ("first_name", "last_name", "address", "zip_code"))
@@ -17,11 +17,7 @@ LINKING_COLUMNS = (("first_name", "email"), ("first_name", "last_name", "address
 
 def near_duplicates(patients: DataFrame) -> DataFrame:
     """Each pair of patients with one zip code whose names are at most one typing error apart."""
-    named = _normalised(patients).select(
-        "patient_id", "zip_code", full_name("first_name", "last_name").alias("name"), "address"
-    )
-    usable = named.dropna(subset=["zip_code", "name"])
-    return pairs_within_one_edit(usable, "patient_id", "zip_code", "name").selectExpr(
+    return pairs_within_one_edit(_named(patients), "patient_id", "zip_code", "name").selectExpr(
         "low.patient_id AS patient_id",
         "high.patient_id AS other_patient_id",
         "distance",
@@ -29,6 +25,27 @@ def near_duplicates(patients: DataFrame) -> DataFrame:
     )
 
 
+def similar_names(patients: DataFrame) -> DataFrame:
+    """The pairs of ``near_duplicates`` counted by name, so that copies of a name add no rows.
+
+    One row per zip code and two names one edit apart, or a name that several patients share.
+    """
+    names = _named(patients).groupBy(F.col("zip_code").alias("block"), F.col("name").alias("text"))
+    texts = names.agg(F.min("patient_id").alias("text_id"), F.count("*").alias("copies"))
+    shared = texts.where("copies > 1").selectExpr("struct(*) AS a", "struct(*) AS b")
+    ordered = union_by_name([shared, neighbouring_texts(texts)]).selectExpr(
+        "least(a, b) AS a", "greatest(a, b) AS b"
+    )
+    return ordered.selectExpr(
+        "a.block AS zip_code",
+        "a.text AS name",
+        "b.text AS other_name",
+        "a.copies AS patient_count",
+        "b.copies AS other_patient_count",
+        "if(a = b, a.copies * (a.copies - 1) div 2, a.copies * b.copies) AS pair_count",
+    )
+
+
 def persons(patients: DataFrame) -> DataFrame:
     """Each record's ``person_id``, the least id that any chain of links leads to, and its size.
 
@@ -55,6 +72,13 @@ def persons(patients: DataFrame) -> DataFrame:
     )
 
 
+def _named(patients: DataFrame) -> DataFrame:
+    named = _normalised(patients).select(
+        "patient_id", "zip_code", full_name("first_name", "last_name").alias("name"), "address"
+    )
+    return named.dropna(subset=["zip_code", "name"])
+
+
 def _normalised(patients: DataFrame) -> DataFrame:
     """Text trimmed and in lower case, emails without their tag, and empty values null."""
     names = ("first_name", "last_name", "email", "address", "zip_code")

@@ -63,6 +63,11 @@ def patient_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return identity.near_duplicates(latest_extract(Sources(spark, folder)["patients"]))
 
 
+def patient_similar_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Names in one zip code that are shared or one typing error apart, with patient counts."""
+    return identity.similar_names(latest_extract(Sources(spark, folder)["patients"]))
+
+
 def patient_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Patient records grouped into persons, through corrected emails, moves and name changes."""
     return identity.persons(latest_extract(Sources(spark, folder)["patients"]))
