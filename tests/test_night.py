@@ -16,6 +16,9 @@ from wardhouse.cli import main
 from wardhouse.intake.store import OperationalStore
 from wardhouse.plans.publish import publish_reports, push_documents
 from wardhouse.warehouse.store import Warehouse
+from wardhouse.warehouse.views import open_views
+
+EARLIER_LOG = [(log_id, NINE, None, "sync_dim_shifts", "Timeout") for log_id in (7, 8)]
 
 
 def run(command: str, *flags: str, **options) -> int:
@@ -39,7 +42,8 @@ def night(spark, tmp_path_factory):
     deliver(work / "drops", "20240401Visits.csv", VISIT_HEADER, *lines)
     deliver(work / "drops", "20231204Visits.csv", VISIT_HEADER, "9:00,1,1,1,999")
     options = {name: work / name for name in ("drops", "operational", "warehouse", "destination")}
-    options |= {"sources": write_sources(work / "sources", TABLES), "load_date": "2024-04-02"}
+    sources = write_sources(work / "sources", {**TABLES, "etl_log": EARLIER_LOG})
+    options |= {"sources": sources, "load_date": "2024-04-02"}
     assert run("night", **options) == 0
     return options
 
@@ -87,11 +91,12 @@ def test_the_same_night_again_changes_only_the_log(spark, night, store, warehous
     before = state()
     assert run("night", **night) == 0
     assert state() == before
-    actions = [action for _, action in rows_of(spark.table("log_view"), "log_id", "etl_action")]
+    actions = [action for _, action in rows_of(spark.table("run_log"), "log_id", "etl_action")]
     load_steps = ["fill_dim_dates", *(f"sync_{name}" for name in list(warehouse)[1:])]
     assert actions == ["sync_patients", "sync_visits", *load_steps, "sync_documents"] * 2
     counts = dict(rows_of(spark.table("row_counts"), "table_name", "row_count"))
-    assert (counts["fact_visits"], counts["etl_log"]) == (5, 22)
+    assert (counts["fact_visits"], counts["etl_log"]) == (5, len(EARLIER_LOG))
+    assert rows_of(spark.table("log_view"), "log_id") == [(7,), (8,)]
 
 
 def test_intake_on_its_own_logs_each_merge(night, store):
@@ -108,6 +113,19 @@ def test_publishing_twice_leaves_one_copy_with_the_same_ids_in_both_forms(night,
     assert "visit_id" not in documents.columns
     cities = ["Ash", "Fir", "Ash", "Fir", "Fir"]
     assert rows_of(documents, "_id", "patient_city") == list(enumerate(cities))
+    stored = [line for path in night["destination"].rglob("*.json") for line in path.open()]
+    plain = warehouse.spark.read.json(f"{night['destination']}/documents/PatientsVisits")
+    assert (len(stored), plain.count()) == (6, 5)
+
+
+def test_a_new_session_finds_the_views_by_the_warehouse_location(spark, night, capsys):
+    session = spark.newSession()
+    open_views(session, str(night["warehouse"]))
+    assert rows_of(session.sql("SELECT count(*) FROM report_visit_procedures")) == [(5,)]
+    assert len(session.catalog.listTables()) == 7
+    statement = "SELECT sum(charge) FROM report_patient_visits"
+    assert run("sql", warehouse=night["warehouse"], statement=statement) == 0
+    assert "214.0000" in capsys.readouterr().out
 
 
 def test_documents_reach_a_connector(spark, warehouse, tmp_path):
@@ -129,9 +147,10 @@ def test_documents_reach_a_connector(spark, warehouse, tmp_path):
     assert received == ["DoctorsShifts-0", *(f"PatientsVisits-{n}" for n in range(5))]
 
 
-def test_monitor_shows_the_row_counts(night, capsys):
+def test_monitor_shows_all_three_panels(night, capsys):
     assert run("monitor", sources=night["sources"], warehouse=night["warehouse"]) == 0
-    assert "11,323" in capsys.readouterr().out
+    shown = capsys.readouterr().out
+    assert all(text in shown for text in ("duration_seconds", "December 4, 2023", "11,323"))
 
 
 def test_check_fails_on_a_visit_of_a_vanished_patient(night, capsys):

@@ -15,20 +15,22 @@ from pyspark.sql import SparkSession
 
 from wardhouse.catalog import QUERIES
 from wardhouse.intake.store import OperationalStore
-from wardhouse.intake.visits import Registry
-from wardhouse.monitoring.dashboard import quarantine_counts, refresh_dashboard
+from wardhouse.monitoring.dashboard import Dashboard, quarantine_counts
 from wardhouse.monitoring.load_log import FAILED, SUCCEEDED, LogEntry
-from wardhouse.plans.extract import land_visits
+from wardhouse.plans.extract import Systems, land_extracts, load_from_databases
 from wardhouse.plans.intake import run_intake
 from wardhouse.plans.load import backfill_warehouse, catch_up, load_warehouse, rebuild_warehouse
 from wardhouse.plans.nightly import run_night
 from wardhouse.plans.publish import publish_reports, push_documents
+from wardhouse.plans.upkeep import archive_history, consolidate_patients
 from wardhouse.session import build_session
-from wardhouse.sources.database import Database
+from wardhouse.sources.database import SCHEDULING_PREFIX, Database
 from wardhouse.sources.drops import read_drop_folder
-from wardhouse.sources.extracts import Sources
-from wardhouse.streaming.tables import insert_visits
+from wardhouse.sources.extracts import SOURCE_SCHEMAS, Sources
+from wardhouse.sources.tables import Table
+from wardhouse.streaming.pickup import pick_up
 from wardhouse.warehouse.store import Warehouse
+from wardhouse.warehouse.views import VIEWS, open_views, store_views
 
 
 def night(
@@ -57,17 +59,22 @@ def intake(
 def pickup(
     spark: SparkSession, drops: str, sources: str, operational: str, checkpoint: str
 ) -> None:
-    """Add the visits of only those files that no earlier pickup has read."""
-    tables, store = Sources(spark, sources), OperationalStore(spark, operational)
-    store.start_from(tables)
-    files = read_drop_folder(spark, drops, "visits", streaming=True)
-    registry = Registry.latest(tables, patients=store.patients.read())
-    insert_visits(files, store.visits, checkpoint, registry).awaitTermination()
+    """Merge the patients and visits of only those files that no earlier pickup has read."""
+    files = read_drop_folder(spark, drops, streaming=True)
+    store = OperationalStore(spark, operational)
+    pick_up(files, Sources(spark, sources), store, checkpoint).awaitTermination()
 
 
-def extract(spark: SparkSession, destination: str) -> None:
-    """Land the visits and sites of the database that spark.wardhouse.jdbc.url names."""
-    land_visits(Database.from_settings(spark), destination)
+def extract(
+    spark: SparkSession, sources: str, load_date: date, warehouse: str | None = None
+) -> list[LogEntry]:
+    """Land both systems' tables as a day's extracts, and load them if a warehouse is named."""
+    scheduling = Database.from_settings(spark, SCHEDULING_PREFIX)
+    systems = Systems(Database.from_settings(spark), scheduling)
+    if warehouse:
+        return load_from_databases(systems, sources, Warehouse(spark, warehouse), load_date)
+    land_extracts(systems, sources, load_date)
+    return []
 
 
 def check(spark: SparkSession, sources: str) -> list[LogEntry]:
@@ -115,17 +122,42 @@ def publish(
     if connector:
         push_documents(published, connector)
     for publication in published.values():
-        print(*publication.csv.folders(), *publication.documents.folders(), sep="\n")
+        print(*(export.path for export in publication), sep="\n")
 
 
 def monitor(spark: SparkSession, sources: str, warehouse: str) -> None:
-    """Show how many rows each warehouse table holds, and how many it has quarantined."""
-    tables, stored = Sources(spark, sources), Warehouse(spark, warehouse)
-    board = refresh_dashboard(stored, stored.log.read(), tables["etl_jobs"], tables["job_steps"])
-    board.row_counts_panel().show(truncate=False)
+    """Store the views with the warehouse, and show the dashboard's panels and the quarantines."""
+    stored = Warehouse(spark, warehouse)
+    store_views(stored, Sources(spark, sources))
+    views = open_views(spark, warehouse, ["job_history_top", "log_view", "row_counts"])
+    board = Dashboard(*views.values())
+    for panel in (board.run_times_panel, board.log_times_panel, board.row_counts_panel):
+        panel().show(truncate=False)
     quarantine_counts(stored.tables).sort("table_name", "reject_reason").show(100, truncate=False)
 
 
+def sql(spark: SparkSession, warehouse: str, statement: str) -> None:
+    """Show the first rows of a SQL statement over the views that are stored with the warehouse."""
+    open_views(spark, warehouse, [name for name in VIEWS if name in statement.lower()])
+    spark.sql(statement).show(100, truncate=False)
+
+
+def consolidate(spark: SparkSession, operational: str) -> None:
+    """Fold each person's patient records into one, and drop visits that are stored twice."""
+    consolidate_patients(OperationalStore(spark, operational))
+
+
+def archive(
+    spark: SparkSession, warehouse: str, destination: str, cutoff: date, steps: str | None = None
+) -> None:
+    """Move the old rows of the warehouse's log, and of a stored run history, to an archive."""
+    tables = {"etl_log": Warehouse(spark, warehouse).log.table}
+    if steps:
+        tables["job_steps"] = Table(spark, steps, SOURCE_SCHEMAS["job_steps"])
+    for name, live in tables.items():
+        archive_history(live, Table(spark, f"{destination}/{name}", live.schema), cutoff)
+
+
 def query(spark: SparkSession, name: str, sources: str, destination: str | None = None) -> None:
     """Run a named query, and write its rows as Parquet to a new folder or show the first few."""
     rows = QUERIES[name](spark, sources)
@@ -135,7 +167,22 @@ def query(spark: SparkSession, name: str, sources: str, destination: str | None
         rows.show()
 
 
-_COMMANDS = night, intake, pickup, extract, check, load, backfill, rebuild, publish, monitor, query
+_COMMANDS = (
+    night,
+    intake,
+    pickup,
+    extract,
+    check,
+    load,
+    backfill,
+    rebuild,
+    publish,
+    monitor,
+    sql,
+    consolidate,
+    archive,
+    query,
+)
 
 # A command takes the options that its parameters name; those without a default are required.
 _OPTIONS = {
@@ -146,6 +193,9 @@ _OPTIONS = {
     "destination": {"help": "folder to write to"},
     "checkpoint": {"help": "folder that remembers which files have been read"},
     "load_date": {"help": "day of the load, as in 2024-07-02", "type": date.fromisoformat},
+    "cutoff": {"help": "first day whose rows stay, as in 2024-06-10", "type": date.fromisoformat},
+    "steps": {"help": "folder of a stored table of the scheduler's step runs"},
+    "statement": {"help": "a query in Spark SQL"},
     "job_id": {"help": "the scheduler's id for this job, to record in the log"},
     "strict": {"help": "fail a step instead of quarantining its bad rows", "action": "store_true"},
     "reset": {"help": "empty all stored tables first", "action": "store_true"},

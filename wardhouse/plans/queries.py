@@ -5,7 +5,7 @@ They return what the job left behind, which makes them rehearsals of the jobs on
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,24 +13,45 @@ from pyspark.sql import functions as F
 
 from wardhouse.functions.numeric import money_total
 from wardhouse.intake.store import OperationalStore
-from wardhouse.operators.frames import union_labelled
+from wardhouse.operators.frames import union_by_name, union_labelled
 from wardhouse.operators.numbering import is_new_key
-from wardhouse.operators.snapshots import latest_extract
+from wardhouse.operators.snapshots import EXTRACT_DATE, extract_on, latest_extract
 from wardhouse.plans import load
-from wardhouse.plans.extract import land_visits
+from wardhouse.plans.extract import EXTRACTED_TABLES, Systems, land_visits, load_from_databases
 from wardhouse.plans.intake import run_intake
 from wardhouse.plans.nightly import run_night
 from wardhouse.plans.publish import COLLECTIONS, Publication, export_csv, publish_reports
-from wardhouse.session import concurrently, scratch_folder
-from wardhouse.sources.database import Database
+from wardhouse.plans.steps import loaded_until
+from wardhouse.plans.upkeep import archive_history, consolidate_patients, history_day
+from wardhouse.session import concurrently, materialise, scratch_folder
+from wardhouse.sources.database import SCHEDULING_PREFIX, Database
 from wardhouse.sources.drops import restore_drop_folder
-from wardhouse.sources.exports import CSV, inferred_types
+from wardhouse.sources.exports import CSV, Export, inferred_types
 from wardhouse.sources.extracts import Sources
 from wardhouse.sources.tables import Table
 from wardhouse.warehouse import reports
-from wardhouse.warehouse.model import DIM_DATES, DIM_PATIENTS
+from wardhouse.warehouse.history import restated_versions, visits_by_version
+from wardhouse.warehouse.model import DIM_DATES, DIM_PATIENTS, TABLES, TableModel
 from wardhouse.warehouse.store import Replay, Warehouse
-
+from wardhouse.warehouse.views import open_views, store_views
+
+_PUBLISHED_SCHEMA = (
+    "load_date date, collection string, file_format string, clinic_name string, row_count bigint, "
+    "name_count bigint, measure_total decimal(38,4)"
+)
+_COUNTED_NAMES = {"DoctorsShifts": "doctor_full_name", "PatientsVisits": "patient_full_name"}
+
+# For each stored view, the column to group it by and the one to add up.
+_VIEW_TOTALS = {
+    "report_doctor_shifts": ("clinic_name", "hours_worked"),
+    "report_patient_visits": ("patient_state", "charge"),
+    "report_visit_procedures": ("procedure_name", "charge"),
+    "job_history_top": ("run_status", "duration_seconds"),
+    "log_view": ("etl_date", "0"),
+    "row_counts": ("table_name", "row_count"),
+}
+_PLACES = ("live", "archive")
+_APPENDS = 3
 _STEP_COLUMNS = ("load_date", "step_no", "table_name", "row_count", "measure_total")
 
 
@@ -76,17 +97,31 @@ def warehouse_load_resume(spark: SparkSession, folder: str) -> DataFrame:
     load.catch_up(sources, Warehouse(spark, work), stop_after=DIM_PATIENTS)
     reopened = Warehouse(spark, work)
     load.catch_up(sources, reopened)
-    totals = (
-        reopened["fact_visits"]
-        .groupBy("patient_key")
-        .agg(F.count("*").alias("visit_count"), money_total("charge", 4).alias("charge_total"))
-    )
-    return (
-        reopened["dim_patients"]
-        .join(totals, "patient_key", "left")
-        .select("patient_id", "start_date", "end_date", "is_current", "visit_count", "charge_total")
-        .fillna(0, ["visit_count", "charge_total"])
-    )
+    return visits_by_version(reopened)
+
+
+def late_extract_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Let all but the oldest patient extract come late, and show how each restates the versions.
+
+    They arrive newest first. A row is a version that one of them added, removed or redated, with
+    the visits that pointed to it before and after.
+    """
+    sources = Sources(spark, folder)
+    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
+    days = load.ExtractHistory.of(sources, [DIM_PATIENTS]).load_dates
+
+    def catch_up_without(absent: list[date]) -> DataFrame:
+        present = sources["patients"].where(~F.col(EXTRACT_DATE).isin(absent))
+        load.catch_up({**sources, "patients": present}, warehouse)
+        return materialise(visits_by_version(warehouse), "versions")
+
+    before = catch_up_without(days[1:])
+    changes = [restated_versions(before.limit(0), before.limit(0), None)]
+    for position in reversed(range(1, len(days))):
+        after = catch_up_without(days[1:position])
+        changes.append(restated_versions(before, after, days[position]))
+        before = after
+    return union_by_name(changes)
 
 
 def publish_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,6 +147,59 @@ def publish_job(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def republish_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish to the same paths after every load, and total what each path then holds by clinic."""
+    sources, work = Sources(spark, folder), scratch_folder(spark, "republished")
+    warehouse = Warehouse(spark, f"{work}/warehouse")
+    readings = Table(spark, f"{work}/readings", _PUBLISHED_SCHEMA)
+    for day in load.ExtractHistory.of(sources).load_dates:
+        load.load_warehouse(sources, warehouse, day)
+        found = union_by_name(
+            export.read().selectExpr(
+                f"DATE '{day}' AS load_date",
+                f"'{collection}' AS collection",
+                f"'{export.file_format.name}' AS file_format",
+                "clinic_name",
+                f"{_COUNTED_NAMES[collection]} AS name",
+                f"{COLLECTIONS[collection].fact.measure} AS measure",
+            )
+            for collection, forms in publish_reports(warehouse, f"{work}/published").items()
+            for export in forms
+        )
+        readings.append(
+            found.groupBy("load_date", "collection", "file_format", "clinic_name").agg(
+                F.count("*").alias("row_count"),
+                F.count_distinct("name").alias("name_count"),
+                money_total("measure", 4).alias("measure_total"),
+            )
+        )
+    return readings.read()
+
+
+def stored_views_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the views with an empty warehouse, load it, and total each view in a new session."""
+    sources, work = Sources(spark, folder), scratch_folder(spark, "views")
+    warehouse = Warehouse(spark, f"{work}/warehouse")
+    warehouse.create()
+    store_views(warehouse, sources)
+    load.catch_up(sources, warehouse)
+
+    reader = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if reader.conf.isModifiable(name):
+            reader.conf.set(name, value)
+    open_views(reader, warehouse.folder, _VIEW_TOTALS)
+    totals = reader.sql(
+        " UNION ALL ".join(
+            f"""SELECT '{view}' AS view_name, {label} AS label, count(*) AS view_rows,
+                CAST(coalesce(sum({measure}), 0) AS decimal(38,4)) AS measure_total
+            FROM {view} GROUP BY {label}"""
+            for view, (label, measure) in _VIEW_TOTALS.items()
+        )
+    )
+    return Table(spark, f"{work}/totals", totals.schema).replace(totals).read()
+
+
 def nightly_job(spark: SparkSession, folder: str) -> DataFrame:
     """Run the night after the last extract, and total the published documents by day."""
     sources, work = Sources(spark, folder), scratch_folder(spark, "night")
@@ -125,7 +213,7 @@ def nightly_job(spark: SparkSession, folder: str) -> DataFrame:
             partial(load.backfill_warehouse, sources, warehouse),
         ],
     )
-    night = load.loaded_until(warehouse, DIM_DATES) + timedelta(days=1)
+    night = loaded_until(warehouse, DIM_DATES) + timedelta(days=1)
     published = run_night(f"{work}/drops", sources, store, warehouse, f"{work}/published", night)
     measure = money_total(F.coalesce("hours_worked", "charge"), 4)
     return (
@@ -151,6 +239,80 @@ def database_extract(
     return land_visits(database, landing, visits="visits_copy", sites="sites_copy").read()
 
 
+def database_load_job(
+    spark: SparkSession, folder: str, systems: Systems | None = None
+) -> DataFrame:
+    """Pass each day's extracts through two databases into the warehouse, and describe what landed.
+
+    The databases get the extracts as tables named ``<source>_copy``, which replace earlier ones. By
+    default they are those that the session's settings name, or else embedded ones.
+    """
+    sources, work = Sources(spark, folder), scratch_folder(spark, "database-load")
+    if systems is None:
+        systems = Systems(Database.default(spark), Database.default(spark, SCHEDULING_PREFIX))
+    history, warehouse = load.ExtractHistory.of(sources), Warehouse(spark, f"{work}/warehouse")
+
+    def refill(name: str, day: date) -> None:
+        rows = extract_on(sources[name], day).drop(EXTRACT_DATE)
+        systems.holding(name).replace_table(f"{name}_copy", rows)
+
+    for day in history.load_dates:
+        due = [name for name in EXTRACTED_TABLES if day in history.dates[name]]
+        concurrently(spark, [partial(refill, name, day) for name in due])
+        load_from_databases(systems, f"{work}/landing", warehouse, day, due, "_copy")
+    landed = Sources(spark, f"{work}/landing") if history.load_dates else sources
+    steps = warehouse.log.read().select("load_date", "table_name", "row_count", "measure_total")
+    profiles = union_by_name(_landed(landed[m.source], m) for m in TABLES if m.source)
+    return profiles.join(steps, ["load_date", "table_name"]).drop("table_name")
+
+
+def patient_consolidation_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Fold each person's patient records into one, and return the patients with their visits."""
+    store = OperationalStore(spark, scratch_folder(spark, "operational"))
+    store.start_from(Sources(spark, folder))
+    consolidate_patients(store)
+    tallies = union_by_name(
+        [
+            store.patient_map.read().selectExpr("kept_patient_id AS patient_id", "1 AS record"),
+            store.visits.read().selectExpr("patient_id", "1 AS visit", "charge"),
+            store.removed_visits.read().selectExpr("patient_id", "1 AS dropped"),
+        ]
+    )
+    totals = tallies.groupBy("patient_id").agg(
+        F.count("record").alias("record_count"),
+        F.count("visit").alias("visit_count"),
+        money_total("charge").alias("charge_total"),
+        F.count("dropped").alias("dropped_visits"),
+    )
+    return store.patients.read().join(totals, "patient_id")
+
+
+def history_archive_job(
+    spark: SparkSession,
+    folder: str,
+    cutoffs: tuple[date, ...] = (date(2024, 6, 10), date(2024, 6, 17)),
+) -> DataFrame:
+    """Archive the log and the run history up to each cutoff, and count what lies where by day."""
+    sources, work = Sources(spark, folder), scratch_folder(spark, "history")
+
+    def archived(name: str) -> tuple[str, DataFrame]:
+        rows = sources[name]
+        places = {at: Table(spark, f"{work}/{at}/{name}", rows.schema) for at in _PLACES}
+        for part in range(_APPENDS):
+            places["live"].append(rows.where(F.pmod(F.hash(*rows), F.lit(_APPENDS)) == part))
+        for cutoff in cutoffs:
+            archive_history(places["live"], places["archive"], cutoff)
+        stored = union_labelled({at: table.read() for at, table in places.items()}, "place")
+        return name, stored.select("place", history_day(rows).alias("row_day"), "job_id")
+
+    tables = concurrently(spark, [partial(archived, name) for name in ("etl_log", "job_steps")])
+    return (
+        union_labelled(dict(tables), "table_name")
+        .groupBy("table_name", "place", "row_day")
+        .agg(F.count("*").alias("row_count"), F.count_distinct("job_id").alias("job_count"))
+    )
+
+
 def report_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     """Export the procedure report as CSV with a repeatable row index, and read it back."""
     star = Replay(spark, Sources(spark, folder))
@@ -163,13 +325,29 @@ def report_csv_infer_types(spark: SparkSession, folder: str) -> DataFrame:
 
     def export_and_infer(report: reports.Report) -> tuple[str, DataFrame]:
         rows = report.rows(star)
-        export = Table(spark, f"{work}/{report.view}", rows.schema, CSV).replace(rows)
+        export = Export(spark, work, report.view, rows.schema, CSV).replace(rows)
         return report.view, inferred_types(export)
 
     jobs = [partial(export_and_infer, report) for report in COLLECTIONS.values()]
     return union_labelled(dict(concurrently(spark, jobs)), "report")
 
 
+def _landed(extracts: DataFrame, model: TableModel) -> DataFrame:
+    """For each extract of a table's source: its rows, nulls, characters and last time."""
+    typed = extracts.drop(EXTRACT_DATE).dtypes
+    nulls = " + ".join(f"int({name} IS NULL)" for name, _ in typed)
+    lengths = "".join(f" + ifnull(length({name}), 0)" for name, kind in typed if kind == "string")
+    time = next((name for name, kind in typed if kind == "timestamp_ntz"), "NULL")
+    return extracts.groupBy(F.col(EXTRACT_DATE).alias("load_date")).agg(
+        F.lit(model.name).alias("table_name"),
+        F.lit(model.source).alias("source_table"),
+        F.expr("count(*) AS landed_rows"),
+        F.expr(f"sum({nulls}) AS null_cells"),
+        F.expr(f"sum(0L{lengths}) AS text_length"),
+        F.expr(f"max(CAST({time} AS timestamp_ntz)) AS last_ts"),
+    )
+
+
 def _documents(published: dict[str, Publication]) -> DataFrame:
     collections = {name: forms.documents.read() for name, forms in published.items()}
     documents = union_labelled(collections, "collection")
