@@ -104,3 +104,14 @@ def test_the_sample_keeps_both_bounds_whatever_the_layout(spark):
     small = labelled_sample(documents(spark, rows[::-1], 5), labels, 30, max_bytes=2050)
     assert (len(few.texts), small.texts) == (30, few.texts[:20])
     assert few.good.tolist() == [int(text) % 2 == 1 for text in few.texts.to_pylist()]
+
+
+def test_stuttering_is_recognised_in_words_that_were_never_seen():
+    def stuttered(text):
+        return " ".join(word for word in text.split()[:12] for _ in range(9))
+
+    texts = [text for seed in range(10) for text in (article(seed), stuttered(article(seed)))]
+    network = fit_network(Examples(pa.array(texts), np.arange(20) % 2 == 0), steps=60)
+    foreign = "Zwölf Boxkämpfer jagen Viktor quer über den großen Sylter Deich, quick as a lynx."
+    scores = network.probabilities(pa.array([foreign, stuttered(foreign)]))
+    assert (scores >= 0.3).tolist() == [True, False]

@@ -4,12 +4,16 @@ A text is cut into chunks that overlap and cover all of it. Learned filters slid
 their responses are max-pooled, and a hidden layer turns these into the chunk's log-odds. The mean
 over all chunks gives the document's probability, so its length doesn't sway the score.
 
+Filters see two channels: each byte's value, and whether the bytes up to it echo those a few places
+back. Without the second, they could learn of each stuttered word only by having seen that word.
+
 The network is fitted on a bounded sample. Its few thousand weights then travel with the scoring
 tasks, which need no shuffle.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -24,13 +28,14 @@ from wardhouse.llm.training import Adam, Examples, labelled_sample, sigmoid
 
 _CHUNK_BYTES, _STRIDE = 128, 120
 _WIDTH, _FILTERS, _HIDDEN = 4, 24, 16
-_PADDING = 256
+_PADDING, _VALUES = 256, 257
+_ECHO_REACH = 24
 _CHUNKS_AT_ONCE = 48
 _TEXTS_PER_STEP, _CHUNKS_PER_TEXT = 96, 2
 
 
 class Chunks:
-    """The overlapping chunks of some texts. The last of a text ends with it; none has no chunk."""
+    """The overlapping chunks of some texts. Each text has one at least, and ends with its last."""
 
     def __init__(self, texts: pa.Array):
         data, bounds = arrays.bytes_of(texts)
@@ -49,21 +54,27 @@ class Chunks:
 
 
 class ByteNetwork(NamedTuple):
-    """The weights of the network; ``filters`` has one for each offset, byte value and filter."""
+    """The weights: ``filters`` by offset, byte and filter, ``echoes`` by offset and filter."""
 
     filters: np.ndarray
+    echoes: np.ndarray
     hidden: np.ndarray
     hidden_bias: np.ndarray
     output: np.ndarray
     output_bias: np.ndarray
 
-    def convolve(self, chunks: np.ndarray) -> np.ndarray:
-        """The response at each position of each chunk to each filter."""
-        places = len(chunks) - _WIDTH + 1
-        responses = self.filters[0].take(chunks[:places], axis=0)
-        for offset in range(1, _WIDTH):
-            responses += self.filters[offset].take(chunks[offset : offset + places], axis=0)
-        return responses
+    def convolver(self) -> Callable[[np.ndarray], np.ndarray]:
+        """From ``_channels`` to the response at each position of each chunk to each filter."""
+        tables = np.concatenate([self.filters, self.filters + self.echoes[:, None]], axis=1)
+
+        def convolve(channels: np.ndarray) -> np.ndarray:
+            places = len(channels) - _WIDTH + 1
+            responses = tables[0].take(channels[:places], axis=0)
+            for offset in range(1, _WIDTH):
+                responses += tables[offset].take(channels[offset : offset + places], axis=0)
+            return responses
+
+        return convolve
 
     def activate(self, pooled: np.ndarray) -> np.ndarray:
         """The hidden layer for each chunk's pooled responses."""
@@ -71,17 +82,18 @@ class ByteNetwork(NamedTuple):
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """For each whole text, the probability that it is of good quality."""
-        chunks = Chunks(texts)
+        chunks, convolve = Chunks(texts), self.convolver()
         pooled = np.empty((chunks.bounds[-1], _FILTERS))
         for at in range(0, len(pooled), _CHUNKS_AT_ONCE):
             block = slice(at, at + _CHUNKS_AT_ONCE)
-            pooled[block] = self.convolve(chunks.take(block)).max(axis=0)
+            pooled[block] = convolve(_channels(chunks.take(block))).max(axis=0)
         totals = arrays.run_sums(self.activate(pooled) @ self.output, chunks.bounds)
         return sigmoid(totals / chunks.counts + self.output_bias)
 
-    def gradients(self, chunks: np.ndarray, good: np.ndarray) -> list[np.ndarray]:
+    def gradients(self, chunks: np.ndarray, good: np.ndarray) -> ByteNetwork:
         """The gradients of the mean cross-entropy, given equally many chunks of each text."""
-        responses = self.convolve(chunks)
+        channels = _channels(chunks)
+        responses = self.convolver()(channels)
         peaks, pooled = responses.argmax(axis=0), responses.max(axis=0)
         active = self.activate(pooled)
         logits = (active @ self.output).reshape(len(good), -1)
@@ -89,12 +101,19 @@ class ByteNetwork(NamedTuple):
         by_logit = np.repeat(errors, logits.shape[1]) / logits.size
         by_hidden = np.outer(by_logit, self.output) * (1 - active**2)
         by_pooled = (by_hidden @ self.hidden.T).ravel()
-        by_filter = np.empty_like(self.filters)
-        for offset, table in enumerate(by_filter):
-            cells = _FILTERS * np.take_along_axis(chunks.T, peaks + offset, 1) + np.arange(_FILTERS)
+        by_table = np.empty((_WIDTH, 2, _VALUES, _FILTERS))
+        for offset, table in enumerate(by_table):
+            seen = np.take_along_axis(channels.T, peaks + offset, 1)
+            cells = _FILTERS * seen + np.arange(_FILTERS)
             table.flat = np.bincount(cells.ravel(), by_pooled, table.size)
-        by_output = active.T @ by_logit
-        return [by_filter, pooled.T @ by_hidden, by_hidden.sum(axis=0), by_output, by_logit.sum()]
+        return ByteNetwork(
+            filters=by_table.sum(axis=1),
+            echoes=by_table[:, 1].sum(axis=1),
+            hidden=pooled.T @ by_hidden,
+            hidden_bias=by_hidden.sum(axis=0),
+            output=active.T @ by_logit,
+            output_bias=by_logit.sum(),
+        )
 
 
 def train_classifier(
@@ -115,7 +134,8 @@ def fit_network(examples: Examples, steps: int, seed: int = 0) -> ByteNetwork:
     """Stochastic gradient descent on chunks drawn from anywhere in the examples."""
     random = np.random.default_rng(seed)
     network = ByteNetwork(
-        filters=random.normal(0, 0.05, (_WIDTH, _PADDING + 1, _FILTERS)).astype(np.float32),
+        filters=random.normal(0, 0.05, (_WIDTH, _VALUES, _FILTERS)).astype(np.float32),
+        echoes=np.tile(np.linspace(-0.5, 0.5, _FILTERS, dtype=np.float32), (_WIDTH, 1)),
         hidden=random.normal(0, _FILTERS**-0.5, (_FILTERS, _HIDDEN)),
         hidden_bias=np.zeros(_HIDDEN),
         output=np.zeros(_HIDDEN),
@@ -146,6 +166,16 @@ def drop_low_quality(documents: DataFrame, network: ByteNetwork, threshold: floa
     return scored.where(F.col("score") >= threshold).select("document.*")
 
 
+def _channels(chunks: np.ndarray) -> np.ndarray:
+    """Each byte, plus ``_VALUES`` where the four that end there also end shortly before it."""
+    small = chunks.astype(np.uint32)
+    quads = small[:-3] << 24 ^ small[1:-2] << 16 ^ small[2:-1] << 8 ^ small[3:]
+    echoes = np.zeros(chunks.shape, bool)
+    for back in range(1, _ECHO_REACH + 1):
+        echoes[3 + back :] |= quads[back:] == quads[:-back]
+    return chunks + _VALUES * (echoes & (chunks != _PADDING))
+
+
 def _scored(documents: DataFrame, carried: Column, network: ByteNetwork) -> DataFrame:
     rows = documents.select(carried, text_bytes())
     return annotate(rows, lambda batch: [network.probabilities(batch["text"])], "score double")
