@@ -117,6 +117,12 @@ def test_the_share_of_content_lines_decides(spark, field):
     ]
 
 
+def test_content_between_boilerplate_lines_is_not_swept_along(spark, field):
+    lines = [line for n in range(80, 86) for line in (article(n, 1), "BUY!! NOW!!")]
+    judged = judge_documents(documents(spark, [(1, "\n".join(lines))]), field)
+    assert rows_of(judged, "boilerplate_lines", "kept") == [([1, 3, 5, 7, 9, 11], True)]
+
+
 def test_without_labels_every_line_is_content(spark):
     untrained = train_line_field(documents(spark, []), frame(spark, SCHEMAS["labels"], []))
     judged = judge_documents(documents(spark, [(1, junk(1))]), untrained)

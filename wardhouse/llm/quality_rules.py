@@ -30,6 +30,7 @@ _SYMBOLS = b"#*$%&|<>"
 _SENTENCE_ENDS = b".?!\"'"
 _CHARACTER_STARTS = bytes(code for code in range(256) if code & 0xC0 != 0x80 and code != ord(" "))
 _REPEAT_WINDOW = 8
+_SPLICED_RUN = 3
 _MEASURES = (
     "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, "
     "n_repeat_words bigint, content_share double, boilerplate_lines array<int>"
@@ -65,16 +66,20 @@ class Lines:
         data = np.frombuffer(self._words.data, np.uint8)
         last_bytes = data[self._words.starts[self._word_bounds[1:]] - 2]
         classes = (string.ascii_uppercase, string.digits, string.punctuation)
+        size, hashes = self._count(b" ", inside=False), self._words.hashes(1)
+        stutters = hashes == np.roll(hashes, 1)
+        stutters[self._word_bounds[:-1]] = False
         return np.column_stack(
             [
                 np.ones(len(self.words)),
                 np.minimum(np.log(self.words) / 4, 1),
                 np.minimum(self.characters / self.words / 16, 1),
                 np.minimum(self.symbols / self.words, 1),
-                *(self._count(members.encode()) / self._count(b" ", False) for members in classes),
+                *(self._count(members.encode()) / size for members in classes),
                 np.isin(last_bytes, list(_SENTENCE_ENDS)),
                 self.duplicate,
                 self.repeated_words / self.words,
+                arrays.run_sums(stutters, self._word_bounds) / self.words,
             ]
         )
 
@@ -117,12 +122,18 @@ def train_line_field(
     """Fit a field on a sample of at most ``max_examples`` documents and ``max_bytes``.
 
     ``quality`` labels whole documents, so lines are labelled weakly: as boilerplate if their
-    document is bad or they repeat an earlier line. With labelled lines, use ``fit_field`` instead.
+    document is bad or they repeat an earlier line. Such labels hardly ever change within a text,
+    so the field learns from texts spliced together from short runs of lines. Where single lines are
+    labelled, use ``fit_field`` instead.
     """
     examples = labelled_sample(documents, labels, max_examples, max_bytes)
     lines = Lines(examples.texts)
     boilerplate = ~examples.good[lines.owners] | lines.duplicate
-    return fit_field(lines.features(), lines.counts, np.where(boilerplate, BOILERPLATE, CONTENT))
+    random = np.random.default_rng(0)
+    runs = np.cumsum(random.random(len(boilerplate)) < 1 / _SPLICED_RUN)
+    spliced = np.argsort(random.random(len(runs) + 1)[runs], kind="stable")
+    weak_labels = np.where(boilerplate, BOILERPLATE, CONTENT)
+    return fit_field(lines.features()[spliced], lines.counts, weak_labels[spliced])
 
 
 def fit_field(
