@@ -133,6 +133,7 @@ def test_foreign_and_damaged_archives(spark, tmp_path):
         ("2.warc.gz", "a", b"text", None),
         ("3.warc", None, None, "damaged"),
     ]
+    assert rows_of(warc.list_records(chunks), "problem") == rows_of(chunks, "problem")
 
 
 def test_reading_a_large_record_needs_little_memory(tmp_path):

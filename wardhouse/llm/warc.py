@@ -139,11 +139,13 @@ def read_archives(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYT
 def list_records(chunks: DataFrame) -> DataFrame:
     """One row for each whole record that ``read_archives`` found, with revisits resolved.
 
-    Has ``page_id``, ``payload_bytes``, ``payload_digest``, ``record_type``, ``refers_to``, ``url``
-    and ``n_chunks``. A revisit takes size and digest from the payload that was read for the record
-    it refers to, and ``refers_to`` is that one's page; all three are null if it is missing.
+    Has ``page_id``, ``payload_bytes``, ``payload_digest``, ``record_type``, ``refers_to``, ``url``,
+    ``n_chunks`` and ``problem``; a damaged archive adds a row with nothing but that. A revisit
+    takes size and digest from the payload that was read for the record it refers to, and
+    ``refers_to`` is that one's page. All three are null if it is missing.
     """
-    records = chunks.where("is_last").select(
+    records = chunks.where("is_last OR problem IS NOT NULL").select(
+        "problem",
         "record_id",
         warc_field("Page-ID").try_cast("bigint").alias("page_id"),
         warc_field("WARC-Type").alias("record_type"),
@@ -166,6 +168,7 @@ def list_records(chunks: DataFrame) -> DataFrame:
         "refers_to",
         "url",
         "n_chunks",
+        "problem",
     )
 
 
