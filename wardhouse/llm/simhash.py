@@ -57,19 +57,7 @@ def near_duplicate_groups(
     are. Empty and null texts link like any others. Repeated rows each come back and count towards
     the size; other columns are ignored, and an empty table gives no rows.
     """
-    prints = materialise(fingerprint_documents(documents, shingle_words), "fingerprints")
-    roots = connected_components(spanning_links(prints, max_distance)).toDF("fingerprint", "root")
-    members = lookup(prints, roots, "fingerprint").withColumn(
-        "root", F.coalesce("root", "fingerprint")
-    )
-    members = materialise(members.select("doc_id", "fingerprint", "root"), "members")
-    groups = members.groupBy("root").agg(F.min("doc_id").alias("least"), F.count("*").alias("size"))
-    return lookup(members, materialise(groups.where("size > 1"), "groups"), "root").selectExpr(
-        "doc_id",
-        "fingerprint",
-        "coalesce(least, doc_id) AS component_id",
-        "coalesce(size, 1) AS component_size",
-    )
+    return _with_groups(_members(documents, shingle_words, max_distance))
 
 
 def drop_near_duplicates(
@@ -80,13 +68,13 @@ def drop_near_duplicates(
     The row with the least ``doc_id`` stays, a null id coming last. Where several rows of a group
     have that id, the least fingerprint and then the least text decides.
     """
-    groups = materialise(near_duplicate_groups(documents, shingle_words, max_distance), "groups")
+    members = _members(documents, shingle_words, max_distance)
+    unclear = members.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL")
+    if not unclear.isEmpty():
+        return _choose_whole_rows(documents, members, shingle_words)
+    copies = _with_groups(members).where("doc_id != component_id").select("doc_id")
     rows = documents.select("doc_id", whole_row())
-    unclear = groups.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL")
-    if unclear.isEmpty():
-        copies = groups.where("doc_id != component_id").select("doc_id")
-        return rows.join(copies, "doc_id", "anti").select("document.*")
-    return _drop_by_fingerprint(documents, groups, shingle_words, max_distance)
+    return rows.join(materialise(copies, "copies"), "doc_id", "anti").select("document.*")
 
 
 def spanning_links(
@@ -111,16 +99,34 @@ def spanning_links(
     return forests.coalesce(tasks).mapInArrow(_merge_forests, schema)
 
 
-def _drop_by_fingerprint(
-    documents: DataFrame, prints: DataFrame, shingle_words: int, max_distance: int
-) -> DataFrame:
-    """Choose among whole rows, for tables in which ``doc_id`` doesn't identify a row."""
+def _members(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+    """Each row's ``doc_id`` and ``fingerprint``, and its group's least fingerprint as ``root``."""
+    prints = materialise(fingerprint_documents(documents, shingle_words), "fingerprints")
     roots = connected_components(spanning_links(prints, max_distance)).toDF("fingerprint", "root")
+    members = lookup(prints, roots, "fingerprint").selectExpr(
+        "doc_id", "fingerprint", "coalesce(root, fingerprint) AS root"
+    )
+    return materialise(members, "members")
+
+
+def _with_groups(members: DataFrame) -> DataFrame:
+    groups = members.groupBy("root").agg(F.min("doc_id").alias("least"), F.count("*").alias("size"))
+    return lookup(members, materialise(groups.where("size > 1"), "groups"), "root").selectExpr(
+        "doc_id",
+        "fingerprint",
+        "coalesce(least, doc_id) AS component_id",
+        "coalesce(size, 1) AS component_size",
+    )
+
+
+def _choose_whole_rows(documents: DataFrame, members: DataFrame, shingle_words: int) -> DataFrame:
+    """Where ``doc_id`` doesn't identify a row, rows find their group by fingerprint instead."""
+    roots = members.where("root != fingerprint").select("fingerprint", "root").distinct()
     work = partial(_fingerprints, shingle_words)
     rows = annotate(documents.select(whole_row(), text_bytes()), work, "fingerprint bigint")
     rank = F.expr("struct(document.doc_id IS NULL, document.doc_id, fingerprint, document.text)")
     return (
-        lookup(rows, roots, "fingerprint", like=prints)
+        lookup(rows, roots, "fingerprint", like=members)
         .groupBy(F.coalesce("root", "fingerprint"))
         .agg(F.min_by("document", rank).alias("document"))
         .select("document.*")
