@@ -58,7 +58,7 @@ def test_tokens_beyond_the_broadcast_keep_their_own_counts(spark, as_if_large, b
     training = [*ODD_DOCUMENTS, (20, f"{'long' * 30} " * 9)]
     scored = [*training, (21, "ONE unseen " * 500)]
     model = train_language_model(
-        documents(spark, training), rounds=1, max_broadcast_tokens=broadcast_tokens
+        documents(spark, training), passes=1, max_broadcast_tokens=broadcast_tokens
     )
     assert len(model.lexicon.frequent.value[0]) <= broadcast_tokens
     scores = score_documents(documents(spark, scored), model)
@@ -68,7 +68,7 @@ def test_tokens_beyond_the_broadcast_keep_their_own_counts(spark, as_if_large, b
 
 def test_a_score_is_the_sum_over_all_paths_of_states(spark):
     training = [(1, "a b a b a b c"), (2, "a a b d d"), *((n, "") for n in range(3, 7))]
-    model = train_language_model(documents(spark, training), states=3, rounds=2)
+    model = train_language_model(documents(spark, training), states=3, passes=2)
     start, moves, emissions = model.chain
     # The end, a and b are symbols. The fourth is shared by c, d and unseen tokens as 3 : 5 : 1.
     rows = {None: emissions[0], "a": emissions[1], "b": emissions[2]}
@@ -89,10 +89,10 @@ def test_a_score_is_the_sum_over_all_paths_of_states(spark):
     assert [score for _, score in scores] == pytest.approx(expected, rel=1e-10)
 
 
-def test_rounds_raise_the_likelihood_whatever_the_partitions(spark):
-    def total(rounds, partitions):
+def test_more_passes_raise_the_likelihood_whatever_the_partitions(spark):
+    def total(passes, partitions):
         corpus = documents(spark, TWO_LANGUAGES, partitions)
-        model = train_language_model(corpus, states=2, rounds=rounds)
+        model = train_language_model(corpus, states=2, passes=passes)
         return rows_of(score_documents(corpus, model), "sum(score)")[0][0]
 
     trained = total(4, partitions=5)
@@ -100,7 +100,7 @@ def test_rounds_raise_the_likelihood_whatever_the_partitions(spark):
 
 
 def test_empty_tables(spark):
-    model = train_language_model(documents(spark, []), rounds=1)
+    model = train_language_model(documents(spark, []), passes=1)
     scores = score_documents(documents(spark, [(1, "any words")]), model)
     assert rows_of(scores) == [(1, 3, 0, 0, pytest.approx(0))]
     assert score_documents(documents(spark, []), model).isEmpty()

@@ -6,7 +6,7 @@ is counted, in a table that stays distributed. These counts give the unigram mod
 
 The hidden states emit symbols. Each frequent token is a symbol. All others share one, and divide
 its probability in the proportions of the unigram model, so every token keeps a probability of its
-own. Each round of Baum-Welch runs forward-backward over all training texts and has Spark add up the
+own. Each pass of Baum-Welch runs forward-backward over all training texts and has Spark add up the
 partitions' expected counts. Scoring is the scaled forward recursion, exact at any length.
 
 Only a bounded number of the most frequent tokens is broadcast. The rest are looked up by a join,
@@ -77,11 +77,11 @@ class LanguageModel(NamedTuple):
 def train_language_model(
     documents: DataFrame,
     states: int = 8,
-    rounds: int = 5,
+    passes: int = 5,
     max_symbols: int = 1 << 15,
     max_broadcast_tokens: int = 1 << 18,
 ) -> LanguageModel:
-    """Count all tokens of all rows' ``text``, then run ``rounds`` of Baum-Welch over all of them.
+    """Count all tokens of all rows' ``text``, then run ``passes`` of Baum-Welch over all of them.
 
     A null text is an empty one, which has just the end token, and repeated rows count each time.
     Trained on no rows, the model knows no token and gives the unknown one probability 1.
@@ -96,7 +96,7 @@ def train_language_model(
         encoded = map_batches(texts, work, "text binary", _SCORING_BYTES)
         encoded = materialise(encoded.sortWithinPartitions(F.octet_length("text")), "symbols")
         chain = _first_guess(states, lexicon.shares)
-        for _ in range(rounds):
+        for _ in range(passes):
             chain = _reestimate(encoded, chain, lexicon.shares)
     return LanguageModel(lexicon, chain)
 
@@ -168,7 +168,7 @@ def _first_guess(states: int, shares: np.ndarray) -> Chain:
 
 
 def _reestimate(encoded: DataFrame, chain: Chain, shares: np.ndarray) -> Chain:
-    """One round of Baum-Welch, with weak priors that keep every probability above zero."""
+    """One pass of Baum-Welch, with weak priors that keep every probability above zero."""
     states = len(chain.start)
     names = [f"state_{state}" for state in range(states)]
     schema = ", ".join(["row bigint", *(f"{name} double" for name in names)])
