@@ -52,14 +52,16 @@ def build_session(
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a session on a single machine may leave it unset; it then gets a temporary folder.
+    Only a session on a single machine may leave it unset; it then gets a temporary folder, which
+    goes when the application ends.
     """
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="wardhouse-"))
+    local = Folder(spark, f"file:{tempfile.gettempdir()}")
+    spark.sparkContext.setCheckpointDir(local.make_temporary(f"wardhouse-{uuid.uuid4().hex}"))
     return spark.sparkContext.getCheckpointDir()
 
 

@@ -72,6 +72,7 @@ class Folder:
         path = f"{self.uri}/{name}"
         if path in _OWN_FOLDERS or path.rpartition("/")[0] in _OWN_FOLDERS:
             self._files.delete(self._path(name), True)
+            _OWN_FOLDERS.discard(path)
 
     def depth(self) -> int:
         """How many levels of folders and files lie below this one."""
