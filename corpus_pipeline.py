@@ -1,9 +1,9 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate, redact and encode.
 
 Each stage takes a session, the documents that its predecessor kept, and the folder of corpus
-tables. All but the last return the columns that they were given, whatever these are called. Null
-and empty texts, null ids, repeated rows and empty tables pass through every stage with the results
-that its operator describes.
+tables. All but the last return the columns that they were given, whatever these are called and
+whether or not they hold nulls. Every stage reads texts whole, however long, and turns an empty
+table into an empty one.
 """
 
 from __future__ import annotations
@@ -22,28 +22,44 @@ from wardhouse.session import materialise, releasing_shuffles
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, trained on the folder's labels, rejects."""
+    """Drop the documents that a classifier, trained on the folder's labels, rejects.
+
+    A null text is scored like an empty one, and repeated rows stay or go together. A score right at
+    the threshold stays, and so does every document if none is labelled.
+    """
     network = train_classifier(docs, training_labels(spark, sf_dir))
     return drop_low_quality(docs, network, QUALITY_THRESHOLD)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, that with the least id, of each group of near duplicates."""
+    """Keep one document, that with the least id, of each group of near duplicates.
+
+    Null and empty texts make one group. Of repeated rows, or rows tied for that id, one stays.
+    """
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have a twentieth of their words, or more, from the benchmark."""
+    """Drop the documents that have a twentieth of their words, or more, from the benchmark.
+
+    Null and empty texts stay, and repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"), window=13, percent=5)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by the name of its kind, and count each text's characters anew."""
+    """Replace personal data by the name of its kind, and count each text's characters anew.
+
+    Every row stays, repeats included. A null text stays null and has a null ``n_chars``.
+    """
     return redact_personal_data(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode each document as piece ids, with its three next-best segmentations."""
+    """Encode each document as piece ids, with its three next-best segmentations.
+
+    Every row gives one, repeats included. Null and empty texts have no ids.
+    """
     return encode(docs, default_vocabulary(), n_best=4)
 
 
