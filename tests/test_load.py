@@ -16,7 +16,7 @@ from tests.support import files_of, frame, rows_of
 from wardhouse.monitoring.dashboard import quarantine_counts
 from wardhouse.plans import load
 from wardhouse.plans.change_capture import capture_changes
-from wardhouse.plans.steps import ConstraintViolation
+from wardhouse.plans.steps import ConstraintViolation, run_steps
 from wardhouse.sources.extracts import OPERATIONAL_SCHEMAS
 from wardhouse.warehouse.calendar import CALENDAR
 from wardhouse.warehouse.model import DIM_PATIENTS, DIM_SHIFTS, DIMENSIONS, FACT_VISITS
@@ -130,9 +130,10 @@ def test_a_load_that_crashed_is_finished_from_storage_alone(spark, loaded, wareh
     sources = small_chain(spark)
     load.catch_up(sources, warehouse, stop_after=DIM_PATIENTS)
     lost = F.raise_error("connection lost").cast("string")
-    failing = {"shifts": sources["shifts"].withColumn("shift_end", lost)}
+    failing = {"shifts": load.Extract(APRIL, sources["shifts"].withColumn("shift_end", lost))}
+    candidate = load.merge_candidates(failing, warehouse, APRIL)
     with pytest.raises(PySparkException, match="connection lost"):
-        load.load_warehouse(failing, warehouse, APRIL, tables=[DIM_SHIFTS])
+        run_steps(warehouse, APRIL, candidate, tables=[DIM_SHIFTS])
     reopened = Warehouse(spark, warehouse.folder)
     assert [entry.step_no for entry in load.catch_up(sources, reopened)] == [5, 6, 7, 8]
     assert contents(reopened) == contents(loaded)

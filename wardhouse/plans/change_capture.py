@@ -8,7 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from wardhouse.operators.constraints import REJECT_REASON, accepted, rejected
+from wardhouse.operators.constraints import accepted, rejected
 from wardhouse.operators.frames import union_by_name
 from wardhouse.operators.merges import apply_changes, mirror_changes
 from wardhouse.plans import load
@@ -48,14 +48,13 @@ def _through_journal(
     """Only the months that differ are compared, and only they have the changes applied."""
 
     def apply(stored: DataFrame, wanted: DataFrame) -> DataFrame:
-        refused = [rejected(wanted)] if REJECT_REASON in wanted.columns else []
         keys = list(model.constraints.foreign_keys)
-        changes = mirror_changes(
-            stored, accepted(wanted) if refused else wanted, model.key, keys, [model.measure]
-        ).selectExpr(f"DATE '{day}' AS load_date", "*")
+        changes = mirror_changes(stored, accepted(wanted), model.key, keys, [model.measure])
+        changes = changes.selectExpr(f"DATE '{day}' AS load_date", "*")
         # Labelled by the state they start from, so that a retry replaces its own entries.
         entries = journal.draft(changes, f"after-{warehouse.tables[model.name].commit_count}")
         journal.commit(entries, keep=journal.current.parts)
-        return union_by_name([apply_changes(stored, journal.read(entries), model.key), *refused])
+        applied = apply_changes(stored, journal.read(entries), model.key)
+        return union_by_name([applied, rejected(wanted)])
 
     return replace(mirror(model), apply=apply)
