@@ -90,6 +90,9 @@ def spanning_links(
         raise ValueError(f"A distance of {max_distance} bits guarantees no shared byte.")
     key_bytes = min(key_bytes, _BYTES - max_distance)
     different = materialise(prints.select("fingerprint").distinct(), "different")
+    # Each fingerprint makes dozens of postings, so the tasks can't be sized by its eight bytes.
+    partitions = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    different = different.repartition(partitions, "fingerprint")
     cells = _cells(_postings(different, max_distance, key_bytes), block_size)
     schema = "node bigint, root bigint"
     forests = cells.mapInArrow(partial(_link_cells, max_distance), schema)
