@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests.odd_tables import odd_tables
 from tests.support import write_sources
+from wardhouse.catalog import QUERIES
 from wardhouse.session import CHECKPOINT_SETTING, build_session
 
 
@@ -54,6 +56,26 @@ def empty_folder(spark, tmp_path_factory) -> str:
     return write_sources(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The results of a module's cases, by their query's ``name`` and the folder of ``tables``.
+
+    They are computed side by side, as small jobs leave most cores idle.
+    """
+
+    def run(name, folder):
+        return QUERIES[name](spark, folder).toArrow()
+
+    cases = [
+        (item.callspec.params["name"], request.getfixturevalue(item.callspec.params["tables"]))
+        for item in request.session.items
+        if item.module is request.module and "results" in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def configure(spark) -> Iterator[Callable[[str, str], None]]:
     """Changes a session setting until the test ends."""

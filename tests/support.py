@@ -48,6 +48,11 @@ def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, found), key=lambda row: [(cell is not None, cell) for cell in row])
 
 
+def tuples_of(table: pa.Table) -> list[tuple]:
+    """The rows of an Arrow table, in their own order."""
+    return [tuple(row.values()) for row in table.to_pylist()]
+
+
 def files_of(table: Table) -> list[Path]:
     """The data files of a stored table's current version."""
     folders = (Path(folder.removeprefix("file:")) for folder in table.folders())

@@ -9,14 +9,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.small_chain import PATIENT_HEADER, VISIT_HEADER, deliver, small_chain
-from tests.support import files_of, rows_of, run_duckdb
+from tests.support import files_of, rows_of, run_duckdb, tuples_of
 from wardhouse.crosscheck import duckdb_sql
 from wardhouse.intake.patients import IDENTITY, SENT_ORDER
 from wardhouse.intake.store import OperationalStore
 from wardhouse.intake.visits import VISIT_KEY
 from wardhouse.sources.drops import read_drop_folder
 from wardhouse.streaming.pickup import pick_up
-from wardhouse.streaming.queries import stream_pickup_job
 
 
 def night_by_night(folder):
@@ -58,11 +57,12 @@ def night_by_night(folder):
 
 
 @pytest.mark.parametrize("tables", ["sample_folder", "odd_folder", "empty_folder"])
-def test_batches_of_many_nights_end_like_single_nights(request, spark, tables):
+@pytest.mark.parametrize("name", ["stream_pickup_job"])
+def test_batches_of_many_nights_end_like_single_nights(request, results, name, tables):
     folder = request.getfixturevalue(tables)
-    found = stream_pickup_job(spark, folder)
-    expected = (tuple(line[name] for name in found.columns) for line in night_by_night(folder))
-    assert Counter(rows_of(found)) == Counter(expected)
+    found = results[name, folder].result()
+    expected = (tuple(line[key] for key in found.column_names) for line in night_by_night(folder))
+    assert Counter(tuples_of(found)) == Counter(expected)
 
 
 @pytest.fixture

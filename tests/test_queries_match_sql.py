@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from tests.support import assert_same_rows, run_duckdb
@@ -11,23 +9,6 @@ from wardhouse.catalog import QUERIES
 from wardhouse.crosscheck import duckdb_sql, has_duckdb_sql
 
 
-@pytest.fixture(scope="module")
-def results(request, spark):
-    """The selected cases' results, computed side by side, as small jobs leave most cores idle."""
-
-    def run(name, folder):
-        return QUERIES[name](spark, folder).toArrow()
-
-    cases = [
-        (item.callspec.params["name"], request.getfixturevalue(item.callspec.params["tables"]))
-        for item in request.session.items
-        if item.module is request.module
-    ]
-    pool = ThreadPoolExecutor(4)
-    yield {case: pool.submit(run, *case) for case in cases}
-    pool.shutdown(cancel_futures=True)
-
-
 @pytest.mark.parametrize("tables", ["sample_folder", "odd_folder", "empty_folder"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_duckdb_sql(name)])
 def test_query_matches_its_sql(request, results, name, tables):
