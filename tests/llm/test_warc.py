@@ -24,6 +24,7 @@ PAGES = [
     (5, "http://a.test/李", "李𝒜\x00" * 40_000),
     (4, "http://a.test/copy", "李𝒜\x00" * 40_000),
     (6, "http://a.test/exact", "x" * 2000),
+    (7, f"data:,{'x' * 2_000_000}", "long url"),
     (None, "http://a.test/nameless", "nameless"),
 ]
 

@@ -47,7 +47,7 @@ _READ_SCHEMA = (
 _INDEX_SCHEMA = "record_id string, archive string, offset bigint, length bigint"
 _LINE_END, _RECORD_END = "\r\n", b"\r\n\r\n"
 _GZIP_FORMAT = 16 + zlib.MAX_WBITS
-_LONGEST_HEAD = 1 << 20
+_LONGEST_WARC_HEAD, _LONGEST_HTTP_HEAD = 64 << 20, 1 << 20
 _BATCH_BYTES, _BATCH_ROWS = 4 << 20, 4096
 
 
@@ -292,7 +292,7 @@ def _read_partition(uri: str, chunk_bytes: int, archives: Iterable[dict]) -> Ite
             zipped = archive["archive"].endswith(".gz")
             stream = gzip.GzipFile(fileobj=raw, mode="rb") if zipped else io.BufferedReader(raw)
             try:
-                while head := _read_head(stream, _LONGEST_HEAD):
+                while head := _read_head(stream, _LONGEST_WARC_HEAD):
                     for chunk in _read_record(stream, head.decode(errors="replace"), chunk_bytes):
                         yield chunk | archive
             except (_Damage, EOFError, gzip.BadGzipFile, zlib.error) as error:
@@ -312,7 +312,7 @@ def _read_head(stream: BinaryIO, limit: int) -> bytes:
 def _read_record(stream: BinaryIO, head: str, chunk_bytes: int) -> Iterator[dict]:
     left, http_head = _block_length(head), b""
     if _field(head, "Content-Type").lower().startswith("application/http"):
-        http_head = _read_head(stream, min(left, _LONGEST_HEAD))
+        http_head = _read_head(stream, min(left, _LONGEST_HTTP_HEAD))
     size, done, sha1 = left - len(http_head), 0, hashlib.sha1()
     record_id = _field(head, "WARC-Record-ID")
     record = {"record_id": record_id, "warc_head": head, "http_head": http_head}
