@@ -82,12 +82,15 @@ def configure(spark) -> Iterator[Callable[[str, str], None]]:
     changed = []
 
     def change(name: str, value: str) -> None:
-        changed.append((name, spark.conf.get(name)))
+        changed.append((name, spark.conf.get(name, None)))
         spark.conf.set(name, value)
 
     yield change
     for name, value in reversed(changed):
-        spark.conf.set(name, value)
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture

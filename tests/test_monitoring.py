@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import random
 from datetime import datetime
+from statistics import median
 
 import pytest
 
@@ -11,6 +13,7 @@ from wardhouse.crosscheck import duckdb_sql
 from wardhouse.monitoring import log_reports, queries, run_history
 from wardhouse.monitoring.dashboard import refresh_dashboard
 from wardhouse.monitoring.load_log import LoadLog
+from wardhouse.monitoring.slow_runs import slow_runs
 
 WEDNESDAY, MONDAY = datetime(2022, 3, 9, 1), datetime(2022, 3, 14, 1)
 LOG = [(1, WEDNESDAY, "j", "fill", "x filled"), (2, MONDAY, "j", "FILL ", "Timeout")]
@@ -71,3 +74,17 @@ def test_a_failing_step_is_logged_within_the_limits_and_raised(spark, tmp_path):
         raise OSError("e" * 3000)
     columns = ("log_id", "job_id", "length(etl_action)", "length(message)", "status")
     assert rows_of(log.read(), *columns) == [(41, None, None, 3000, None), (42, "j", 100, 2000, -1)]
+
+
+def test_slow_runs_of_a_busy_step_are_judged_by_the_median_of_the_days_before(spark):
+    draw = random.Random(2)
+    durations = [int(60 * draw.random() ** 3) for _ in range(400)]
+    runs = {(draw.randrange(1, 29), draw.randrange(3), seconds) for seconds in durations}
+    steps = [("j", None, 20240200 + day, 10000 * hour, seconds, 1) for day, hour, seconds in runs]
+    expected = []
+    for day, hour, seconds in runs:
+        before = [run[2] for run in runs if (day - 3, hour) <= run[:2] < (day, hour)]
+        if len(before) >= 5 and seconds > 3 * median(before):
+            expected.append((datetime(2024, 2, day, hour), seconds, len(before), median(before)))
+    found = slow_runs(frame(spark, "job_steps", steps * 2), baseline_days=3)
+    assert rows_of(found.drop("job_id", "step_name")) == sorted(expected) != []

@@ -12,12 +12,14 @@ from tests.support import files_of, frame, rows_of
 from wardhouse.cli import main
 from wardhouse.intake.store import OperationalStore
 from wardhouse.monitoring.load_log import LogEntry
-from wardhouse.plans.extract import Systems, land_extracts
+from wardhouse.operators.snapshots import extract_on
+from wardhouse.plans.extract import EXTRACTED_TABLES, Systems, land_extracts
 from wardhouse.plans.upkeep import archive_history, consolidate_patients
-from wardhouse.sources.database import Database
+from wardhouse.sources.database import SCHEDULING_PREFIX, SETTINGS_PREFIX, Database
 from wardhouse.sources.extracts import OPERATIONAL_SCHEMAS, SOURCE_SCHEMAS
 from wardhouse.sources.tables import Table
-from wardhouse.warehouse.store import Warehouse
+from wardhouse.warehouse.reports import DOCTOR_SHIFTS, PATIENT_VISITS
+from wardhouse.warehouse.store import Replay, Warehouse
 
 
 def stop(*arguments, **notes):
@@ -93,3 +95,17 @@ def test_landing_moves_no_time_and_replaces_only_its_own_day(spark, tmp_path):
     assert landed["patients"].isEmpty()
     with pytest.raises(RuntimeError, match="America/New_York"):
         database.read_query("SELECT CURRENT_TIMESTAMP AS moment FROM visits")
+
+
+def test_extract_feeds_load_like_the_tables_themselves(spark, tmp_path, configure):
+    sources, systems = small_chain(spark), Systems(*(Database.embedded(spark) for _ in range(2)))
+    configure(f"{SETTINGS_PREFIX}url", systems.patient.url)
+    configure(f"{SCHEDULING_PREFIX}url", systems.scheduling.url)
+    april = {name: extract_on(sources[name], APRIL) for name in EXTRACTED_TABLES}
+    for name, rows in april.items():
+        systems.holding(name).replace_table(name, rows.drop("extract_date"))
+    assert main(["extract", f"--sources={tmp_path}/landed", f"--load-date={APRIL}"]) == 0
+    assert main(["load", f"--sources={tmp_path}/landed", f"--warehouse={tmp_path}/stored"]) == 0
+    for report in (PATIENT_VISITS, DOCTOR_SHIFTS):
+        loaded = rows_of(report.rows(Warehouse(spark, f"{tmp_path}/stored")))
+        assert loaded == rows_of(report.rows(Replay(spark, april))) != []
