@@ -7,7 +7,7 @@ over all chunks gives the document's probability, so its length doesn't sway the
 Filters see two channels: each byte's value, and whether the bytes up to it echo those a few places
 back. Without the second, they could learn of each stuttered word only by having seen that word.
 
-The network is fitted on a bounded sample. Its few thousand weights then travel with the scoring
+The network is fitted on a bounded sample. Its 100 kB of weights then travel with the scoring
 tasks, which need no shuffle.
 """
 
