@@ -17,6 +17,19 @@ Work = Callable[[pa.RecordBatch], Sequence]
 
 BATCH_BYTES = 2 << 20
 
+_SENT_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """The same rows, after telling their session to send Python 8 MB at a time unless it is set.
+
+    Each task holds several copies of a batch outside the JVM's heap, which Spark's default of 64 MB
+    makes too much for a small executor.
+    """
+    if rows.sparkSession.conf.get(_SENT_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(_SENT_BYTES_SETTING, "8m")
+    return rows
+
 
 def bounded(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of at most ``limit`` bytes of ``text``, or of one longer text.
@@ -44,7 +57,7 @@ def map_batches(rows: DataFrame, work: Work, schema: str, limit: int = BATCH_BYT
         for batch in bounded(batches, limit):
             yield pa.record_batch(_typed(work(batch), fields), schema=fields)
 
-    return rows.mapInArrow(run, columns)
+    return in_small_batches(rows).mapInArrow(run, columns)
 
 
 def annotate(rows: DataFrame, work: Work, schema: str, limit: int = BATCH_BYTES) -> DataFrame:
@@ -57,7 +70,7 @@ def annotate(rows: DataFrame, work: Work, schema: str, limit: int = BATCH_BYTES)
         for batch in bounded(batches, limit):
             yield pa.record_batch([batch[0], *_typed(work(batch), fields)], names)
 
-    return rows.mapInArrow(run, StructType([rows.schema[0], *columns]))
+    return in_small_batches(rows).mapInArrow(run, StructType([rows.schema[0], *columns]))
 
 
 def _typed(columns: Sequence, fields: pa.Schema) -> list[pa.Array]:
