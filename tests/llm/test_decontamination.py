@@ -68,6 +68,14 @@ def test_a_benchmark_too_large_to_broadcast_is_searched_in_shards(spark, benchma
         overlaps(spark, benchmark, max_broadcast_bytes=10)
 
 
+def test_copies_of_an_item_or_a_window_take_no_room_in_the_broadcast(spark):
+    items = frame(spark, SCHEMAS["benchmark"], [(1, "la " * 5000), *[(2, QUESTION)] * 1000])
+    given = documents(spark, [(1, "la " * 20), (2, QUESTION), (3, "la la")])
+    found = find_overlaps(given, items, max_broadcast_bytes=1000)
+    expected = [(1, 20, ["1"]), (2, 13, ["2"]), (3, 0, [])]
+    assert rows_of(found, "doc_id", "n_hit", "item_ids") == expected
+
+
 def test_a_hash_that_collides_is_no_hit(spark, benchmark, monkeypatch):
     whole = Words.hashes
     monkeypatch.setattr(Words, "hashes", lambda words, width: whole(words, width) >> 60)

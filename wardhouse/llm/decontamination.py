@@ -106,7 +106,8 @@ def _shards(benchmark: DataFrame, window: int, limit: int) -> Iterator[Broadcast
     """Broadcasts of sorted hashes by window width, and of item ids by window."""
     items = benchmark.select(F.col("item_id").cast("string"), text_bytes())
     schema = "item_id string, width int, hash bigint, phrase binary"
-    windows = map_batches(items, partial(_item_windows, window), schema)
+    # Copies of a window share a bucket, which no shard could hold if they were all kept.
+    windows = map_batches(items, partial(_item_windows, window), schema).distinct()
     windows = materialise(windows.withColumn("bucket", F.pmod("hash", F.lit(_BUCKETS))), "windows")
     for low, high in _bucket_ranges(windows, limit):
         shard = windows.where(F.col("bucket").between(low, high)).toArrow()
@@ -152,10 +153,10 @@ def _scan(shard: Broadcast, batch: pa.RecordBatch) -> list:
     for width, known in by_width.items():
         first = _places_among(words.hashes(width), known)
         first = first[words.owners[first] == words.owners[first + width - 1]]
-        found = [owners.get(phrase) for phrase in words.phrases(first, first + width)]
-        for text, ids in zip(words.owners[first].tolist(), found):
-            items[text].update(ids or ())
-        first = first[np.fromiter(map(bool, found), bool, len(found))]
+        phrases = list(words.phrases(first, first + width))
+        for text, phrase in set(zip(words.owners[first].tolist(), phrases)):
+            items[text].update(owners.get(phrase, ()))
+        first = first[np.array([phrase in owners for phrase in phrases], bool)]
         hit |= arrays.covered(first, first + width, len(words))
     listed = [sorted(ids - {None}) for ids in items]
     return [words.counts, arrays.run_sums(hit, words.bounds), words.spans(hit), listed]
