@@ -106,6 +106,14 @@ def test_the_sample_keeps_both_bounds_whatever_the_layout(spark):
     assert few.good.tolist() == [int(text) % 2 == 1 for text in few.texts.to_pylist()]
 
 
+def test_a_much_repeated_id_is_one_example(spark):
+    rows = [(n, f"text {n}") for n in range(10)]
+    repeats = [(n, f"text {n} again {copy % 7}") for n in range(3) for copy in range(100)]
+    labels = frame(spark, SCHEMAS["labels"], [(n, n % 2, 0) for n in range(10)])
+    sample = labelled_sample(documents(spark, rows + repeats), labels, 10, max_bytes=10_000)
+    assert sorted(sample.texts.to_pylist()) == [text.encode() for _, text in rows]
+
+
 def test_stuttering_is_recognised_in_words_that_were_never_seen():
     def stuttered(text):
         return " ".join(word for word in text.split()[:12] for _ in range(9))

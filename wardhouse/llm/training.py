@@ -7,10 +7,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.llm.corpus import text_bytes
+from wardhouse.session import materialise
 
 
 class Examples(NamedTuple):
@@ -27,22 +28,23 @@ def labelled_sample(
 
     They are drawn by a hash of ``doc_id``, so the order and layout of the tables don't matter. A
     ``quality`` other than 0 or 1 is no label, and of a document's several labels the lowest counts.
-    Documents without text, or above a sixteenth of ``max_bytes``, aren't taken.
+    Documents without text, or above a sixteenth of ``max_bytes``, aren't taken. Rows that share a
+    ``doc_id`` give one example, their least text, so that copies can't crowd out the others.
     """
-    draw = F.xxhash64("doc_id")
+    draw, size = F.xxhash64("doc_id").alias("draw"), F.octet_length("text").alias("size")
     known = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("label"))
-    chosen = known.join(documents.select("doc_id"), "doc_id", "semi").sort(draw).limit(max_examples)
-    size = F.octet_length("text")
-    texts = documents.select("doc_id", text_bytes()).where(size.between(1, max_bytes // 16))
-    so_far = Window.orderBy(draw, "text").rowsBetween(Window.unboundedPreceding, 0)
-    sample = (
-        texts.join(F.broadcast(chosen), "doc_id")
-        .withColumn("filled", F.sum(size).over(so_far))
-        .where(F.col("filled") <= max_bytes)
-        .toArrow()
-        .sort_by("filled")
-        .slice(0, max_examples)
-    )
+    present = known.join(documents.select("doc_id"), "doc_id", "semi")
+    chosen = present.select("*", draw).sort("draw").limit(max_examples)
+    texts = documents.select("doc_id", text_bytes(), size)
+    usable = texts.where(F.col("size").between(1, max_bytes // 16))
+    drawn = usable.join(F.broadcast(chosen), "doc_id").groupBy("draw", "label")
+    drawn = materialise(drawn.agg(F.min("text").alias("text")), "examples")
+    # The sizes alone decide where the sample ends, so only the texts that fit ever come together.
+    sizes = drawn.select("draw", size).toArrow().sort_by("draw")
+    beyond = sizes["draw"].filter(np.cumsum(sizes["size"].to_numpy()) > max_bytes)
+    if len(beyond):
+        drawn = drawn.where(F.col("draw") < beyond[0].as_py())
+    sample = drawn.toArrow().sort_by("draw")
     return Examples(sample["text"].combine_chunks(), sample["label"].to_numpy() == 1)
 
 
