@@ -82,6 +82,17 @@ def test_no_link_is_lost_in_chains_or_crowded_lists(
     assert rows_of(roots) == sorted(pair for pair in expected if pair[0] != pair[1])
 
 
+def test_keys_grow_with_the_corpus():
+    sizes = [0, 10**6, 2**32, 2**32 + 1, 10**11]
+    assert list(map(simhash.key_bytes_for, sizes)) == [3, 3, 3, 4, 4]
+
+
+def test_keys_never_outgrow_the_bytes_that_a_near_pair_shares(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "key_bytes_for", lambda fingerprints: 6)
+    rows = frame(spark, "fingerprint bigint", [(0,), (0x0100010001000100,), (-1,)])
+    assert rows_of(simhash.spanning_links(rows)) == [(0x0100010001000100, 0)]
+
+
 def test_the_least_id_of_a_large_group_of_copies_stays(spark, as_if_large):
     copies = [(doc_id, prose(1, 2000) + " end" * (doc_id % 2)) for doc_id in range(5, 105)]
     given = documents(spark, [*copies, (200, prose(2, 50)), (201, None)])

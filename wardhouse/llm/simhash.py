@@ -8,6 +8,7 @@ rest are verified bit by bit.
 The list of a single byte holds 1/256 of a corpus, so lists are intersected before the shuffle:
 each is keyed by ``key_bytes`` positional bytes. By the same count, a near pair shares that many of
 the first ``d + key_bytes`` positions, so no other combination needs a list and no pair is lost.
+Longer keys make more lists but shorter ones, so the key grows with the corpus.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ from wardhouse.session import materialise
 _SEED = 42
 _BYTES = 8
 _LINKS_AT_ONCE = 1 << 20
+_SHORTEST_KEY = 3
+_LONGEST_AVERAGE_LIST = 256
 
 
 def fingerprint_documents(documents: DataFrame, shingle_words: int = 4) -> DataFrame:
@@ -77,8 +80,14 @@ def drop_near_duplicates(
     return rows.join(materialise(copies, "copies"), "doc_id", "anti").select("document.*")
 
 
+def key_bytes_for(fingerprints: int) -> int:
+    """The shortest key under which that many fingerprints make short lists on average."""
+    lengths = count(_SHORTEST_KEY)
+    return next(n for n in lengths if fingerprints <= _LONGEST_AVERAGE_LIST * 256**n)
+
+
 def spanning_links(
-    prints: DataFrame, max_distance: int = 4, key_bytes: int = 3, block_size: int = 1024
+    prints: DataFrame, max_distance: int = 4, key_bytes: int | None = None, block_size: int = 1024
 ) -> DataFrame:
     """Pairs of values of ``fingerprint`` that connect just what all near pairs would connect.
 
@@ -88,8 +97,8 @@ def spanning_links(
     """
     if not 0 <= max_distance < _BYTES:
         raise ValueError(f"A distance of {max_distance} bits guarantees no shared byte.")
-    key_bytes = min(key_bytes, _BYTES - max_distance)
     different = materialise(prints.select("fingerprint").distinct(), "different")
+    key_bytes = min(key_bytes or key_bytes_for(different.count()), _BYTES - max_distance)
     # Each fingerprint makes dozens of postings, so the tasks can't be sized by its eight bytes.
     partitions = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     different = different.repartition(partitions, "fingerprint")
