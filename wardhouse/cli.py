@@ -22,7 +22,7 @@ from wardhouse.plans.intake import run_intake
 from wardhouse.plans.load import backfill_warehouse, catch_up, load_warehouse, rebuild_warehouse
 from wardhouse.plans.nightly import run_night
 from wardhouse.plans.publish import publish_reports, push_documents
-from wardhouse.plans.upkeep import archive_history, consolidate_patients
+from wardhouse.plans.upkeep import archive_history, compact_store, consolidate_patients
 from wardhouse.session import build_session
 from wardhouse.sources.database import SCHEDULING_PREFIX, Database
 from wardhouse.sources.drops import read_drop_folder
@@ -147,6 +147,11 @@ def consolidate(spark: SparkSession, operational: str) -> None:
     consolidate_patients(OperationalStore(spark, operational))
 
 
+def compact(spark: SparkSession, operational: str) -> None:
+    """Merge the small folders that intake and pickup have added to the operational tables."""
+    compact_store(OperationalStore(spark, operational))
+
+
 def archive(
     spark: SparkSession, warehouse: str, destination: str, cutoff: date, steps: str | None = None
 ) -> None:
@@ -180,6 +185,7 @@ _COMMANDS = (
     monitor,
     sql,
     consolidate,
+    compact,
     archive,
     query,
 )

@@ -15,6 +15,8 @@ SENT_LINES_SCHEMA = (
     f"{STAGED_VISITS_SCHEMA}, site_id bigint, visit_ts timestamp_ntz, resolved_on date, "
     "outcome string"
 )
+# The part of ``sent_lines`` with the lines that haven't resolved yet.
+WAITING = "waiting"
 
 
 class OperationalStore:

@@ -1,4 +1,4 @@
-"""Jobs that keep stored tables in shape: archiving old history and folding duplicate patients."""
+"""Jobs that keep stored tables in shape: archiving, compacting and folding duplicate patients."""
 
 from __future__ import annotations
 
@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from wardhouse.functions.temporal import day_of, packed_date
 from wardhouse.intake.patients import ADDRESS, IDENTITY
-from wardhouse.intake.store import OperationalStore
+from wardhouse.intake.store import WAITING, OperationalStore
 from wardhouse.intake.visits import VISIT_KEY
 from wardhouse.operators.lookups import lookup
 from wardhouse.quality.identity import persons
 from wardhouse.session import concurrently, materialise
-from wardhouse.sources.tables import Table
+from wardhouse.sources.tables import COMPACTED, Table
 
 
 def history_day(rows: DataFrame) -> Column:
@@ -43,6 +43,23 @@ def archive_history(live: Table, archive: Table, cutoff: date) -> None:
     archive.tidy()
 
 
+def compact_store(store: OperationalStore) -> None:
+    """Merge the folders that intake and pickup have added since the last call, table by table.
+
+    The rows that a table started from, and those merged earlier, aren't rewritten. Nor are the
+    waiting lines and those of the last batch, which a pickup reads when it resumes.
+    """
+
+    def compact(table: Table) -> None:
+        parts, notes = table.current.parts, table.current.notes
+        earlier = [label for label in parts if label.startswith(COMPACTED)]
+        table.compact(keep={"all", *earlier, WAITING, notes.get("batch")})
+        table.tidy()
+
+    growing = (store.visits, store.sent_lines, store.log.table)
+    concurrently(store.spark, [partial(compact, table) for table in growing])
+
+
 def consolidate_patients(store: OperationalStore) -> None:
     """Fold each person's records into one, move their visits over and drop visits stored twice.
 

@@ -10,7 +10,7 @@ writer at a time.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Container, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
@@ -22,6 +22,8 @@ from wardhouse.operators.constraints import REJECT_REASON, REJECT_SCHEMA, is_rej
 from wardhouse.operators.frames import empty_frame
 from wardhouse.sources.folders import Folder
 
+COMPACTED = "compacted-"
+
 _VERSIONS = "_versions"
 _REJECTED = "rejected"
 
@@ -125,9 +127,15 @@ class Table:
         self.commit(draft, keep=self.current.parts, **notes)
         return self
 
-    def compact(self) -> None:
-        """Rewrite the many small parts that appending leaves as a single one."""
-        self.replace(self.read(), **self.current.notes)
+    def compact(self, keep: Container[str] = ()) -> None:
+        """Rewrite the small parts that appending leaves as one, but for the labels in ``keep``."""
+        current = self.current
+        kept = [label for label in current.parts if label in keep]
+        merged = [label for label in current.parts if label not in keep]
+        if len(merged) > 1:
+            rows = self.read_parts(merged).hint("rebalance")
+            draft = self.draft(rows, f"{COMPACTED}{self.commit_count + 1}")
+            self.commit(draft, kept, **current.notes)
 
     def clear(self) -> None:
         """Make the table and its quarantine empty, creating the table if need be."""

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardhouse.intake import patients, visits
 from wardhouse.intake.staging import screen_patient_lines, screen_visit_lines
-from wardhouse.intake.store import OperationalStore
+from wardhouse.intake.store import WAITING, OperationalStore
 from wardhouse.intake.visits import VISIT_KEY, Registry
 from wardhouse.operators.constraints import accepted, rejected, screen
 from wardhouse.operators.frames import union_by_name
@@ -28,8 +28,6 @@ from wardhouse.sources.buckets import TouchedBuckets
 from wardhouse.sources.extracts import Tables
 from wardhouse.streaming.runner import AVAILABLE_NOW, Trigger, batch_label, has_taken, start_stream
 
-_WAITING = "waiting"
-
 
 def night_of(landed_at: str) -> Column:
     """The date of the first 01:00 strictly after a time."""
@@ -102,10 +100,10 @@ def _merge_patients_and_judge_lines(
         if not has_taken(store.sent_lines, label):
             lines = _with_waiting(store, lookup(accepted(visit_lines), nights, "file_path"), nights)
             judged = _judged(lookup(lines, newcomers, "patient_id"), registry, store.visits.read())
-            part = F.expr(f"if(resolved_on IS NULL, '{_WAITING}', 'resolved') AS part")
+            part = F.expr(f"if(resolved_on IS NULL, '{WAITING}', 'resolved') AS part")
             rows = union_by_name([judged, rejected(visit_lines)])
             draft = store.sent_lines.draft_by(rows, part, label).renamed("resolved", label)
-            earlier = store.sent_lines.current.parts.keys() - {_WAITING}
+            earlier = store.sent_lines.current.parts.keys() - {WAITING}
             store.sent_lines.commit(draft, keep=earlier, batch=label)
 
     rows = union_by_name([merged.known, merged.inserted, *map(rejected, refused)])
@@ -115,7 +113,7 @@ def _merge_patients_and_judge_lines(
 
 def _with_waiting(store: OperationalStore, lines: DataFrame, nights: DataFrame) -> DataFrame:
     """The batch's lines, and those still unresolved as if they came with its first night."""
-    waiting = store.sent_lines.read_parts([_WAITING]).select(lines.drop("night").columns).distinct()
+    waiting = store.sent_lines.read_parts([WAITING]).select(lines.drop("night").columns).distinct()
     return lines.unionByName(waiting.withColumn("night", nights.select(F.min("night")).scalar()))
 
 
