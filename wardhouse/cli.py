@@ -115,10 +115,14 @@ def rebuild(
 
 
 def publish(
-    spark: SparkSession, warehouse: str, destination: str, connector: str | None = None
+    spark: SparkSession,
+    warehouse: str,
+    destination: str,
+    connector: str | None = None,
+    gzip: bool = False,
 ) -> None:
     """Export the shift and visit reports as CSV and as documents, and print their folders."""
-    published = publish_reports(Warehouse(spark, warehouse), destination)
+    published = publish_reports(Warehouse(spark, warehouse), destination, gzip)
     if connector:
         push_documents(published, connector)
     for publication in published.values():
@@ -205,6 +209,7 @@ _OPTIONS = {
     "job_id": {"help": "the scheduler's id for this job, to record in the log"},
     "strict": {"help": "fail a step instead of quarantining its bad rows", "action": "store_true"},
     "reset": {"help": "empty all stored tables first", "action": "store_true"},
+    "gzip": {"help": "compress the published files", "action": "store_true"},
     "connector": {"help": "Spark data source of a document store that also gets the documents"},
     "name": {"help": "one of: %(choices)s", "choices": list(QUERIES), "metavar": "NAME"},
 }
