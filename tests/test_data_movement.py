@@ -6,12 +6,14 @@ import gzip
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.small_chain import TABLES, small_chain
-from tests.support import rows_of, write_sources
+from tests.support import files_of, rows_of, write_sources
 from wardhouse.catalog import QUERIES
 from wardhouse.plans.publish import publish_reports
 from wardhouse.sources.exports import Export
+from wardhouse.sources.tables import Table
 from wardhouse.warehouse.store import Replay
 
 
@@ -30,7 +32,7 @@ def test_a_gzipped_publication_replaces_a_plain_one_with_the_same_text(spark, tm
     assert spark.read.json(f"{tmp_path}/documents/PatientsVisits").count() == 2
 
 
-@pytest.mark.parametrize("name", ["republish_job"])
+@pytest.mark.parametrize("name", ["republish_job", "nightly_job"])
 def test_whole_jobs_publish_compressed_files(spark, monkeypatch, tmp_path, name):
     endings, commit = set(), Export.commit
 
@@ -42,3 +44,15 @@ def test_whole_jobs_publish_compressed_files(spark, monkeypatch, tmp_path, name)
     monkeypatch.setattr(Export, "commit", commit_and_look)
     QUERIES[name](spark, write_sources(tmp_path, TABLES))
     assert endings == {".csv.gz", ".json.gz"}
+
+
+@pytest.mark.parametrize(("per_file", "gathered"), [(10, True), (30_000, False)])
+def test_rows_are_gathered_by_part_only_to_avoid_small_files(spark, tmp_path, per_file, gathered):
+    tasks = spark.sparkContext.defaultParallelism
+    size, table = tasks * per_file, Table(spark, str(tmp_path), "id bigint")
+    rows = spark.range(2 * size, numPartitions=tasks)
+    table.commit(table.draft_by(rows, F.expr("id % 2 AS parity"), sizes=[size, size]))
+    assert len(files_of(table)) == (2 if gathered else 2 * tasks)
+    for parity in (0, 1):
+        found = rows_of(table.read_parts([str(parity)]), "count(*)", "sum(id)")
+        assert found == [(size, sum(range(parity, 2 * size, 2)))]

@@ -42,11 +42,12 @@ def night(
     destination: str,
     load_date: date,
     job_id: str | None = None,
+    gzip: bool = False,
 ) -> None:
     """Run intake, the warehouse load, publishing and monitoring."""
     store = OperationalStore(spark, operational)
     stored = Warehouse(spark, warehouse, job_id=job_id)
-    run_night(drops, Sources(spark, sources), store, stored, destination, load_date)
+    run_night(drops, Sources(spark, sources), store, stored, destination, load_date, gzip)
 
 
 def intake(

@@ -21,6 +21,7 @@ def run_night(
     warehouse: Warehouse,
     destination: str,
     load_date: date,
+    gzip: bool = False,
 ) -> dict[str, Publication]:
     """Take the sites' files all the way to the published reports.
 
@@ -28,7 +29,8 @@ def run_night(
     the rest from the sources' newest extracts. No stage changes anything when it runs a second
     time, so after a stop at any point the night is simply run again. All stages write to the
     warehouse's log, which the view ``run_log`` shows. The views are stored with the warehouse, and
-    those that cost nothing to declare are also opened in this session.
+    those that cost nothing to declare are also opened in this session. With ``gzip``, the
+    published files are compressed.
     """
     run_intake(drop_folder, sources, store, warehouse.log)
     dated = f"DATE '{load_date}' AS extract_date"
@@ -39,7 +41,7 @@ def run_night(
     others = ExtractHistory.of(sources, [model for model in TABLES if model.source not in tonight])
     load_newest(others.newest(load_date) | tonight, warehouse, load_date)
     with warehouse.log.step("documents"):
-        published = publish_reports(warehouse, destination)
+        published = publish_reports(warehouse, destination, gzip)
     store_views(warehouse, sources)
     open_views(warehouse.spark, warehouse.folder, ["log_view", "row_counts", "run_log"])
     return published
