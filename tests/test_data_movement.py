@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+import re
 from pathlib import Path
 
 import pytest
@@ -11,10 +12,25 @@ from pyspark.sql import functions as F
 from tests.small_chain import TABLES, small_chain
 from tests.support import files_of, rows_of, write_sources
 from wardhouse.catalog import QUERIES
+from wardhouse.operators.merges import apply_changes, mirror_changes
+from wardhouse.plans import change_capture
 from wardhouse.plans.publish import publish_reports
 from wardhouse.sources.exports import Export
 from wardhouse.sources.tables import Table
-from wardhouse.warehouse.store import Replay
+from wardhouse.warehouse.model import FACT_VISITS
+from wardhouse.warehouse.store import Replay, Warehouse
+
+
+@pytest.fixture
+def shuffled_columns(capsys):
+    """The names of all columns that pass through a shuffle in a frame's plan."""
+
+    def find(rows) -> set[str]:
+        rows.explain("formatted")
+        inputs = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
+        return set(re.findall(r"(\w+)#", " ".join(inputs)))
+
+    return find
 
 
 def test_a_gzipped_publication_replaces_a_plain_one_with_the_same_text(spark, tmp_path):
@@ -56,3 +72,27 @@ def test_rows_are_gathered_by_part_only_to_avoid_small_files(spark, tmp_path, pe
     for parity in (0, 1):
         found = rows_of(table.read_parts([str(parity)]), "count(*)", "sum(id)")
         assert found == [(size, sum(range(parity, 2 * size, 2)))]
+
+
+def test_rows_are_compared_without_shuffling_structs(spark, shuffled_columns):
+    old, new = (spark.range(n).selectExpr("id * 2 AS no", "id AS a", "-id AS b") for n in (5, 9))
+    columns = shuffled_columns(mirror_changes(old, new, "no", ["a"], ["b"]))
+    assert {"_old_a", "_old_b", "_new_a", "_new_b"} <= columns
+
+
+def test_changes_are_applied_to_the_rows_that_were_shuffled_to_find_them(
+    spark, monkeypatch, tmp_path
+):
+    targets = []
+
+    def note_and_apply(target, changes, key):
+        targets.append((target, target.storageLevel.useMemory))
+        return apply_changes(target, changes, key)
+
+    monkeypatch.setattr(change_capture, "apply_changes", note_and_apply)
+    monkeypatch.setattr("wardhouse.sources.tables._ROWS_PER_FILE", 0)
+    warehouse = Warehouse(spark, str(tmp_path))
+    change_capture.capture_changes(small_chain(spark), warehouse, FACT_VISITS)
+    assert [kept for _, kept in targets] == [False, True]
+    assert not any(target.storageLevel.useMemory for target, _ in targets)
+    assert rows_of(warehouse["fact_visits"], "visit_id", "charge") == [(10, 110), (12, 3)]
