@@ -14,9 +14,11 @@ from tests.support import files_of, rows_of, write_sources
 from wardhouse.catalog import QUERIES
 from wardhouse.operators.merges import apply_changes, mirror_changes
 from wardhouse.plans import change_capture
+from wardhouse.plans.load import backfill_warehouse
 from wardhouse.plans.publish import publish_reports
 from wardhouse.sources.exports import Export
 from wardhouse.sources.tables import Table
+from wardhouse.warehouse.facts import match_visits
 from wardhouse.warehouse.model import FACT_VISITS
 from wardhouse.warehouse.store import Replay, Warehouse
 
@@ -96,3 +98,24 @@ def test_changes_are_applied_to_the_rows_that_were_shuffled_to_find_them(
     assert [kept for _, kept in targets] == [False, True]
     assert not any(target.storageLevel.useMemory for target, _ in targets)
     assert rows_of(warehouse["fact_visits"], "visit_id", "charge") == [(10, 110), (12, 3)]
+
+
+@pytest.fixture(scope="module")
+def crowded(spark, tmp_path_factory):
+    """The small chain's warehouse, with so many made-up patients that they take over 100 kB."""
+    warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("crowded")))
+    backfill_warehouse(small_chain(spark), warehouse, FACT_VISITS.with_parents)
+    patients = warehouse.tables["dim_patients"]
+    more = spark.range(100, 50_000).crossJoin(patients.read().where("is_current = 1"))
+    patients.append(more.withColumns({"patient_key": F.col("id"), "patient_id": F.col("id")}))
+    return warehouse
+
+
+def test_visits_meet_their_patients_with_nothing_added(spark, crowded, configure, shuffled_columns):
+    configure("spark.sql.autoBroadcastJoinThreshold", "20kB")
+    visit = small_chain(spark)["visits"].where("visit_id = 12").drop("visit_id")
+    matched = match_visits(spark.range(50_000).toDF("visit_id").crossJoin(visit), crowded)
+    columns = shuffled_columns(matched)
+    assert "visit_id" in columns and columns.isdisjoint({"date_key", "charge", "doctor_key"})
+    found = matched.groupBy("date_key", "patient_key", "doctor_key", "charge").count()
+    assert rows_of(found) == [(8739, 3, 1, 3, 50_000)]

@@ -16,7 +16,7 @@ from wardhouse.functions.temporal import day_of, hours_worked, is_midnight
 from wardhouse.operators.constraints import screen
 from wardhouse.operators.dimensions import Versioned, current_versions
 from wardhouse.operators.lookups import lookup
-from wardhouse.operators.skew import KeyProfile
+from wardhouse.operators.skew import KeyProfile, fits_broadcast
 from wardhouse.sources.extracts import Tables
 from wardhouse.warehouse.calendar import CALENDAR, Calendar
 from wardhouse.warehouse.conform import UNKNOWN_DOCTOR_ID
@@ -71,18 +71,18 @@ def match_visits(
     rows = visits.withColumns(_visit_ids()).select(
         "visit_id",
         day_of("visit_ts").alias("full_date"),
-        calendar.key_of("visit_ts").alias("date_key"),
         "clinic_id",
         "patient_id",
         "doctor_id",
         "procedure_id",
         F.col("charge").alias("billed"),
-        F.col("charge").try_cast(FACT_VISITS.columns["charge"]).alias("charge"),
     )
-    for dimension in FACT_VISITS.dimensions:
+    for dimension in _large_first(FACT_VISITS, tables):
         candidates, found = members(tables, dimension, current_only=True), f"has_{dimension.role}"
         rows = lookup(rows, candidates, dimension.policy.id_column, found=found, like=keys)
-    return rows
+    # These follow from other columns, so they needn't travel through the joins.
+    charge = F.col("billed").try_cast(FACT_VISITS.columns["charge"])
+    return rows.withColumns({"date_key": calendar.key_of("full_date"), "charge": charge})
 
 
 def visit_outcome() -> Column:
@@ -141,6 +141,11 @@ def widen(keys: KeyProfile, fact: Fact, tables: Tables, calendar: Calendar) -> D
     return rows.withColumn("full_date", calendar.day_at("date_key"))
 
 
+def _large_first(fact: Fact, tables: Tables) -> list[Dimension]:
+    """Dimensions that can be broadcast are joined last, so that their columns aren't shuffled."""
+    return sorted(fact.dimensions, key=lambda d: d.catalogue or fits_broadcast(tables[d.name]))
+
+
 def _visit_ids() -> dict[str, Column]:
     doctor = F.coalesce("doctor_id", F.lit(UNKNOWN_DOCTOR_ID))
     return {"clinic_id": clinic_of("site_id"), "doctor_id": doctor}

@@ -228,7 +228,7 @@ DIM_SHIFTS = Dimension(
     policy=Overwriting("shift_key", "shift_id", tracked=("shift_start", "shift_end")),
 )
 
-# A fact joins its dimensions in this order. Catalogues come last, so their text isn't shuffled.
+# A fact joins its large dimensions in this order, then the others, whose text so isn't shuffled.
 FACT_DOCTOR_SHIFTS = Fact(
     name="fact_doctor_shifts",
     source="doctor_shifts",
