@@ -18,6 +18,7 @@ from wardhouse.plans.load import backfill_warehouse
 from wardhouse.plans.publish import publish_reports
 from wardhouse.sources.exports import Export
 from wardhouse.sources.tables import Table
+from wardhouse.warehouse import reports
 from wardhouse.warehouse.facts import match_visits
 from wardhouse.warehouse.model import FACT_VISITS
 from wardhouse.warehouse.store import Replay, Warehouse
@@ -50,7 +51,7 @@ def test_a_gzipped_publication_replaces_a_plain_one_with_the_same_text(spark, tm
     assert spark.read.json(f"{tmp_path}/documents/PatientsVisits").count() == 2
 
 
-@pytest.mark.parametrize("name", ["republish_job", "nightly_job"])
+@pytest.mark.parametrize("name", ["republish_job", "nightly_job", "publish_job"])
 def test_whole_jobs_publish_compressed_files(spark, monkeypatch, tmp_path, name):
     endings, commit = set(), Export.commit
 
@@ -119,3 +120,16 @@ def test_visits_meet_their_patients_with_nothing_added(spark, crowded, configure
     assert "visit_id" in columns and columns.isdisjoint({"date_key", "charge", "doctor_key"})
     found = matched.groupBy("date_key", "patient_key", "doctor_key", "charge").count()
     assert rows_of(found) == [(8739, 3, 1, 3, 50_000)]
+
+
+def test_the_names_of_few_doctors_are_added_after_sorting(crowded, monkeypatch):
+    sorted_columns, number_rows = [], reports.number_rows
+
+    def note_and_number(rows, *arguments, **options):
+        sorted_columns.extend(rows.columns)
+        return number_rows(rows, *arguments, **options)
+
+    monkeypatch.setattr(reports, "number_rows", note_and_number)
+    numbered = reports.PATIENT_VISITS.numbered(crowded, "no", ["visit_id"])
+    assert "doctor_full_name" not in sorted_columns
+    assert rows_of(numbered, "no", "doctor_full_name") == [(0, "Dee Fox"), (1, "No Doctor")]
