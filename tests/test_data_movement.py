@@ -19,7 +19,7 @@ from wardhouse.plans.publish import publish_reports
 from wardhouse.sources.exports import Export
 from wardhouse.sources.tables import Table
 from wardhouse.warehouse import reports
-from wardhouse.warehouse.facts import match_visits
+from wardhouse.warehouse.facts import match_visits, stored_keys, widen
 from wardhouse.warehouse.model import FACT_VISITS
 from wardhouse.warehouse.store import Replay, Warehouse
 
@@ -133,3 +133,13 @@ def test_the_names_of_few_doctors_are_added_after_sorting(crowded, monkeypatch):
     numbered = reports.PATIENT_VISITS.numbered(crowded, "no", ["visit_id"])
     assert "doctor_full_name" not in sorted_columns
     assert rows_of(numbered, "no", "doctor_full_name") == [(0, "Dee Fox"), (1, "No Doctor")]
+
+
+def test_reports_shuffle_no_text_of_small_dimensions(spark, crowded, configure, shuffled_columns):
+    configure("spark.sql.autoBroadcastJoinThreshold", "20kB")
+    visits = spark.range(50_000).toDF("visit_id").crossJoin(crowded["fact_visits"].drop("visit_id"))
+    wide = widen(stored_keys(FACT_VISITS, visits), FACT_VISITS, crowded, crowded.calendar)
+    columns = shuffled_columns(wide)
+    assert "visit_id" in columns and "doctor_full_name" not in columns
+    found = wide.groupBy("doctor_full_name", "patient_city").count()
+    assert rows_of(found) == [("Dee Fox", "Elm", 50_000), ("No Doctor", "Elm", 50_000)]

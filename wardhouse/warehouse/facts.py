@@ -136,7 +136,7 @@ def fact_rows(fact: Fact, extract: DataFrame, tables: Tables, calendar: Calendar
 def widen(keys: KeyProfile, fact: Fact, tables: Tables, calendar: Calendar) -> DataFrame:
     """The rows behind some ``stored_keys``, with the members that those keys point to."""
     rows = keys.rows
-    for dimension in fact.dimensions:
+    for dimension in _large_first(fact, tables):
         rows = lookup(rows, members(tables, dimension), dimension.key, "inner", like=keys)
     return rows.withColumn("full_date", calendar.day_at("date_key"))
 
