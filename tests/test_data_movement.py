@@ -9,15 +9,17 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.small_chain import TABLES, small_chain
+from tests.small_chain import TABLES, VISIT_HEADER, small_chain
 from tests.support import files_of, rows_of, write_sources
 from wardhouse.catalog import QUERIES
 from wardhouse.operators.merges import apply_changes, mirror_changes
 from wardhouse.plans import change_capture
 from wardhouse.plans.load import backfill_warehouse
 from wardhouse.plans.publish import publish_reports
+from wardhouse.sources.drops import read_drop_folder
 from wardhouse.sources.exports import Export
 from wardhouse.sources.tables import Table
+from wardhouse.streaming import boards
 from wardhouse.warehouse import reports
 from wardhouse.warehouse.facts import match_visits, stored_keys, widen
 from wardhouse.warehouse.model import FACT_VISITS
@@ -143,3 +145,31 @@ def test_reports_shuffle_no_text_of_small_dimensions(spark, crowded, configure,
     assert "visit_id" in columns and "doctor_full_name" not in columns
     found = wide.groupBy("doctor_full_name", "patient_city").count()
     assert rows_of(found) == [("Dee Fox", "Elm", 50_000), ("No Doctor", "Elm", 50_000)]
+
+
+def from_many_sites(folder: Path, sites: int, name: str, *lines: str) -> str:
+    """A drop folder in which every site has sent the same made-up file."""
+    for site in range(sites):
+        (folder / f"site{site}").mkdir(parents=True)
+        (folder / f"site{site}" / name).write_text("\n".join(lines))
+    return str(folder)
+
+
+def most_tasks_in_a_stage(spark, stream) -> int:
+    stream.awaitTermination()
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(stream.runId))
+    stages = (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds)
+    return max(stage.numTasks for stage in stages if stage)
+
+
+def test_a_stream_lists_its_files_without_tasks(spark, configure, tmp_path):
+    configure("spark.sql.sources.parallelPartitionDiscovery.parallelism", "10000")
+    sites, settings = 40 + spark.sparkContext.defaultParallelism, spark.conf.getAll
+    drops = from_many_sites(tmp_path / "in", sites, "20240402Visits.csv", VISIT_HEADER, "9:00,1")
+    files = read_drop_folder(spark, drops, "visits", streaming=True)
+    totals = Table(spark, f"{tmp_path}/totals", boards.SITE_TOTALS_SCHEMA)
+    stream = boards.total_site_days(files, totals, f"{tmp_path}/checkpoint")
+    assert most_tasks_in_a_stage(spark, stream) < sites
+    assert rows_of(totals.read(), "file_count", "line_count") == [(1, 1)] * sites
+    assert files.sparkSession is spark and spark.conf.getAll == settings
