@@ -173,3 +173,11 @@ def test_a_stream_lists_its_files_without_tasks(spark, configure, tmp_path):
     assert most_tasks_in_a_stage(spark, stream) < sites
     assert rows_of(totals.read(), "file_count", "line_count") == [(1, 1)] * sites
     assert files.sparkSession is spark and spark.conf.getAll == settings
+
+
+def test_a_task_reads_many_small_site_files(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    drops = from_many_sites(tmp_path, 100 * cores, "20240402Visits.csv", VISIT_HEADER)
+    files = read_drop_folder(spark, drops)
+    sizes = rows_of(files.groupBy(F.spark_partition_id()).count(), "count")
+    assert sizes == [(100,)] * cores
