@@ -9,10 +9,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.small_chain import TABLES, VISIT_HEADER, small_chain
+from tests.small_chain import APRIL, JANUARY, TABLES, VISIT_HEADER, small_chain
 from tests.support import files_of, rows_of, write_sources
 from wardhouse.catalog import QUERIES
+from wardhouse.operators import dimensions
 from wardhouse.operators.merges import apply_changes, mirror_changes
+from wardhouse.operators.snapshots import extract_on
 from wardhouse.plans import change_capture
 from wardhouse.plans.load import backfill_warehouse
 from wardhouse.plans.publish import publish_reports
@@ -22,7 +24,7 @@ from wardhouse.sources.tables import Table
 from wardhouse.streaming import boards
 from wardhouse.warehouse import reports
 from wardhouse.warehouse.facts import match_visits, stored_keys, widen
-from wardhouse.warehouse.model import FACT_VISITS
+from wardhouse.warehouse.model import DIM_PATIENTS, FACT_VISITS
 from wardhouse.warehouse.store import Replay, Warehouse
 
 
@@ -181,3 +183,20 @@ def test_a_task_reads_many_small_site_files(spark, tmp_path):
     files = read_drop_folder(spark, drops)
     sizes = rows_of(files.groupBy(F.spark_partition_id()).count(), "count")
     assert sizes == [(100,)] * cores
+
+
+def test_new_versions_are_found_without_shuffling_text_twice(
+    spark, crowded, as_if_large, monkeypatch, capsys
+):
+    assign_keys = dimensions.assign_keys
+
+    def explain_and_assign(opened, *arguments):
+        opened.explain("formatted")
+        return assign_keys(opened, *arguments)
+
+    monkeypatch.setattr(dimensions, "assign_keys", explain_and_assign)
+    stored = crowded["dim_patients"].where("patient_id < 100")
+    merged = DIM_PATIENTS.merge(stored, extract_on(small_chain(spark)["patients"], JANUARY), APRIL)
+    inputs = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
+    assert inputs and not any("full_name#" in row and "_values#" in row for row in inputs)
+    assert rows_of(merged.where("is_current = 1"), "patient_key", "patient_id") == [(4, 1), (5, 2)]

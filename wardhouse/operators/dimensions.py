@@ -143,11 +143,11 @@ class Versioned:
                 "is_current": F.when(closes, 0).otherwise(F.col("is_current")),
             }
         )
-        on_record = compared.select(self.id_column, values.alias("_values"))
+        on_record = compared.select(F.col(self.id_column).alias("_id"), values.alias("_values"))
+        recorded = (F.col(self.id_column) == F.col("_id")) & (values == F.col("_values"))
         opened = (
             accepted(extract)
-            .withColumn("_values", values)
-            .join(on_record, [self.id_column, "_values"], "anti")
+            .join(on_record, recorded, "anti")
             .select(*self._version(today, F.lit(None).cast("date")))
         )
         keyed = assign_keys(opened, stored, self.key, [self.id_column])
