@@ -18,6 +18,7 @@ from wardhouse.plans import load
 from wardhouse.plans.change_capture import capture_changes
 from wardhouse.plans.steps import ConstraintViolation, run_steps
 from wardhouse.sources.extracts import OPERATIONAL_SCHEMAS
+from wardhouse.sources.tables import Table
 from wardhouse.warehouse.calendar import CALENDAR
 from wardhouse.warehouse.model import DIM_PATIENTS, DIM_SHIFTS, DIMENSIONS, FACT_VISITS
 from wardhouse.warehouse.month_mirror import MonthMirror
@@ -237,3 +238,26 @@ def test_an_id_may_not_repeat_in_a_month_that_is_not_rewritten(spark, warehouse)
     again = small_chain(spark, visits=[in_january])
     with pytest.raises(ConstraintViolation, match="visit_id: repeated"):
         load.load_warehouse(again, warehouse, APRIL, tables=[FACT_VISITS])
+
+
+@pytest.fixture
+def plans_of_large_months(monkeypatch):
+    """Lets any month count as large, and collects the plans by which months are written."""
+    plans, write_by = [], Table._write_by
+
+    def note_and_write(table, rows, column, label):
+        if column == "month_id":
+            plans.append(rows._jdf.queryExecution().analyzed().toString())
+        return write_by(table, rows, column, label)
+
+    monkeypatch.setattr("wardhouse.sources.tables._ROWS_PER_FILE", 0)
+    monkeypatch.setattr(Table, "_write_by", note_and_write)
+    return plans
+
+
+def test_large_months_are_written_without_a_shuffle(
+    spark, loaded, warehouse, plans_of_large_months
+):
+    load.catch_up(small_chain(spark), warehouse)
+    assert {"Rebalance" in plan for plan in plans_of_large_months} == {False}
+    assert contents(warehouse) == contents(loaded)
