@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.small_chain import APRIL, JANUARY, TABLES, VISIT_HEADER, small_chain
+from tests.small_chain import APRIL, JANUARY, PATIENT_HEADER, TABLES, VISIT_HEADER, small_chain
 from tests.support import files_of, rows_of, write_sources
 from wardhouse.catalog import QUERIES
 from wardhouse.operators import dimensions
@@ -21,7 +21,7 @@ from wardhouse.plans.publish import publish_reports
 from wardhouse.sources.drops import read_drop_folder
 from wardhouse.sources.exports import Export
 from wardhouse.sources.tables import Table
-from wardhouse.streaming import boards
+from wardhouse.streaming import boards, tables
 from wardhouse.warehouse import reports
 from wardhouse.warehouse.facts import match_visits, stored_keys, widen
 from wardhouse.warehouse.model import DIM_PATIENTS, FACT_VISITS
@@ -200,3 +200,14 @@ def test_new_versions_are_found_without_shuffling_text_twice(
     inputs = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
     assert inputs and not any("full_name#" in row and "_values#" in row for row in inputs)
     assert rows_of(merged.where("is_current = 1"), "patient_key", "patient_id") == [(4, 1), (5, 2)]
+
+
+def test_patient_files_are_upserted_without_a_task_for_each(spark, configure, tmp_path):
+    configure("spark.sql.sources.parallelPartitionDiscovery.parallelism", "10000")
+    sites, lines = 60 + spark.sparkContext.defaultParallelism, (PATIENT_HEADER, "Cy,Poe,cy@a.test")
+    drops = from_many_sites(tmp_path / "in", sites, "20240402NewPatients.csv", *lines)
+    files = read_drop_folder(spark, drops, "patients", streaming=True)
+    patients = Table(spark, f"{tmp_path}/patients", tables.LIVE_PATIENTS_SCHEMA)
+    stream = tables.upsert_patients(files, patients, f"{tmp_path}/checkpoint")
+    assert most_tasks_in_a_stage(spark, stream) < sites
+    assert rows_of(patients.read(), "patient_id", "first_name") == [(1, "Cy")]
