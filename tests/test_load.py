@@ -261,3 +261,11 @@ def test_large_months_are_written_without_a_shuffle(
     load.catch_up(small_chain(spark), warehouse)
     assert {"Rebalance" in plan for plan in plans_of_large_months} == {False}
     assert contents(warehouse) == contents(loaded)
+
+
+def test_a_strict_step_on_large_months_fails_whole(spark, warehouse, plans_of_large_months):
+    sources = small_chain(spark, visits=[THEIR_VISIT])
+    entries = load.catch_up(sources, warehouse, strict=True, tables=FACT_VISITS.with_parents)
+    assert ["Rebalance" in plan for plan in plans_of_large_months] == [False, False]
+    assert [entry.table_name for entry in entries if entry.status == -1] == ["fact_visits"]
+    assert rows_of(warehouse["fact_visits"], "visit_id", "charge") == [(10, 100), (11, 20)]
