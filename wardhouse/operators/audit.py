@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from wardhouse.operators.constraints import REJECT_REASON, Rule, first_broken
 from wardhouse.operators.frames import union_by_name, union_labelled
 
+# Blocks are wide enough for a task to hold many values of each, yet their sets stay small.
+_BLOCK_BITS = 13
+
 
 @dataclass(frozen=True)
 class Constraints:
@@ -100,12 +103,14 @@ def _summary(tallies: list[Row], counter: str | None, measure: str | None) -> Au
 def _repeats(rows: DataFrame, name: str, value: str) -> DataFrame:
     """Counts of the rows whose value another row holds already.
 
-    Values are shuffled as bits in blocks of 64, so that neighbouring ids travel as one row.
+    A task sends one row per block of values, with two bytes for each distinct one. That stays
+    cheap after a join has dealt neighbouring ids out to different tasks.
     """
+    offset = f"smallint(value & {2**_BLOCK_BITS - 1})"
     return (
         rows.selectExpr(f"bigint({value}) AS value")
-        .groupBy(F.expr("value >> 6"))
-        .agg(F.expr("count(value) - bit_count(bit_or(1L << int(value & 63))) AS row_count"))
+        .groupBy(F.expr(f"value >> {_BLOCK_BITS}"))
+        .agg(F.expr(f"count(value) - size(collect_set({offset})) AS row_count"))
         .where("row_count > 0")
         .selectExpr(f"'{name}: repeated' AS finding", "row_count")
     )
