@@ -4,10 +4,18 @@ from __future__ import annotations
 
 import re
 
-from tests.support import frame, rows_of
+import pyarrow.parquet as pq
+
+from tests.small_chain import APRIL, JANUARY, PLACE, small_chain
+from tests.support import files_of, frame, rows_of
+from wardhouse.operators import dimensions
 from wardhouse.operators.audit import Constraints, _repeats, audit_table
 from wardhouse.operators.constraints import REJECT_SCHEMA, required
 from wardhouse.operators.frames import empty_frame
+from wardhouse.plans.load import backfill_warehouse, catch_up, load_warehouse
+from wardhouse.sources.tables import Table
+from wardhouse.warehouse.model import DIM_DOCTORS, DIM_PATIENTS, FACT_VISITS
+from wardhouse.warehouse.store import Warehouse
 
 
 def test_keys_scattered_over_tasks_are_checked_in_few_rows(spark, capsys):
@@ -26,3 +34,48 @@ def test_keys_repeat_only_when_all_their_bits_agree(spark):
     constraints = Constraints(required("key"), unique={"key": "key"})
     audit = audit_table(rows, empty_frame(spark, REJECT_SCHEMA), constraints, {})
     assert audit.broken == {"key: repeated": 4, "key: missing": 2}
+
+
+def test_large_dimensions_are_shuffled_once_per_merge(
+    spark, as_if_large, monkeypatch, capsys, tmp_path
+):
+    draft, assign_keys = Table.draft, dimensions.assign_keys
+
+    def assign_and_explain(new, *arguments):
+        keyed = assign_keys(new, *arguments)
+        new.explain()
+        return keyed
+
+    def explain_and_draft(table, rows, label="all"):
+        rows.explain()
+        return draft(table, rows, label)
+
+    warehouse, tables = Warehouse(spark, str(tmp_path)), [DIM_DOCTORS, DIM_PATIENTS]
+    load_warehouse(small_chain(spark), warehouse, JANUARY, tables=tables)
+    monkeypatch.setattr(dimensions, "assign_keys", assign_and_explain)
+    monkeypatch.setattr(Table, "draft", explain_and_draft)
+    load_warehouse(small_chain(spark), warehouse, APRIL, tables=tables)
+    by_id = re.findall(r"hashpartitioning\((\w+)#\w+, \d+\), (\w+)", capsys.readouterr().out)
+    assert set(by_id) == {("doctor_id", "REPARTITION_BY_COL"), ("patient_id", "REPARTITION_BY_COL")}
+    versions = rows_of(warehouse["dim_patients"], "patient_key", "patient_id", "city", "end_date")
+    assert versions == [(1, 1, "Oak", APRIL), (2, 2, "Oak", APRIL), (3, 1, "Elm", None)]
+    assert rows_of(warehouse["dim_doctors"], "doctor_key", "doctor_id") == [(1, -1), (2, 1)]
+
+
+def test_a_merge_frees_its_inputs_even_if_its_step_fails(spark, as_if_large, monkeypatch, tmp_path):
+    frames, kept = type(spark.range(0)), []
+    persist = frames.persist
+    monkeypatch.setattr(frames, "persist", lambda rows: kept.append(rows) or persist(rows))
+    # A made-up patient without a name.
+    sources = small_chain(spark, patients=[(3, APRIL, None, None, None, None, *PLACE)])
+    entries = catch_up(sources, Warehouse(spark, str(tmp_path)), strict=True, tables=[DIM_PATIENTS])
+    assert [(entry.status, entry.row_count) for entry in entries] == [(1, 2), (-1, 2)]
+    assert [rows.storageLevel.useMemory for rows in kept] == [False] * 4
+
+
+def test_facts_are_stored_with_zstd(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    backfill_warehouse(small_chain(spark), warehouse, FACT_VISITS.with_parents)
+    files = files_of(warehouse.tables["fact_visits"])
+    assert {pq.read_metadata(path).row_group(0).column(0).compression for path in files} == {"ZSTD"}
+    assert rows_of(warehouse["fact_visits"], "visit_id", "charge") == [(10, 110), (12, 3)]
